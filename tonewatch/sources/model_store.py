@@ -51,19 +51,15 @@ class ModelStore:
         self._models_path = tables.table_path(path, "saved_models")
         self._trees_path = tables.table_path(path, "forest_trees")
 
+    def publications(self) -> DataFrame:
+        """``saved_at`` and ``model_id`` of every published model."""
+        return self._models().select(*Version._fields)
+
     def versions(self) -> list[Version]:
-        """Every publication so far, oldest first."""
-        listed = self._models().select(*Version._fields)
-        table = storage.collect_bounded(listed, MAX_VERSIONS, "published models")
+        """The publications as a list, oldest first."""
+        table = storage.collect_bounded(self.publications(), MAX_VERSIONS, "published models")
         return sorted(Version(**row) for row in table.to_pylist())
 
-    def current_version(self) -> Version:
-        """The newest publication."""
-        versions = self.versions()
-        if not versions:
-            raise ModelError(f"no model has been published at {self.path}")
-        return versions[-1]
-
     def trees(self, model_id: int) -> DataFrame:
         """The stored trees of one model."""
         return self._trees().where(F.col("model_id") == model_id)

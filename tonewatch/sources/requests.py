@@ -24,7 +24,7 @@ def _sealed_parse(body: Column, seal: Column) -> Column:
 def parse_bodies(requests: DataFrame) -> DataFrame:
     """Add each request's ``status`` and, where that is ``ok``, its decoded ``content``.
 
-    Works on tables and streams alike, and keeps repeated rows.
+    Only rejected requests keep their ``body``. Works on tables and streams, and keeps repeats.
     """
     seal = F.xxhash64("body")
     # A later filter on the status would be pushed below a projection and parse each body again.
@@ -32,11 +32,12 @@ def parse_bodies(requests: DataFrame) -> DataFrame:
     parsed = requests.withColumn("_values", F.explode(F.array(_sealed_parse(F.col("body"), seal))))
     request = F.get("_values", 0)
     is_object = request.isNotNull() & F.get("_values", 1)["seal"].eqNullSafe(seal)
-    has_text = F.schema_of_variant(request["text"]) == "STRING"
+    has_text = F.schema_of_variant(request["text"]).eqNullSafe("STRING")
     return parsed.withColumns(
         {
             "status": F.when(~is_object, NOT_AN_OBJECT).when(has_text, OK).otherwise(BAD_TEXT),
             "content": F.when(is_object & has_text, request["text"].cast("string")),
+            "body": F.when(~(is_object & has_text), F.col("body")),
         }
     ).drop("_values")
 

@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Mapping
-from typing import Any
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from datetime import datetime
+from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +25,13 @@ class SizeLimitError(RuntimeError):
     """A table that must be small, such as a model or a word list, exceeds its limit."""
 
 
+class TimeSpan(NamedTuple):
+    """The earliest and the latest instant of a column, both aware of their time zone."""
+
+    first: datetime
+    last: datetime
+
+
 def join_path(folder: str, *names: str) -> str:
     """Join path segments with ``/``, whatever the file system's scheme."""
     return "/".join([str(folder).rstrip("/"), *names])
@@ -97,6 +106,15 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return write_table(rows, scratch_path(rows.sparkSession, purpose))
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors within the block; lost parts are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def with_outcome(rows: DataFrame, accepted: Column) -> DataFrame:
     """Add the ``outcome`` column: ``accepted`` where the condition holds, else ``quarantine``."""
     return rows.withColumn(OUTCOME, F.when(accepted, ACCEPTED).otherwise(QUARANTINE))
@@ -130,3 +148,10 @@ def collect_bounded(rows: DataFrame, max_rows: int, what: str) -> pa.Table:
     if table.num_rows > max_rows:
         raise SizeLimitError(f"more than {max_rows:,} {what}")
     return table
+
+
+def time_span(rows: DataFrame, column: str) -> TimeSpan | None:
+    """The range of a timestamp column, or ``None`` if it has no values."""
+    extremes = rows.agg(F.min(column).alias("first"), F.max(column).alias("last"))
+    span = TimeSpan(**extremes.toArrow().to_pylist()[0])
+    return span if span.first else None
