@@ -10,19 +10,27 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Space, tab, LF, vertical tab, form feed and CR: exactly what ``\s`` matches in a Java pattern.
-SEPARATORS = " \t\n\x0b\f\r"
+# Tab, LF, vertical tab, form feed and CR: with the space, what ``\s`` matches in a Java pattern.
+_OTHER_SEPARATORS = "\t\n\x0b\f\r"
 
 
-def tokens(text: Column | str) -> Column:
-    """Tokenize like MLlib's ``Tokenizer``, but null-safe and independent of the JVM's locale.
+def _with_spaces_only(text: str) -> Column:
+    """Turn every separator into a space: ``split`` compiles any other pattern anew for each row."""
+    spaced = F.col(text)
+    for separator in _OTHER_SEPARATORS:
+        spaced = F.replace(spaced, F.lit(separator), F.lit(" "))
+    return spaced
+
+
+def tokens(text: str) -> Column:
+    """Tokenize a column like MLlib's ``Tokenizer``, but null-safe and in any JVM locale.
 
     Leading and inner empty pieces stay and trailing ones go, so the empty text has one empty token
     and a text of separators only has none.
     """
-    text = F.col(text) if isinstance(text, str) else text
-    pieces = F.split(F.lower(F.rtrim(text, F.lit(SEPARATORS))), r"\s")
-    return F.when(text.rlike(r"\A\s++\z"), F.array().cast("array<string>")).otherwise(pieces)
+    pieces = F.split(F.lower(F.rtrim(_with_spaces_only(text))), " ")
+    is_blank = F.col(text).rlike(r"\A\s++\z")
+    return F.when(is_blank, F.array().cast("array<string>")).otherwise(pieces)
 
 
 def without(pieces: Column | str, unwanted: Sequence[str]) -> Column:
@@ -30,11 +38,11 @@ def without(pieces: Column | str, unwanted: Sequence[str]) -> Column:
     return F.filter(pieces, lambda piece: ~piece.isin(*unwanted))
 
 
-def terms(text: Column | str, stop_words: Sequence[str]) -> Column:
-    """The tokens of ``text`` that are not stop words, empty ones included."""
+def terms(text: str, stop_words: Sequence[str]) -> Column:
+    """The tokens of a column that are not stop words, empty ones included."""
     return without(tokens(text), stop_words)
 
 
-def words(text: Column | str, stop_words: Sequence[str]) -> Column:
-    """The non-empty terms of ``text``."""
-    return without(F.split(F.lower(text), r"\s"), ["", *stop_words])
+def words(text: str, stop_words: Sequence[str]) -> Column:
+    """The non-empty terms of a column."""
+    return without(F.split(F.lower(_with_spaces_only(text)), " "), ["", *stop_words])

@@ -3,13 +3,12 @@
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonewatch.jobs.training import Run
-from tonewatch.model.classifier import with_score
+from tonewatch.model.classifier import with_chosen_score
 from tonewatch.model.settings import ModelSettings
 from tonewatch.model.training import Fit, NoTrainingRowsError, fit_each
 from tonewatch.operators import evaluation, labels, model_quality, splits
@@ -64,7 +63,7 @@ def tune(
     needed = list(dict.fromkeys(sources.values()))
     fits = dict(zip(needed, fit_each([(training_side, each) for each in needed]), strict=True))
     if not all(fits.values()):
-        raise NoTrainingRowsError("there are no usable comments to train on")
+        raise NoTrainingRowsError
     trials = _evaluated([fits[sources[settings]].cut(settings) for settings in grid], test_side)
     _record(runs, "tuning", trials)
     best = max(trials, key=lambda run: -1 if run.held_out.auc is None else run.held_out.auc)
@@ -81,16 +80,9 @@ def cross_validate(
     """
     rows = splits.with_fold(labels.usable(comments), folds)
     fits = fit_each([(rows.where(F.col("fold") != fold), settings) for fold in range(folds)])
-
-    def scored(fold: int) -> DataFrame:
-        held_out = rows.where(F.col("fold") == fold)
-        if fits[fold] is None:
-            return held_out.withColumn("score", F.lit(None).cast("double"))
-        return with_score(held_out, fits[fold].classifier)
-
-    all_folds = reduce(DataFrame.unionByName, map(scored, range(folds)))
+    classifiers = {fold: fitted.classifier for fold, fitted in enumerate(fits) if fitted}
     scores = storage.write_table(
-        all_folds.select("comment_id", "fold", "label", "score"),
+        with_chosen_score(rows, classifiers, "fold").select("comment_id", "fold", "label", "score"),
         storage.join_path(output, "out_of_fold_scores"),
     )
     summary = evaluation.summarize(scores.where(F.col("score").isNotNull()), ["fold"])

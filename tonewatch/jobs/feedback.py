@@ -57,9 +57,9 @@ class TrainingTable:
         """
         by_request = verdicts.where(labels.has_class()).groupBy("request_id")
         with storage.cached(by_request.agg(F.max(ranked_verdict()).alias("verdict"))) as latest:
-            # Once counted, the batch has a known size and Spark broadcasts it if that is small.
-            latest.count()
-            judged = bodies.valid_requests(requests.join(latest, "request_id"))
+            # This computes the batch, so Spark knows its size and broadcasts it only if small.
+            nearby = storage.in_range_of(requests, latest.select("request_id"))
+            judged = bodies.valid_requests(nearby.join(latest, "request_id"))
             examples = judged.selectExpr("request_id AS example_id", "content", "verdict.*")
             stored = self._judged.commit(examples.distinct(), batch_id)
 

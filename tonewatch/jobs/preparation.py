@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonewatch.operators import datasets, labels
-from tonewatch.operators.datasets import Cuts
+from tonewatch.operators.datasets import RECORD_KEY, Cuts
+from tonewatch.session import side_by_side
 from tonewatch.sources import comment_csv, storage
 
 log = logging.getLogger(__name__)
@@ -61,10 +62,10 @@ def cut_datasets(records: DataFrame, output: str, cuts: Cuts | None = None) -> B
     log.info("records of each label: %s", label_counts)
 
     cuts = cuts or Cuts.for_size(sum(classes["n"]))
-    numbered = datasets.number_records(kept, longest_file=max(classes["last"], default=0))
-    key = ["file_id", "record_no"]
-    assigned = datasets.members(numbered, cuts).select("dataset", *key, "content", "label")
-    shuffled = datasets.shuffle_within(assigned, ["dataset"], key)
+    assigned = datasets.record_members(kept, cuts, longest_file=max(classes["last"], default=0))
+    shuffled = datasets.shuffle_within(
+        assigned.select("dataset", *RECORD_KEY, "content", "label"), ["dataset"], RECORD_KEY
+    )
     members = storage.write_table(shuffled, storage.join_path(output, "members"), "dataset")
     return BuiltDatasets(label_counts, cuts, members.select(shuffled.columns))
 
@@ -76,7 +77,10 @@ def build_datasets(records: DataFrame, output: str, cuts: Cuts | None = None) ->
     traces each of those lines back to its file and record.
     """
     built = cut_datasets(records, output, cuts)
-    for name in datasets.DATASETS:
+
+    def write(name: str) -> None:
         in_order = built.members.where(F.col("dataset") == name).orderBy("shuffled_position")
         comment_csv.write_comments(in_order, storage.join_path(output, name))
+
+    side_by_side(records.sparkSession, write, datasets.DATASETS)
     return built

@@ -5,12 +5,13 @@ nothing is shuffled, so the same functions serve tables and streams.
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Hashable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast, SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -76,11 +77,12 @@ class Classifier:
         return self._walk("array<double>", credits)
 
     @cached_property
-    def _shared(self) -> Broadcast:
+    def shared(self) -> Broadcast:
+        """The arguments of a ``ForestWalk``, broadcast once; their size was checked above."""
         return SparkContext.getOrCreate().broadcast((self.forest._asdict(), self.idf))
 
     def _walk(self, result_type: str, read: Callable[[ForestWalk, SparseRows], pa.Array]) -> Column:
-        shared = self._shared
+        shared = self.shared
 
         @F.arrow_udf(result_type)
         def walk_forest(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -92,20 +94,22 @@ class Classifier:
         return walk_forest.asNondeterministic()("slots", "counts")
 
 
+def _by_text_settings(classifiers: Mapping[Hashable, Classifier]) -> dict[tuple, dict]:
+    """The classifiers grouped by stop words and number of slots; a group shares its counts."""
+    groups = defaultdict(dict)
+    for name, classifier in classifiers.items():
+        groups[classifier.stop_words, classifier.num_features][name] = classifier
+    return groups
+
+
 def with_scores(
     rows: DataFrame, classifiers: Mapping[str, Classifier], text: str = "content"
 ) -> DataFrame:
-    """Add one column of toxic probabilities for each named classifier; null text gives null.
-
-    Classifiers with the same text settings share one pass of tokenizing and hashing.
-    """
-    by_settings = defaultdict(dict)
-    for name, classifier in classifiers.items():
-        by_settings[classifier.stop_words, classifier.num_features][name] = classifier
+    """Add one column of toxic probabilities for each named classifier; null text gives null."""
     rows = rows.withColumn("_has_text", F.col(text).isNotNull())
-    for (stop_words, num_features), group in by_settings.items():
+    for text_settings, group in _by_text_settings(classifiers).items():
         scores = {name: F.when(F.col("_has_text"), group[name].probability()) for name in group}
-        counted = features.with_term_counts(rows, stop_words, num_features, text)
+        counted = features.with_term_counts(rows, *text_settings, text)
         rows = counted.withColumns(scores).drop("slots", "counts")
     return rows.drop("_has_text")
 
@@ -113,3 +117,38 @@ def with_scores(
 def with_score(rows: DataFrame, classifier: Classifier, text: str = "content") -> DataFrame:
     """Add ``score``, the unrounded toxic probability of ``text``; null text gives null."""
     return with_scores(rows, {"score": classifier}, text)
+
+
+def _chosen_probability(classifiers: Mapping[int, Classifier], choice: str) -> Column:
+    shared = {key: classifier.shared for key, classifier in classifiers.items()}
+
+    @F.arrow_udf("double")
+    def walk_chosen(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        walks = {}
+        for choices, slots, counts in batches:
+            scores = np.full(len(choices), np.nan)
+            for key in shared.keys() & choices.unique().to_pylist():
+                if key not in walks:
+                    walks[key] = ForestWalk(*shared[key].value)
+                chosen = pc.indices_nonzero(pc.equal(choices, key))
+                rows = SparseRows(slots.take(chosen), counts.take(chosen))
+                scores[chosen.to_numpy()] = walks[key].tree_scores(rows).mean(1)
+            yield pa.array(scores)
+
+    return walk_chosen.asNondeterministic()(choice, "slots", "counts")
+
+
+def with_chosen_score(
+    rows: DataFrame, classifiers: Mapping[int, Classifier], choice: str
+) -> DataFrame:
+    """Add ``score`` from the classifier that each row names in its column ``choice``, in one pass.
+
+    A row without ``content`` or without such a classifier gets null.
+    """
+    rows = rows.withColumn("score", F.lit(None).cast("double"))
+    for text_settings, group in _by_text_settings(classifiers).items():
+        text = F.when(F.col(choice).isin(*group), F.col("content"))
+        counted = features.with_term_counts(rows.withColumn("_text", text), *text_settings, "_text")
+        score = F.when(F.col("_text").isNotNull(), _chosen_probability(group, choice))
+        rows = counted.withColumn("score", score.otherwise(F.col("score"))).select(rows.columns)
+    return rows

@@ -1,0 +1,109 @@
+"""Turns a classifier into an MLlib ``PipelineModel``, for services that have only Spark.
+
+MLlib has no public way to build a fitted stage from given numbers, except to load it. So the slot
+weights and the trees are written to scratch in MLlib's saved form and loaded from there.
+"""
+
+import json
+from typing import Any
+
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml.feature import IDFModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tonewatch.functions.metrics import gini_gain
+from tonewatch.model import mllib_pipeline
+from tonewatch.model.classifier import Classifier
+from tonewatch.session import side_by_side
+from tonewatch.sources import storage
+
+# The exported pipeline reads the column that the CSV datasets have.
+TEXT_COLUMN = "Content"
+
+
+def _metadata(kind: str, parameters: dict[str, Any], **sizes: int) -> str:
+    header = {"class": f"org.apache.spark.ml.{kind}", "uid": kind.rpartition(".")[2]}
+    saved_by = {"sparkVersion": "3.5.0", "timestamp": 0}
+    return json.dumps(header | saved_by | {"paramMap": parameters, "defaultParamMap": {}} | sizes)
+
+
+def _saved_stage(spark: SparkSession, metadata: str, **tables: DataFrame) -> str:
+    path = storage.scratch_path(spark, "mllib-stage")
+    parts = {"metadata": storage.local_table(spark, [{"line": metadata}], "line string"), **tables}
+
+    def write(name: str) -> None:
+        writer = parts[name].write.format("text" if name == "metadata" else "parquet")
+        writer.save(storage.join_path(path, name))
+
+    side_by_side(spark, write, parts)
+    return path
+
+
+def _idf_stage(spark: SparkSession, classifier: Classifier) -> IDFModel:
+    """A classifier keeps no document counts; they are left at 0, which scoring never reads."""
+    weights = {"idf": classifier.idf, "docFreq": [0] * classifier.num_features, "numDocs": 0}
+    schema = "idf array<double>, docFreq array<bigint>, numDocs bigint"
+    data = storage.local_table(spark, [weights], schema)
+    metadata = _metadata("feature.IDFModel", {"inputCol": "tf", "outputCol": "features"})
+    path = _saved_stage(spark, metadata, data=data.withColumn("idf", array_to_vector(data["idf"])))
+    return IDFModel.load(path)
+
+
+def _node_data() -> Column:
+    """A row of ``Forest.to_nodes``, with its right child's weights, as MLlib stores a node."""
+    normal, toxic, is_leaf = F.col("count_0"), F.col("count_1"), F.col("slot").isNull()
+    gain = gini_gain(F.col("right_0"), F.col("right_1"), normal, toxic)
+
+    def of_split(value: Column) -> Column:
+        return F.when(is_leaf, -1).otherwise(value)
+
+    return F.struct(
+        F.col("node_no").alias("id"),
+        (toxic > normal).cast("double").alias("prediction"),
+        (2 * normal * toxic / (normal + toxic) ** 2).alias("impurity"),
+        F.array(normal, toxic).alias("impurityStats"),
+        (normal + toxic).cast("bigint").alias("rawCount"),
+        of_split(gain).alias("gain"),
+        of_split(F.col("left_child")).alias("leftChild"),
+        of_split(F.col("right_child")).alias("rightChild"),
+        F.struct(
+            of_split(F.col("slot")).alias("featureIndex"),
+            F.array_compact(F.array("threshold")).alias("leftCategoriesOrThreshold"),
+            F.lit(-1).alias("numCategories"),
+        ).alias("split"),
+    )
+
+
+def _forest_stage(spark: SparkSession, classifier: Classifier) -> RandomForestClassificationModel:
+    nodes = spark.createDataFrame(classifier.forest.to_nodes())
+    as_right_child = nodes.selectExpr(
+        "tree_no", "node_no AS right_child", "count_0 AS right_0", "count_1 AS right_1"
+    )
+    data = nodes.join(as_right_child, ["tree_no", "right_child"], "left").select(
+        F.col("tree_no").alias("treeID"), _node_data().alias("nodeData")
+    )
+    of_tree = _metadata("classification.DecisionTreeClassificationModel", {"impurity": "gini"})
+    tree_nos = classifier.forest.tree_no.tolist()
+    trees = storage.local_table(
+        spark,
+        ({"treeID": tree_no, "metadata": of_tree, "weights": 1.0} for tree_no in tree_nos),
+        "treeID int, metadata string, weights double",
+    )
+    metadata = _metadata(
+        "classification.RandomForestClassificationModel",
+        {"impurity": "gini", "numTrees": len(tree_nos)},
+        numFeatures=classifier.num_features,
+        numClasses=2,
+        numTrees=len(tree_nos),
+    )
+    path = _saved_stage(spark, metadata, data=data, treesMetadata=trees)
+    return RandomForestClassificationModel.load(path)
+
+
+def to_pipeline(spark: SparkSession, classifier: Classifier) -> PipelineModel:
+    """A pipeline that gives the classifier's probabilities; index 1 is always the toxic class."""
+    text = mllib_pipeline.text_stages(TEXT_COLUMN, classifier.stop_words, classifier.num_features)
+    return PipelineModel([*text, _idf_stage(spark, classifier), _forest_stage(spark, classifier)])

@@ -10,6 +10,9 @@ NUM_FEATURES = 20_000
 # One weight for each slot travels with a model, so this bounds what is sent to the executors.
 MAX_FEATURES = 1 << 22
 
+# ``sparse`` costs in proportion to the terms; ``mllib`` holds four bytes for every row and slot.
+TRAINERS = ("sparse", "mllib")
+
 
 @dataclass(frozen=True)
 class ModelSettings:
@@ -20,6 +23,7 @@ class ModelSettings:
     num_trees: int = 100
     max_depth: int = 15
     seed: int = SEED
+    trainer: str = "sparse"
 
     def __post_init__(self) -> None:
         if not 1 <= self.num_features <= MAX_FEATURES:
@@ -28,6 +32,8 @@ class ModelSettings:
             raise ValueError("num_trees must be at least 1")
         if not 0 <= self.max_depth <= MAX_DEPTH:
             raise ValueError(f"max_depth must lie between 0 and {MAX_DEPTH}")
+        if self.trainer not in TRAINERS:
+            raise ValueError(f"trainer must be one of {TRAINERS}")
 
     def parameters(self) -> dict[str, int]:
         """The three values that the run log records."""

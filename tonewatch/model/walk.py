@@ -49,7 +49,7 @@ class SparseRows:
 
 
 class Step(NamedTuple):
-    """Paths (``row * n_trees + tree``) that move one node down, and the entries that decide it."""
+    """The paths that move one node down, and the entries that decide which way."""
 
     path: np.ndarray
     parent: np.ndarray
@@ -83,41 +83,49 @@ class ForestWalk:
 
     def leaves(self, rows: SparseRows) -> np.ndarray:
         """The leaf that each row reaches in each tree, with shape (rows, trees)."""
-        reached = np.tile(self.trunk_leaf, rows.n_rows)
-        for step in self._steps(rows):
-            reached[step.path] = step.child
-        return reached.reshape(rows.n_rows, self.n_trees)
+        return self._at_leaves(np.arange(len(self.slot), dtype=np.int32), rows)
 
     def tree_scores(self, rows: SparseRows) -> np.ndarray:
         """The toxic share of each row's leaf in each tree."""
-        return self.toxic_share[self.leaves(rows)]
+        return self._at_leaves(self.toxic_share, rows)
 
     def contributions(self, rows: SparseRows) -> np.ndarray:
         """For each entry, how far the tests of its slot moved its row's toxic probability."""
         credit = np.zeros(len(rows.slot))
-        for step in self._steps(rows):
+        row, _, node = self._departures(rows)
+        for step in self._steps(rows, row, node):
             held = step.entry != ABSENT
             change = self.toxic_share[step.child[held]] - self.toxic_share[step.parent[held]]
             np.add.at(credit, step.entry[held], change)
         return credit / self.n_trees
 
-    def _departures(self, rows: SparseRows) -> tuple[np.ndarray, np.ndarray]:
-        """The paths on which the trunk tests a slot of the row, and the first node that does."""
+    def _at_leaves(self, of_nodes: np.ndarray, rows: SparseRows) -> np.ndarray:
+        row, tree, node = self._departures(rows)
+        leaf = node.copy()
+        for step in self._steps(rows, row, node):
+            leaf[step.path] = step.child
+        values = np.tile(of_nodes[self.trunk_leaf], (rows.n_rows, 1))
+        values[row, tree] = of_nodes[leaf]
+        return values
+
+    def _departures(self, rows: SparseRows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each row and tree whose trunk tests a slot of the row, and the first node that does."""
         tests = self.trunk_tests[rows.slot]
         shift = np.cumsum(self.trunk_tests)[rows.slot] - np.cumsum(tests)
         on_trunk = self.trunk_by_slot[np.arange(tests.sum()) + np.repeat(shift, tests)]
-        paths = np.repeat(rows.row, tests) * self.n_trees + self.trunk_tree[on_trunk]
+        row, tree = np.repeat(rows.row, tests), self.trunk_tree[on_trunk]
         # The trunk is listed level by level, so the smallest position is the nearest to the root.
-        first = np.full(rows.n_rows * self.n_trees, len(self.trunk_node))
-        np.minimum.at(first, paths, on_trunk)
-        paths = np.flatnonzero(first < len(self.trunk_node))
-        return paths, self.trunk_node[first[paths]]
+        path = row * self.n_trees + tree
+        nearest = np.full(rows.n_rows * self.n_trees, len(self.trunk_node), dtype=np.int32)
+        np.minimum.at(nearest, path, on_trunk.astype(np.int32))
+        first = np.flatnonzero(nearest[path] == on_trunk)
+        return row[first], tree[first], self.trunk_node[on_trunk[first]]
 
-    def _steps(self, rows: SparseRows) -> Iterator[Step]:
+    def _steps(self, rows: SparseRows, row: np.ndarray, node: np.ndarray) -> Iterator[Step]:
         feature = rows.count * self.idf[rows.slot]
-        path, node = self._departures(rows)
+        path = np.arange(len(row))
         while len(path):
-            entry = rows.find(path // self.n_trees, self.slot[node])
+            entry = rows.find(row[path], self.slot[node])
             child = self.if_absent[node]
             held = np.flatnonzero(entry != ABSENT)
             tested = node[held]

@@ -1,6 +1,6 @@
 """How well scores match observed rates, and the curve that corrects them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,16 +54,16 @@ def _flat_curves(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     return groups.where("n_toxic > 0 AND n_normal > 0 AND span > 0").withColumn("fit", flat)
 
 
-def _newton_pass(counts: DataFrame, curves: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Try every group's step: take it and derive the next if the loss fell, else halve it."""
+def _newton_pass(counts: DataFrame, by: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A function that tries every curve's step on ``counts``.
+
+    If the loss falls, the step is taken and the next one derived; otherwise it is halved.
+    """
     fit = F.col("fit")
     a, b = fit["a"] + fit["step_a"], fit["b"] + fit["step_b"]
     x, q, n_toxic, n_normal = map(F.col, ("x", "q", "n_toxic", "n_normal"))
-    points = (
-        counts.join(curves, list(by))
-        .withColumn("x", (F.col("score") - F.col("lowest")) / F.col("span"))
-        .withColumn("q", 1 / (1 + F.exp(-(a * x + b))))
-    )
+    scaled_score = (F.col("score") - F.col("lowest")) / F.col("span")
+    calibrated = 1 / (1 + F.exp(-(a * x + b)))
     rows = F.col("toxic") + F.col("normal")
     targets = F.col("toxic") * ((n_toxic + 1) / (n_toxic + 2)) + F.col("normal") / (n_normal + 2)
     share, target = rows / (n_toxic + n_normal), targets / rows
@@ -76,7 +76,7 @@ def _newton_pass(counts: DataFrame, curves: DataFrame, by: Sequence[str]) -> Dat
         "h_ab": curvature * x,
         "h_bb": curvature,
     }
-    tried = points.groupBy(curves.columns).agg(*(F.sum(sums[name]).alias(name) for name in sums))
+    aggregates = [F.sum(term).alias(name) for name, term in sums.items()]
 
     loss, g_a, g_b, h_aa, h_ab, h_bb = map(F.col, sums)
     determinant = h_aa * h_bb - h_ab * h_ab
@@ -86,7 +86,14 @@ def _newton_pass(counts: DataFrame, curves: DataFrame, by: Sequence[str]) -> Dat
     advanced = _fit(a=a, b=b, loss=loss, step_a=step_a, step_b=step_b, done=done)
     halved = fit.withField("step_a", fit["step_a"] / 2).withField("step_b", fit["step_b"] / 2)
     improved = (loss <= fit["loss"] + _NOISE) & (determinant > 0)
-    return tried.withColumn("fit", F.when(improved, advanced).otherwise(halved)).drop(*sums)
+    next_fit = F.when(improved, advanced).otherwise(halved)
+
+    def advance(curves: DataFrame) -> DataFrame:
+        points = counts.join(curves, list(by)).withColumn("x", scaled_score)
+        tried = points.withColumn("q", calibrated).groupBy(curves.columns).agg(*aggregates)
+        return tried.withColumn("fit", next_fit).drop(*sums)
+
+    return advance
 
 
 def platt_curves(scores: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -97,12 +104,12 @@ def platt_curves(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     """
     counts = evaluation.score_counts(scores, by)
     curves = storage.materialize(_flat_curves(counts, by), "curves")
+    advance = _newton_pass(counts, by)
     for _ in range(MAX_PASSES):
         finished, unfinished = curves.where("fit.done"), curves.where("NOT fit.done")
         if unfinished.isEmpty():
             break
-        stepped = _newton_pass(counts, unfinished, by)
-        curves = storage.materialize(stepped.unionByName(finished), "curves")
+        curves = storage.materialize(advance(unfinished).unionByName(finished), "curves")
     else:
         raise ArithmeticError(f"calibration did not converge in {MAX_PASSES} passes")
     slope = (F.col("fit.a") + F.col("fit.step_a")) / F.col("span")

@@ -4,14 +4,18 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonewatch.functions.buckets import SEED, random_fraction, seeded_digest
 from tonewatch.operators import labels, ordering
+from tonewatch.sources import storage
 
 DATASETS = ("test", "train_1", "train_2")
 
+# The order of CSV records, which also identifies them.
+RECORD_KEY = ("file_id", "record_no")
+
 
 @dataclass(frozen=True)
 class Cuts:
@@ -41,24 +45,43 @@ def number_comments(comments: DataFrame) -> DataFrame:
     return ordering.with_position(blocked, ["label"], ["comment_id"])
 
 
-def number_records(records: DataFrame, longest_file: int) -> DataFrame:
-    """CSV records with their ``position`` in their class, by file and then record number.
+def _with_dataset(rows: DataFrame, past_test: Column, past_train: Column) -> DataFrame:
+    datasets = (
+        F.when(past_train, F.lit(["train_2"]))
+        .when(past_test, F.lit(["train_1", "train_2"]))
+        .otherwise(F.lit(["test"]))
+    )
+    return rows.withColumn("dataset", F.explode(datasets))
 
-    ``longest_file`` is the greatest record number; it lets one huge file span many blocks.
-    """
-    place = F.col("file_id") + F.col("record_no") / (longest_file + 1)
-    blocked = ordering.in_quantile_blocks(records, place)
-    return ordering.with_position(blocked, ["label"], ["file_id", "record_no"])
 
+def comment_members(comments: DataFrame, cuts: Cuts) -> DataFrame:
+    """One row for each numbered comment and ``dataset`` that it belongs to."""
+    position = F.col("position")
+    numbered = number_comments(comments)
+    return _with_dataset(numbered, position >= cuts.test_end, position >= cuts.train_end)
 
-def members(numbered: DataFrame, cuts: Cuts) -> DataFrame:
-    """One row for each numbered row and ``dataset`` that it belongs to, both classes together."""
-    datasets = (
-        F.when(F.col("position") < cuts.test_end, F.lit(["test"]))
-        .when(F.col("position") < cuts.train_end, F.lit(["train_1", "train_2"]))
-        .otherwise(F.lit(["train_2"]))
-    )
-    return numbered.withColumn("dataset", F.explode(datasets))
+
+def record_members(records: DataFrame, cuts: Cuts, longest_file: int) -> DataFrame:
+    """One row for each CSV record of either class and ``dataset`` that it belongs to.
+
+    Only the keys are numbered, to find the four records at which the two classes are cut; the texts
+    are not shuffled. ``longest_file``, the greatest record number, lets one file span many blocks.
+    """
+    place = F.col("file_id") + F.col("record_no") / (longest_file + 1)
+    blocked = ordering.in_quantile_blocks(records.select("label", *RECORD_KEY), place)
+    numbered = ordering.with_position(blocked, ["label"], RECORD_KEY)
+    at_cuts = numbered.where(F.col("position").isin(cuts.test_end, cuts.train_end))
+    borders = storage.collect_bounded(at_cuts, 4, "records at the cuts").to_pylist()
+
+    def is_past(cut: int) -> Column:
+        past = F.lit(False)
+        for border in borders:
+            if border["position"] == cut:
+                key = F.struct(*(F.lit(border[name]).cast("long").alias(name) for name in RECORD_KEY))
+                past |= (F.col("label") == border["label"]) & (F.struct(*RECORD_KEY) >= key)
+        return past
+
+    return _with_dataset(records, is_past(cuts.test_end), is_past(cuts.train_end))
 
 
 def shuffle_within(

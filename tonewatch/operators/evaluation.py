@@ -37,16 +37,13 @@ def clean_scores(past_scores: DataFrame) -> DataFrame:
     return past_scores.where(labels.has_class() & has_probability()).distinct()
 
 
-def cell_counts(prediction: Column) -> list[Column]:
-    """Aggregates that count the rows in each of the four ``CELLS``."""
-    return [
+def _confusion(scores: DataFrame, by: Sequence[str]) -> DataFrame:
+    prediction = predicted_class(F.col("score"))
+    counts = (
         F.count_if((F.col("label") == label) & (prediction == predicted)).alias(name)
         for name, (label, predicted) in CELLS.items()
-    ]
-
-
-def _confusion(scores: DataFrame, by: Sequence[str]) -> DataFrame:
-    return scores.groupBy(*by).agg(*cell_counts(predicted_class(F.col("score"))))
+    )
+    return scores.groupBy(*by).agg(*counts)
 
 
 def confusion_matrix(scores: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -18,14 +18,15 @@ def is_answered() -> Column:
     return F.col("status") == bodies.OK
 
 
-def as_responses(parsed: DataFrame, score: Column, refusal: str = "invalid") -> DataFrame:
-    """Responses to parsed requests; a refused one keeps its ``reason`` and its ``body``."""
-    return parsed.select(
+def as_responses(scored: DataFrame, *kept: str) -> DataFrame:
+    """Responses to parsed and scored requests; an invalid one keeps its ``reason`` and ``body``."""
+    return scored.select(
         "request_id",
-        F.when(is_answered(), bodies.OK).otherwise(refusal).alias("status"),
-        *decisions.response_columns(score),
+        F.when(is_answered(), bodies.OK).otherwise("invalid").alias("status"),
+        *decisions.response_columns(F.col("score")),
         F.when(~is_answered(), F.col("status")).alias("reason"),
         "body",
+        *kept,
     )
 
 
@@ -34,7 +35,7 @@ def answer_requests(requests: DataFrame, classifier: Classifier) -> DataFrame:
 
     Repeats are left for the caller to drop: responses are much narrower to shuffle than bodies.
     """
-    return as_responses(with_score(bodies.parse_bodies(requests), classifier), F.col("score"))
+    return as_responses(with_score(bodies.parse_bodies(requests), classifier))
 
 
 def scored_requests(requests: DataFrame, classifier: Classifier) -> DataFrame:

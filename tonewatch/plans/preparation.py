@@ -64,7 +64,7 @@ def class_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three datasets cut from the labelled table: the head, a range and the tail of a class."""
     comments = _stored_comments(spark, data_dir).where(labels.has_class())
     cuts = datasets.Cuts.for_size(comments.count())
-    return datasets.members(datasets.number_comments(comments), cuts).select(
+    return datasets.comment_members(comments, cuts).select(
         "dataset", "comment_id", "label", F.col("position").alias("class_position")
     )
 

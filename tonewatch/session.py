@@ -1,24 +1,34 @@
-"""The Spark session of the command line; cluster sizing is left to ``spark-submit``."""
+"""The Spark session; cluster sizing is left to ``spark-submit``."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Used where the deployment sets nothing. Streams remember every request id, so their state is
-# kept on disk in RocksDB and only its changes are uploaded after each batch.
-DEFAULTS = {
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Recording the Python call site of every expression costs more than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_CONCURRENT_JOBS = 4
+
 
 def open_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session with ``settings``, and fill in the defaults that are still unset."""
-    spark = SparkSession.builder.appName(name).config(map=dict(settings or {})).getOrCreate()
-    for key, value in DEFAULTS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-    return spark
+    """The active session, or else a new one with ``settings``."""
+    builder = SparkSession.builder.appName(name).config(map=_SETTINGS | dict(settings or {}))
+    return SparkSession.getActiveSession() or builder.getOrCreate()
+
+
+def side_by_side(
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Submit independent Spark work for each item at once, so that its short stages overlap."""
+    with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
+        pending = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        return [future.result() for future in pending]

@@ -20,6 +20,8 @@ OUTCOME = "outcome"
 ACCEPTED = "accepted"
 QUARANTINE = "quarantine"
 
+_HADOOP_PATH = "org.apache.hadoop.fs.Path"
+
 
 class SizeLimitError(RuntimeError):
     """A table that must be small, such as a model or a word list, exceeds its limit."""
@@ -32,13 +34,20 @@ class TimeSpan(NamedTuple):
     last: datetime
 
 
+class Extent(NamedTuple):
+    """The size of stored data."""
+
+    n_files: int
+    n_bytes: int
+
+
 def join_path(folder: str, *names: str) -> str:
     """Join path segments with ``/``, whatever the file system's scheme."""
     return "/".join([str(folder).rstrip("/"), *names])
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    location = getattr(spark._jvm, _HADOOP_PATH)(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -48,10 +57,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The stored size of a file, or of everything under a folder."""
+def extent(spark: SparkSession, path: str) -> Extent:
+    """How much is stored in a file, or under a folder."""
     file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
+    summary = file_system.getContentSummary(location)
+    return Extent(summary.getFileCount(), summary.getLength())
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
@@ -94,7 +104,8 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Replace the Parquet table at ``path`` and return a scan of what was written."""
-    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -150,6 +161,16 @@ def collect_bounded(rows: DataFrame, max_rows: int, what: str) -> pa.Table:
     return table
 
 
+def in_range_of(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows between the least and the greatest value of ``ids``, a table of one id column.
+
+    The filter reaches the scan, so a join with a batch of recent ids skips the files of old ones.
+    """
+    [column] = ids.columns
+    least, greatest = ids.agg(F.min(column), F.max(column)).first()
+    return rows.where(F.col(column).between(least, greatest))
+
+
 def time_span(rows: DataFrame, column: str) -> TimeSpan | None:
     """The range of a timestamp column, or ``None`` if it has no values."""
     extremes = rows.agg(F.min(column).alias("first"), F.max(column).alias("last"))

@@ -30,7 +30,7 @@ SCHEMAS = {
 
 MAX_STOP_WORDS = 10_000
 
-# Below this many stored bytes for each core, a table has too few row groups to occupy them all.
+# Below this many bytes for each core, a few files have too few row groups to occupy all cores.
 _BYTES_PER_CORE = 32 << 20
 
 
@@ -46,9 +46,10 @@ def read_parquet(spark: SparkSession, path: str, name: str, *, spread: bool = Fa
     is then dealt out to all cores. A large one is never shuffled for this.
     """
     rows = spark.read.schema(SCHEMAS[name]).parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if spread and storage.size_in_bytes(spark, path) < cores * _BYTES_PER_CORE:
-        return rows.repartition(cores)
+    if spread:
+        cores, stored = spark.sparkContext.defaultParallelism, storage.extent(spark, path)
+        if stored.n_files < cores and stored.n_bytes < cores * _BYTES_PER_CORE:
+            return rows.repartition(cores)
     return rows
 
 

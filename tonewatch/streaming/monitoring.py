@@ -17,7 +17,7 @@ from tonewatch.operators import evaluation, labels, responses, service_metrics
 from tonewatch.sources import storage
 from tonewatch.sources.batch_tables import UpsertTable
 from tonewatch.sources.model_store import ModelStore
-from tonewatch.streaming.runner import StreamRun
+from tonewatch.streaming.runner import StreamRun, first_deliveries
 
 HOUR = timedelta(hours=1)
 
@@ -38,10 +38,9 @@ def count_by_hour(requests: DataFrame, models: ModelStore, run: StreamRun) -> St
     """
     score = F.col("score")
     is_late = F.unix_micros("received_at") - F.unix_micros("sent_at") > micros(HOUR)
+    scored = responses.scored_requests(requests.where(F.col("sent_at").isNotNull()), models.load())
     hours = (
-        responses.scored_requests(requests.where(F.col("sent_at").isNotNull()), models.load())
-        .select("request_id", "sent_at", "received_at", score)
-        .dropDuplicates(["request_id"])
+        first_deliveries(scored.select("request_id", "sent_at", "received_at", score), "request_id")
         .groupBy(period_start("sent_at", HOUR).alias("hour_start"))
         .agg(
             F.count("*").alias("n_requests"),
@@ -65,7 +64,7 @@ def counter_table(spark: SparkSession, output: str) -> UpsertTable:
 
 def count_calls(access_log: DataFrame, run: StreamRun) -> StreamingQuery:
     """Count the service's calls, errors and seconds for each path and scrape interval."""
-    counters = service_metrics.interval_counters(access_log.dropDuplicates(["entry_id"]))
+    counters = service_metrics.interval_counters(first_deliveries(access_log, "entry_id"))
     return run.for_each_batch(counters, counter_table(access_log.sparkSession, run.output).commit)
 
 
@@ -75,6 +74,15 @@ def confusion_table(spark: SparkSession, output: str) -> UpsertTable:
     return UpsertTable(spark, storage.join_path(output, "daily_confusion"), schema, ["day"])
 
 
+def _cell_changes(judged: DataFrame, step: int) -> DataFrame:
+    """Each judged request's ``day``, with ``step`` in its own cell and 0 in the other three."""
+    cells = (
+        f"if(label = {label} AND prediction = {predicted}, {step}, 0) AS {cell}"
+        for cell, (label, predicted) in evaluation.CELLS.items()
+    )
+    return judged.selectExpr("day", *cells)
+
+
 def track_confusion(
     requests: DataFrame, verdicts: DataFrame, models: ModelStore, run: StreamRun
 ) -> StreamingQuery:
@@ -82,7 +90,8 @@ def track_confusion(
 
     The two streams meet in one aggregate by request rather than in a join. Either side may thus
     come first, repeats change nothing, and a request with any number of appeals is one small row of
-    state. The days that a batch touches are counted again, which corrects overturned verdicts.
+    state. A batch adds its judged requests to their days' cells and takes them out of the cells
+    they were in before, which corrects overturned verdicts without counting a day again.
     """
     spark = requests.sparkSession
     daily = confusion_table(spark, run.output)
@@ -94,9 +103,11 @@ def track_confusion(
     )
 
     def update_days(batch: DataFrame, batch_id: int) -> None:
-        touched = judged.commit(batch, batch_id).select("day").distinct()
-        cells = evaluation.cell_counts(F.col("prediction"))
-        daily.commit(judged.read(matching=touched).groupBy("day").agg(*cells), batch_id)
+        entered = judged.commit(batch, batch_id)
+        withdrawn = judged.read(matching=entered.select("request_id"), before=batch_id)
+        changes = _cell_changes(entered, +1).unionByName(_cell_changes(withdrawn, -1))
+        days = daily.read(before=batch_id).unionByName(changes).groupBy("day")
+        daily.commit(days.agg(*(F.sum(cell).alias(cell) for cell in evaluation.CELLS)), batch_id)
 
     answers = responses.scored_requests(requests, models.load()).select(
         "request_id",

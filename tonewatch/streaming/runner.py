@@ -1,35 +1,69 @@
 """What all streaming jobs share: their input, their locations and how they are started."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Self
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from tonewatch.sources import storage, tables
 
 # Bounds a batch, so that a backlog is worked off in steps and none of it is skipped.
 MAX_BATCH_BYTES = 32 << 30
 
+# Used where the session sets nothing. Streams remember every request id, so their state is kept on
+# disk in RocksDB, and only its changes are uploaded after each batch.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
-def read_arrivals(
-    spark: SparkSession, inbox: str, table: str, max_batch_bytes: int = MAX_BATCH_BYTES
-) -> DataFrame:
+
+def _new_files(spark: SparkSession) -> DataStreamReader:
+    return spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=MAX_BATCH_BYTES)
+
+
+def read_arrivals(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     """The Parquet files that appear anywhere under ``inbox``, with the schema of ``table``."""
-    return (
-        spark.readStream.schema(tables.SCHEMAS[table])
-        .options(recursiveFileLookup=True, maxBytesPerTrigger=max_batch_bytes)
-        .parquet(inbox)
-    )
+    return _new_files(spark).schema(tables.SCHEMAS[table]).parquet(inbox)
+
+
+def read_arriving_csv(spark: SparkSession, inbox: str) -> DataFrame:
+    """The CSV files that appear anywhere under ``inbox`` as uploads; the id is the path's hash."""
+    files = _new_files(spark).text(inbox, wholetext=True)
+    file_id = F.xxhash64("_metadata.file_path").alias("file_id")
+    return files.select(file_id, F.col("value").alias("csv_text"))
+
+
+def first_deliveries(rows: DataFrame, key: str) -> DataFrame:
+    """Keep one row for each value of the id column ``key``, however late its copies arrive.
+
+    On a stream, ``dropDuplicates`` shuffles every copy to the one task that holds its id. Copies
+    are therefore thinned out where they are read, so a client that retries without end is harmless.
+    """
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first_seen = np.unique(batch[key].to_numpy(zero_copy_only=False), return_index=True)
+            yield batch.take(first_seen)
+
+    return rows.mapInArrow(thinned, rows.schema).dropDuplicates([key])
 
 
 @dataclass(frozen=True)
 class StreamRun:
     """Where a streaming job keeps its tables and its progress, and how often it runs.
 
-    With an ``interval`` such as ``"5 seconds"`` the job runs until it is stopped. Without one, it
-    handles what has arrived and ends, and the next start goes on from there.
+    The two folders belong together: a job is restarted with both or with neither. With an
+    ``interval`` such as ``"5 seconds"`` it runs until it is stopped. Without one, it handles what
+    has arrived and ends, and the next start goes on from there.
     """
 
     output: str
@@ -45,14 +79,19 @@ class StreamRun:
     def to_files(self, rows: DataFrame, table: str, *partition_by: str) -> StreamingQuery:
         """Append ``rows`` exactly once to a Parquet table inside the output folder."""
         writer = rows.writeStream.format("parquet").partitionBy(*partition_by)
-        return self._start(writer.option("path", storage.join_path(self.output, table)))
+        writer.option("path", storage.join_path(self.output, table))
+        return self._start(rows.sparkSession, writer)
 
     def for_each_batch(
         self, rows: DataFrame, handle: Callable[[DataFrame, int], object]
     ) -> StreamingQuery:
         """Pass each batch's new or changed rows to ``handle``, which must tolerate a replay."""
-        return self._start(rows.writeStream.outputMode("update").foreachBatch(handle))
+        writer = rows.writeStream.outputMode("update").foreachBatch(handle)
+        return self._start(rows.sparkSession, writer)
 
-    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
+    def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+        for setting, value in STATE_DEFAULTS.items():
+            if spark.conf.get(setting, None) is None:
+                spark.conf.set(setting, value)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,9 +11,14 @@ from tonewatch.functions.clock import micros, period_start
 from tonewatch.functions.decisions import is_flagged
 from tonewatch.operators import ordering, responses
 from tonewatch.sources import storage
-from tonewatch.sources.batch_tables import BatchTable, UpsertTable
+from tonewatch.sources.batch_tables import UpsertTable
 from tonewatch.sources.model_store import ModelStore
-from tonewatch.streaming.runner import StreamRun
+from tonewatch.streaming.runner import StreamRun, first_deliveries
+
+_BLOCK_SCHEMA = "user_id bigint, blocked_at timestamp, n_strikes bigint"
+
+# A user's record adds the ``times`` of the strikes that can still decide when the user is blocked.
+RECORD_SCHEMA = f"{_BLOCK_SCHEMA}, times array<timestamp>"
 
 
 @dataclass(frozen=True)
@@ -27,34 +32,46 @@ class StrikeRule:
         if self.strikes < 1 or self.period <= timedelta(0):
             raise ValueError("a strike rule needs at least one strike and a positive period")
 
-    def decisive(self, strikes: DataFrame) -> DataFrame:
-        """The strikes (``user_id``, ``sent_at``) that can ever decide when a user is blocked.
+    def updated_records(self, records: DataFrame, strikes: DataFrame) -> DataFrame:
+        """The users' ``records`` with new ``strikes`` (``user_id``, ``sent_at``) worked in.
+
+        A late strike can only move a block earlier, so the times after a block are forgotten. A
+        record thus holds at most ``strikes`` times for each period before it.
+        """
+        counts = strikes.groupBy("user_id").agg(F.count("*").alias("n_strikes"))
+        times = self._decisive(strikes).select("user_id", F.array("sent_at").alias("times"))
+        blocked_at = F.col("blocked_at")
+        return (
+            records.unionByName(counts, allowMissingColumns=True)
+            .unionByName(times, allowMissingColumns=True)
+            .groupBy("user_id")
+            .agg(
+                F.sum("n_strikes").alias("n_strikes"),
+                F.sort_array(F.flatten(F.collect_list("times"))).alias("times"),
+            )
+            .withColumn("blocked_at", F.get(F.filter("times", self._breaks_rule), 0))
+            .withColumn("times", F.filter("times", lambda at: at <= F.coalesce(blocked_at, at)))
+        )
+
+    def _decisive(self, strikes: DataFrame) -> DataFrame:
+        """The strikes that can ever decide when a user is blocked.
 
         Time is cut into stretches of one period. A stretch's first ``strikes`` strikes already
         block the user, so its later ones cannot matter, whatever else arrives. Even a user with a
         third of all traffic is left with a few rows a day.
         """
         stretches = strikes.withColumn("stretch", period_start("sent_at", self.period))
-        first = ordering.top_rows(stretches, ["user_id", "stretch"], ["sent_at"], self.strikes, "n")
-        return first.select("user_id", "sent_at")
+        return ordering.top_rows(stretches, ["user_id", "stretch"], ["sent_at"], self.strikes, "n")
 
-    def block_times(self, strikes: DataFrame) -> DataFrame:
-        """``blocked_at`` of each user who breaks the rule."""
-        sent, in_order = F.unix_micros("sent_at"), Window.partitionBy("user_id").orderBy("sent_at")
-        span = sent - F.lag(sent, self.strikes - 1).over(in_order)
-        return (
-            self.decisive(strikes)
-            .withColumn("span", span)
-            .where(F.col("span") < micros(self.period))
-            .groupBy("user_id")
-            .agg(F.min("sent_at").alias("blocked_at"))
-        )
+    def _breaks_rule(self, at: Column, position: Column) -> Column:
+        first_of_series = F.get("times", position - (self.strikes - 1))
+        return F.unix_micros(at) - F.unix_micros(first_of_series) < micros(self.period)
 
 
 def block_table(spark: SparkSession, output: str) -> UpsertTable:
     """The output of ``flag_users``."""
-    schema = "user_id bigint, blocked_at timestamp, n_strikes bigint"
-    return UpsertTable(spark, storage.join_path(output, "blocked_users"), schema, ["user_id"])
+    path = storage.join_path(output, "blocked_users")
+    return UpsertTable(spark, path, _BLOCK_SCHEMA, ["user_id"])
 
 
 def flag_users(
@@ -62,34 +79,23 @@ def flag_users(
 ) -> StreamingQuery:
     """Upsert users into the block table as soon as their flagged requests break the rule.
 
-    Each batch adds one row for each of its users to the table ``strikes``: how many strikes it
-    held, and the times of the decisive ones. Those users are then judged again on all their rows,
-    so a late request can move a block earlier.
+    The table ``strikes`` holds one small record for each user, and a batch rewrites only the
+    records of its own users.
     """
     spark, rule = requests.sparkSession, rule or StrikeRule()
     blocked = block_table(spark, run.output)
-    history = BatchTable(
-        spark,
-        storage.join_path(run.output, "strikes"),
-        "user_id bigint, n_strikes bigint, times array<timestamp>",
-    )
+    path = storage.join_path(run.output, "strikes")
+    records = UpsertTable(spark, path, RECORD_SCHEMA, ["user_id"])
 
     def judge_users(batch: DataFrame, batch_id: int) -> None:
         with storage.cached(batch):
-            counts = batch.groupBy("user_id").agg(F.count("*").alias("n_strikes"))
-            decisive = rule.decisive(batch).groupBy("user_id")
-            times = decisive.agg(F.collect_list("sent_at").alias("times"))
-            touched = history.commit(counts.join(times, "user_id"), batch_id).select("user_id")
-
-        known = history.read().join(touched, "user_id", "left_semi")
-        totals = known.groupBy("user_id").agg(F.sum("n_strikes").alias("n_strikes"))
-        blocks = rule.block_times(known.select("user_id", F.explode("times").alias("sent_at")))
-        blocked.commit(blocks.join(totals, "user_id"), batch_id)
+            earlier = records.read(matching=batch.select("user_id").distinct(), before=batch_id)
+            users = records.commit(rule.updated_records(earlier, batch), batch_id)
+        blocked.commit(users.where(F.col("blocked_at").isNotNull()), batch_id)
 
     strikes = (
         responses.scored_requests(requests.dropna(subset=["user_id", "sent_at"]), models.load())
         .where(is_flagged(F.col("score")))
         .select("request_id", "user_id", "sent_at")
-        .dropDuplicates(["request_id"])
     )
-    return run.for_each_batch(strikes, judge_users)
+    return run.for_each_batch(first_deliveries(strikes, "request_id"), judge_users)
