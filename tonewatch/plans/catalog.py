@@ -2,21 +2,25 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tonewatch.plans import features, preparation, runs, scoring, streams, traffic, training
 
-Query = Callable[[SparkSession, str], DataFrame]
 
-
-def all_queries() -> dict[str, Query]:
-    """Every public function of the query modules, in the order of their definition."""
+def public_functions(*modules: ModuleType) -> dict[str, Callable]:
+    """The functions that some modules define for others, in the order of their definition."""
     return {
         name: member
-        for module in (preparation, features, training, runs, scoring, traffic, streams)
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member)
         and member.__module__ == module.__name__
         and not name.startswith("_")
     }
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every ready-made query."""
+    return public_functions(preparation, features, training, runs, scoring, traffic, streams)

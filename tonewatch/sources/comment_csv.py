@@ -88,8 +88,12 @@ def read_comments(spark: SparkSession, path: str) -> DataFrame:
         .options(**_DIALECT, multiLine=True, columnNameOfCorruptRecord="_malformed")
         .csv(path)
     )
+    # This test reads both fields, so neither is ever pruned: Spark checks the shape of a record
+    # only when it parses all of it.
+    is_empty_line = F.col("_malformed").isNotNull() & F.concat_ws("", *lines.columns).rlike(
+        r"\A[\r\n]*+\z"
+    )
     # With LF as the separator, the CR of a CRLF is left at the end of a line's last field.
-    is_empty_line = F.coalesce(F.col("_malformed").rlike(r"\A[\r\n]*\z"), F.lit(False))
     label = F.regexp_replace("Label", r"\r\z", "")
     typed = _typed_columns(F.col("_malformed").isNull(), F.col("Content"), label)
     return lines.where(~is_empty_line).select(typed)

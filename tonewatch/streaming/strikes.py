@@ -35,12 +35,12 @@ class StrikeRule:
     def updated_records(self, records: DataFrame, strikes: DataFrame) -> DataFrame:
         """The users' ``records`` with new ``strikes`` (``user_id``, ``sent_at``) worked in.
 
-        A late strike can only move a block earlier, so the times after a block are forgotten. A
-        record thus holds at most ``strikes`` times for each period before it.
+        A late strike can only move a block earlier, so the strikes after the blocking one are just
+        counted. A record thus holds at most ``strikes`` times for each period.
         """
         counts = strikes.groupBy("user_id").agg(F.count("*").alias("n_strikes"))
         times = self._decisive(strikes).select("user_id", F.array("sent_at").alias("times"))
-        blocked_at = F.col("blocked_at")
+        breaking = F.nullifzero(F.array_position(F.transform("times", self._breaks_rule), True))
         return (
             records.unionByName(counts, allowMissingColumns=True)
             .unionByName(times, allowMissingColumns=True)
@@ -49,8 +49,13 @@ class StrikeRule:
                 F.sum("n_strikes").alias("n_strikes"),
                 F.sort_array(F.flatten(F.collect_list("times"))).alias("times"),
             )
-            .withColumn("blocked_at", F.get(F.filter("times", self._breaks_rule), 0))
-            .withColumn("times", F.filter("times", lambda at: at <= F.coalesce(blocked_at, at)))
+            .withColumn("nth", breaking.cast("int"))
+            .select(
+                "user_id",
+                F.element_at("times", F.col("nth")).alias("blocked_at"),
+                "n_strikes",
+                F.slice("times", 1, F.coalesce("nth", F.size("times"))).alias("times"),
+            )
         )
 
     def _decisive(self, strikes: DataFrame) -> DataFrame:
