@@ -1 +1 @@
-"""Tests of the library. Every comment, request and verdict written here is made up for the tests."""
+"""Tests of the library. Every comment, request and verdict written here is made up."""

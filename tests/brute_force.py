@@ -65,7 +65,7 @@ def csv_records(text: str) -> list[tuple]:
 
 
 def csv_folder(folder: Path) -> list[tuple]:
-    """The content and label of each line of the CSV files in a folder, in the order of the names."""
+    """The content and label of each line of the CSV files in a folder, in name order."""
     texts = [path.read_bytes().decode() for path in sorted(folder.glob("*.csv"))]
     assert all(text.startswith("Content,Label\n") for text in texts)
     return [record[:2] for text in texts for record in csv_records(text)]

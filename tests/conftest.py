@@ -19,7 +19,9 @@ def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[4]",
         "spark.driver.memory": "4g",
-        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.shuffle.partitions": "2",
+        "spark.default.parallelism": "2",
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",

@@ -1,7 +1,6 @@
 """The commands, driven through their options as an operator would."""
 
 import json
-from pathlib import Path
 
 import pandas as pd
 import pytest
@@ -39,7 +38,8 @@ def work(spark, tmp_path):
 def test_from_raw_csv_to_answers(command, work):
     statuses = command(f"ingest-csv --csv {work}/raw --output {work}/typed")
     assert statuses == {"ok": 300, "bad_label": 1, "missing_content": 1}
-    built = command(f"build-datasets --csv {work}/raw --output {work} --test-end 30 --train-end 130")
+    cuts = "--test-end 30 --train-end 130"
+    built = command(f"build-datasets --csv {work}/raw --output {work} {cuts}")
     assert sum(built["label_counts"].values()) == 301
 
     model, as_csv = f"--model {work}/model", "--data-format csv"
@@ -81,7 +81,7 @@ def test_blocking_limits_are_options(spark, command, work, keyword_store):
 def test_arriving_csv_files_are_taken_in_once(spark, command, work):
     line = f"stream-ingest-csv --source {work}/raw --output {work}/out --checkpoint {work}/progress"
     command(line)
-    Path(work / "raw/b.csv").write_text("Content,Label\nlater,1\n")
+    (work / "raw/b.csv").write_text("Content,Label\nlater,1\n")
     command(line)
     receipts = labelled_data.receipt_table(spark, f"{work}/out").read()
     assert sorted_rows(receipts.select("n_records", "n_rejected")) == [(1, 0), (302, 2)]

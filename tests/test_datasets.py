@@ -40,7 +40,7 @@ def test_positions_of_clustered_and_extreme_ids(spark):
     found = {row.comment_id: (row.position, row.group_size) for row in numbered.collect()}
     for label in (0, 1):
         in_order = sorted(comment_id for comment_id, each in rows if each == label)
-        assert [found[each] for each in in_order] == [(n, len(in_order)) for n in range(len(in_order))]
+        assert all(found[each] == (n, len(in_order)) for n, each in enumerate(in_order))
 
 
 @pytest.mark.parametrize("cuts", [Cuts(20, 80), Cuts(0, 0), Cuts(150, 1000)])
@@ -66,9 +66,10 @@ def test_written_datasets_are_the_shuffled_slices(spark, tmp_path, cuts):
 
 
 def test_datasets_of_the_uploads(spark, data_dir):
+    uploads = run_sql("SELECT file_id, csv_text FROM comment_files", data_dir)
     records = [
         (file_id, record_no, *record)
-        for file_id, text in sorted_rows(run_sql("SELECT file_id, csv_text FROM comment_files", data_dir))
+        for file_id, text in sorted_rows(uploads)
         for record_no, record in enumerate(brute_force.csv_records(text), start=1)
     ]
     test_end = sum(record[3] is not None for record in records) // 10

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests import brute_force, made_up
 from tests.comparing import sorted_rows
 from tonewatch.functions.metrics import logged
-from tonewatch.operators import evaluation
+from tonewatch.operators import evaluation, model_quality
 from tonewatch.plans import inputs, runs, traffic
 from tonewatch.sources import tables
 
@@ -60,6 +60,15 @@ def test_metrics_equal_mllib_evaluators(spark, scores_dir):
     assert summary.auc == pytest.approx(ranking.evaluate(scores), abs=1e-12)
 
 
+def test_a_store_is_evaluated_in_several_passes(spark, empty_store):
+    comments = made_up.table(spark, "content string, label int", [("grr", 1), ("yay", 0)])
+    assert model_quality.summarize_published(comments, empty_store).isEmpty()
+    for word in ("grr", "yay", "boo"):
+        empty_store.publish(made_up.keyword_model(word))
+    summary = model_quality.summarize_published(comments, empty_store, models_per_pass=2)
+    assert sorted_rows(summary.select("model_id", "auc")) == [(1, 1.0), (2, 0.0), (3, 0.5)]
+
+
 def test_logged_halves_go_to_the_even_digit(spark):
     values = made_up.table(spark, "value double", [(0.8125,), (0.8125 + 2e-16,), (0.1875,)])
     assert sorted_rows(values.select(logged(F.col("value")))) == [(0.188,), (0.812,), (0.812,)]

@@ -24,9 +24,9 @@ from tonewatch.plans import inputs
 
 
 def sparse_columns(counts):
-    slots = [np.flatnonzero(row) for row in counts]
-    values = [row[row > 0] for row in counts]
-    return [pa.array([each.tolist() for each in part], pa.list_(pa.int32())) for part in (slots, values)]
+    slots = [np.flatnonzero(row).tolist() for row in counts]
+    values = [row[row > 0].tolist() for row in counts]
+    return [pa.array(part, pa.list_(pa.int32())) for part in (slots, values)]
 
 
 def random_forest(draw, slots):
@@ -82,7 +82,8 @@ def test_every_node_weighs_its_sample_and_takes_the_best_cut_of_its_slot(spark):
     forest = sparse_forest.grow_forest(rows, idf, shape)
 
     def check(node, weights, depth):
-        assert (forest.normal[node], forest.toxic[node]) == (weights @ (1 - labels), weights @ labels)
+        assert forest.normal[node] == weights @ (1 - labels)
+        assert forest.toxic[node] == weights @ labels
         if forest.slot[node] == LEAF:
             return
         feature = counts[:, forest.slot[node]] * idf[forest.slot[node]]
@@ -108,8 +109,10 @@ def test_every_node_weighs_its_sample_and_takes_the_best_cut_of_its_slot(spark):
         check(root, sample, 0)
 
 
-def test_partitioning_does_not_change_the_forest(spark):
-    one, other = (fit(made_up.comments(spark).repartition(n), made_up.SMALL_MODEL) for n in (1, 5))
+def test_partitioning_and_the_way_of_summing_do_not_change_the_forest(spark, monkeypatch):
+    one = fit(made_up.comments(spark).repartition(1), made_up.SMALL_MODEL)
+    monkeypatch.setattr(sparse_forest, "_FEW_ROWS", 0)
+    other = fit(made_up.comments(spark).repartition(5), made_up.SMALL_MODEL)
     assert one.classifier.forest.to_nodes().equals(other.classifier.forest.to_nodes())
 
 
@@ -158,6 +161,7 @@ def test_pipeline_with_swapped_classes_is_imported_and_exported(spark, tmp_path)
 def test_rows_choose_among_models_of_different_sizes(spark):
     models = {1: made_up.keyword_model("grr"), 2: made_up.keyword_model("boo", num_features=77)}
     rows = [(1, "grr"), (1, "boo"), (2, "grr"), (2, "boo"), (2, None), (3, "grr"), (None, "grr")]
-    scored = with_chosen_score(made_up.table(spark, "pick int, content string", rows), models, "pick")
+    texts = made_up.table(spark, "pick int, content string", rows)
+    scored = with_chosen_score(texts, models, "pick")
     scores = {row[:2]: row[2] for row in sorted_rows(scored)}
     assert [scores[row] for row in rows] == [0.9, 0.2, 0.2, 0.9, None, None, None]

@@ -62,9 +62,12 @@ def test_verdicts_may_come_in_any_order_or_twice(spark, requests, tmp_path):
     ]
 
 
-def test_toxic_is_label_one_even_as_the_larger_class(spark, empty_store, run_log):
-    comments = made_up.comments(spark, toxic_share=0.6)
-    run, _ = training.train_and_publish(comments, SMALL_MODEL, empty_store, run_log)
+def test_training_with_a_toxic_majority_and_stray_rows(spark, empty_store, run_log, tmp_path):
+    rows = [*made_up.comment_rows(toxic_share=0.6), (-1, "x", 2, None), (-2, None, 1, None)]
+    comments = made_up.table(spark, "labelled_comments", rows)
+    run, _ = training.train_and_publish(comments, SMALL_MODEL, empty_store, run_log, str(tmp_path))
+    rejected = spark.read.parquet(f"{tmp_path}/rejected_comments").select("comment_id", "status")
+    assert sorted_rows(rejected) == [(-1, "bad_label"), (-2, "missing_content")]
     assert run.held_out.auc > 0.95
     logged = dict(run_log.read().select("name", "value").collect())
     assert logged.items() >= (run.held_out.metrics() | SMALL_MODEL.parameters()).items()
@@ -111,4 +114,5 @@ def test_only_a_strictly_better_model_is_promoted(spark, empty_store, run_log):
     assert (better.promoted, same.promoted) == (True, False)
     assert same.current_auc == same.candidate_auc == better.candidate_auc
     assert len(empty_store.versions()) == 2
-    assert sorted_rows(run_log.read().where("name = 'promoted'").select("value")) == [(0.0,), (1.0,)]
+    decisions = run_log.read().where("name = 'promoted'").select("value")
+    assert sorted_rows(decisions) == [(0.0,), (1.0,)]

@@ -116,7 +116,7 @@ def test_strike_records_equal_looking_at_every_strike(spark, needed, hours):
     assert len(found) == len(by_user)
     for user, blocked_at, n_strikes, n_kept in found:
         times = by_user[user]
-        breaking = [t for t in set(times) if sum(t - hours < other <= t for other in times) >= needed]
+        breaking = [t for t in set(times) if sum(t - hours < u <= t for u in times) >= needed]
         assert blocked_at == (naive(min(breaking)) if breaking else None)
         assert n_strikes == len(times)
         assert user or n_kept == needed

@@ -20,7 +20,8 @@ from tonewatch.sources import tables
 @pytest.fixture(scope="module")
 def texts(spark):
     """The awkward texts, and every short string over a few telling characters."""
-    short = ["".join(chars) for n in range(5) for chars in itertools.product("aÜ \t\n\xa0", repeat=n)]
+    telling = "aÜ \t\n\xa0"
+    short = ["".join(chars) for n in range(5) for chars in itertools.product(telling, repeat=n)]
     every = [each for each in awkward_rows.TEXTS if each is not None] + short + ["İ ΟΔΟΣ ΣΑΣ"]
     return made_up.table(spark, "comment_id bigint, content string", list(enumerate(every)))
 

@@ -62,10 +62,14 @@ def train(
     settings: ModelSettings,
     data_format: str = "parquet",
     experiment: str = "training",
+    output: str | None = None,
 ) -> dict:
-    """Fit, evaluate, log and publish a model, then try it on one comment."""
-    comments = tables.read_labelled(spark, data, data_format)
-    run, smoke = training.train_and_publish(comments, settings, models, runs, experiment)
+    """Fit, evaluate, log and publish a model, then try it on one comment.
+
+    Rows that cannot be trained on are set aside in the output folder, by default the model's.
+    """
+    comments, output = tables.read_labelled(spark, data, data_format), output or models.path
+    run, smoke = training.train_and_publish(comments, settings, models, runs, output, experiment)
     return run.report() | smoke._asdict()
 
 

@@ -31,7 +31,7 @@ def csv_to_responses(
 
     preparation.build_datasets(records, datasets_path, cuts)
     comments = tables.read_labelled(spark, storage.join_path(datasets_path, "train_1"), "csv")
-    training.train_and_publish(comments, settings, models, runs)
+    training.train_and_publish(comments, settings, models, runs, output)
     return scoring.score_requests(requests, models, output)
 
 

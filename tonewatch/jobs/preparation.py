@@ -39,6 +39,16 @@ def validate_comments(comments: DataFrame, output: str) -> DataFrame:
     return _write_checked(labels.with_status(comments), storage.join_path(output, "comments"))
 
 
+def set_aside_unusable(comments: DataFrame, output: str) -> DataFrame:
+    """Store the comments that training leaves out under ``rejected_comments``, with their reason.
+
+    Comments from CSV keep the ``status`` that their record was given.
+    """
+    checked = comments if "status" in comments.columns else labels.with_status(comments)
+    rejected = checked.where(F.col("status") != "ok")
+    return storage.write_table(rejected, storage.join_path(output, "rejected_comments"))
+
+
 def export_csv(comments: DataFrame, output: str) -> DataFrame:
     """Write the rows of both classes as CSV under ``export``; returns what the files hold."""
     path = storage.join_path(output, "export")

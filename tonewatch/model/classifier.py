@@ -5,7 +5,7 @@ nothing is shuffled, so the same functions serve tables and streams.
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Hashable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Hashable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tonewatch.model.forest import MAX_NODES, Forest
 from tonewatch.model.settings import MAX_FEATURES
-from tonewatch.model.walk import ForestWalk, SparseRows
+from tonewatch.model.walk import ForestWalk, SharedWalk, SparseRows
 from tonewatch.operators import features
 
 
@@ -77,18 +77,19 @@ class Classifier:
         return self._walk("array<double>", credits)
 
     @cached_property
-    def shared(self) -> Broadcast:
-        """The arguments of a ``ForestWalk``, broadcast once; their size was checked above."""
+    def _broadcast(self) -> Broadcast:
         return SparkContext.getOrCreate().broadcast((self.forest._asdict(), self.idf))
 
+    def shared_walk(self) -> SharedWalk:
+        """The model for use inside tasks. It is broadcast once, and its size was checked above."""
+        return SharedWalk(self._broadcast)
+
     def _walk(self, result_type: str, read: Callable[[ForestWalk, SparseRows], pa.Array]) -> Column:
-        shared = self.shared
+        shared = self.shared_walk()
 
         @F.arrow_udf(result_type)
-        def walk_forest(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-            walk = ForestWalk(*shared.value)
-            for slots, counts in batches:
-                yield read(walk, SparseRows(slots, counts))
+        def walk_forest(slots: pa.Array, counts: pa.Array) -> pa.Array:
+            return read(shared.get(), SparseRows(slots, counts))
 
         # The flag keeps Catalyst from copying the call into a filter and scoring every row twice.
         return walk_forest.asNondeterministic()("slots", "counts")
@@ -120,20 +121,16 @@ def with_score(rows: DataFrame, classifier: Classifier, text: str = "content") -
 
 
 def _chosen_probability(classifiers: Mapping[int, Classifier], choice: str) -> Column:
-    shared = {key: classifier.shared for key, classifier in classifiers.items()}
+    shared = {key: classifier.shared_walk() for key, classifier in classifiers.items()}
 
     @F.arrow_udf("double")
-    def walk_chosen(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        walks = {}
-        for choices, slots, counts in batches:
-            scores = np.full(len(choices), np.nan)
-            for key in shared.keys() & choices.unique().to_pylist():
-                if key not in walks:
-                    walks[key] = ForestWalk(*shared[key].value)
-                chosen = pc.indices_nonzero(pc.equal(choices, key))
-                rows = SparseRows(slots.take(chosen), counts.take(chosen))
-                scores[chosen.to_numpy()] = walks[key].tree_scores(rows).mean(1)
-            yield pa.array(scores)
+    def walk_chosen(choices: pa.Array, slots: pa.Array, counts: pa.Array) -> pa.Array:
+        scores = np.full(len(choices), np.nan)
+        for key in shared.keys() & choices.unique().to_pylist():
+            chosen = pc.indices_nonzero(pc.equal(choices, key))
+            rows = SparseRows(slots.take(chosen), counts.take(chosen))
+            scores[chosen.to_numpy()] = shared[key].get().tree_scores(rows).mean(1)
+        return pa.array(scores)
 
     return walk_chosen.asNondeterministic()(choice, "slots", "counts")
 

@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -134,3 +134,17 @@ class ForestWalk:
             yield Step(path, node, child, entry)
             unfinished = np.flatnonzero(self.slot[child] >= 0)
             path, node = path[unfinished], child[unfinished]
+
+
+class SharedWalk:
+    """Builds a ``ForestWalk`` from broadcast arguments when a task first needs it."""
+
+    def __init__(self, arguments: Broadcast) -> None:
+        self._arguments = arguments
+        self._walk = None
+
+    def get(self) -> ForestWalk:
+        """The task's walk, which all of its batches share."""
+        if self._walk is None:
+            self._walk = ForestWalk(*self._arguments.value)
+        return self._walk

@@ -75,10 +75,9 @@ def record_members(records: DataFrame, cuts: Cuts, longest_file: int) -> DataFra
 
     def is_past(cut: int) -> Column:
         past = F.lit(False)
-        for border in borders:
-            if border["position"] == cut:
-                key = F.struct(*(F.lit(border[name]).cast("long").alias(name) for name in RECORD_KEY))
-                past |= (F.col("label") == border["label"]) & (F.struct(*RECORD_KEY) >= key)
+        for border in (each for each in borders if each["position"] == cut):
+            key = F.struct(*(F.lit(border[name]).cast("long").alias(name) for name in RECORD_KEY))
+            past |= (F.col("label") == border["label"]) & (F.struct(*RECORD_KEY) >= key)
         return past
 
     return _with_dataset(records, is_past(cuts.test_end), is_past(cuts.train_end))

@@ -60,30 +60,36 @@ def name_slots(
     return slots.join(names, "slot", "left").fillna({"top_word_count": 0})
 
 
+def _strongest_reasons(count: int) -> Column:
+    """The ``count`` (``slot``, ``contribution``) pairs of a row that raised its score the most."""
+
+    def ranked(entry: Column) -> Column:
+        contribution = entry["contributions"]
+        order = -comparable(contribution)
+        return F.struct(
+            order.alias("order"), entry["slots"].alias("slot"), contribution.alias("contribution")
+        )
+
+    entries = F.arrays_zip("slots", "contributions")
+    raising = F.filter(entries, lambda entry: entry["contributions"] > 0)
+    reasons = F.filter(F.transform(raising, ranked), lambda reason: reason["order"] < 0)
+    return F.slice(F.sort_array(reasons), 1, count)
+
+
 def reasons_for_flagging(requests: DataFrame, classifier: Classifier, count: int = 3) -> DataFrame:
     """For each flagged request, the ``count`` slots of its terms that raised its score the most.
 
     A step down a tree credits its change in toxic share to the slot that was tested. Reasons are
     picked within each row, and only they are shuffled, to merge repeats and colliding terms.
     """
-    counted = classifier.with_term_counts(bodies.valid_requests(requests))
-    flagged = (
-        counted.withColumn("score", classifier.probability())
+    held = F.array_distinct(text.terms("content", classifier.stop_words))
+    terms = (
+        classifier.with_term_counts(bodies.valid_requests(requests))
+        .withColumn("score", classifier.probability())
         .where(is_flagged(F.col("score")))
         .withColumn("contributions", classifier.contributions())
-    )
-    candidates = F.zip_with(
-        "slots",
-        "contributions",
-        lambda slot, value: F.struct(
-            (-comparable(value)).alias("order"), slot.alias("slot"), value.alias("contribution")
-        ),
-    )
-    raising = F.filter(candidates, lambda reason: reason["order"] < 0)
-    terms = flagged.withColumn("reasons", F.slice(F.sort_array(raising), 1, count)).select(
-        "request_id",
-        "reasons",
-        F.explode(F.array_distinct(text.terms("content", classifier.stop_words))).alias("term"),
+        .withColumn("reasons", _strongest_reasons(count))
+        .select("request_id", "reasons", F.explode(held).alias("term"))
     )
     return (
         features.with_slot(terms, "term", classifier.num_features)

@@ -94,8 +94,8 @@ def tfidf_entries(counted: DataFrame, weights: DataFrame) -> DataFrame:
     ``weights`` comes from ``slot_weights``: a stored table with one row for each slot, which Spark
     broadcasts after checking its size.
     """
-    entries = counted.select("*", F.inline_outer(F.arrays_zip("slots", "counts")).alias("slot", "n"))
-    weighted = entries.join(weights.select("slot", "idf"), "slot")
+    entries = F.inline_outer(F.arrays_zip("slots", "counts")).alias("slot", "n")
+    weighted = counted.select("*", entries).join(weights.select("slot", "idf"), "slot")
     return weighted.withColumn("weight", F.col("n") * F.col("idf")).drop(
         "slots", "counts", "n", "idf"
     )

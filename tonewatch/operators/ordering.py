@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 BLOCK = "_block"
 
-# Keeps the table of blocks small for each group; at 10^12 rows a block has 15 million.
-MAX_BLOCKS = 1 << 16
+# Keeps the quantile sketch and a group's table of blocks small; 10^12 rows give 60 million a block.
+MAX_BLOCKS = 1 << 14
 _BLOCKS_PER_PARTITION = 8
 
 

@@ -92,7 +92,8 @@ CLASS_SEPARATING_WORDS = f"""
         FROM {words_of("usable")} GROUP BY word),
     gains AS (
         SELECT holders.*, ({_gini_mass("toxic", "normal")} - {_gini_mass("n_toxic", "n_normal")}
-                   - {_gini_mass("toxic - n_toxic", "normal - n_normal")}) / (toxic + normal) AS gain
+                   - {_gini_mass("toxic - n_toxic", "normal - n_normal")})
+                   / (toxic + normal) AS gain
         FROM holders, totals)
     SELECT row_number() OVER (ORDER BY round(gain, 12) DESC, word)::INT AS word_rank, *
     FROM gains QUALIFY word_rank <= 200"""

@@ -45,7 +45,8 @@ CLASS_SLICES = f"""
 
 SEEDED_SHUFFLE = """
     SELECT comment_id, content, label,
-           row_number() OVER (ORDER BY md5('42:' || comment_id), comment_id) - 1 AS shuffled_position
+           row_number() OVER (ORDER BY md5('42:' || comment_id), comment_id) - 1
+               AS shuffled_position
     FROM labelled_comments WHERE label IN (0, 1)"""
 
 HASH_SPLIT = f"WITH {USABLE} SELECT comment_id, label, bucket, side FROM usable"

@@ -44,7 +44,8 @@ AUC_CONFIDENCE_INTERVAL = f"""
     placements AS (
         SELECT one.run_id, one.label, one.comment_id,
                avg((1 + sign(one.score - other.score) * (one.label - other.label)) / 2) AS in_order
-        FROM used AS one JOIN used AS other ON one.run_id = other.run_id AND one.label <> other.label
+        FROM used AS one
+        JOIN used AS other ON one.run_id = other.run_id AND one.label <> other.label
         GROUP BY ALL),
     classes AS (
         SELECT run_id, avg(in_order) AS share, var_samp(in_order) / count(*) AS variance
@@ -91,8 +92,8 @@ DECISION_RULE_GAP = """
 COMPARE_CONSECUTIVE_RUNS = f"""
     WITH {_USED},
     successions AS (
-        SELECT run_id,
-               lag(run_id) OVER (PARTITION BY experiment ORDER BY started_at, run_id) AS previous_run_id
+        SELECT run_id, lag(run_id) OVER (PARTITION BY experiment ORDER BY started_at, run_id)
+                   AS previous_run_id
         FROM training_runs WHERE run_id IN (SELECT run_id FROM used))
     SELECT later.run_id, previous_run_id, count(earlier.score) AS n_shared,
            count(*) FILTER (later.prediction = later.label AND earlier.prediction <> earlier.label)

@@ -9,7 +9,6 @@ from tonewatch.jobs import scoring
 from tonewatch.model import mllib_export
 from tonewatch.operators import explanations, model_quality, responses
 from tonewatch.plans import inputs
-from tonewatch.session import side_by_side
 from tonewatch.sources import storage
 from tonewatch.sources.model_store import ModelStore
 
@@ -63,12 +62,9 @@ def rescore_after_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four metrics of every saved model on the labelled comments."""
-    models = ModelStore(spark, data_dir)
-    model_ids = [version.model_id for version in models.versions()]
-    classifiers = side_by_side(spark, models.load, model_ids)
-    summary = model_quality.summarize_models(inputs.usable_comments(spark, data_dir), classifiers)
-    model_id = F.get(F.lit(model_ids).cast("array<bigint>"), "model").alias("model_id")
-    return summary.select(model_id, "n_comments", "f1_score", "precision", "recall", "auc")
+    comments = inputs.usable_comments(spark, data_dir)
+    summary = model_quality.summarize_published(comments, ModelStore(spark, data_dir))
+    return summary.select("model_id", "n_comments", "f1_score", "precision", "recall", "auc")
 
 
 def forest_size_curve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,7 +55,8 @@ RESCORE_AFTER_RETRAIN = f"""
 
 EVALUATE_SAVED_MODELS = f"""
     WITH RECURSIVE {USABLE}, {forest_scores("usable", "saved_models")},
-    judged AS (SELECT model_id, label, round(p, 9) AS score FROM usable JOIN scores USING (content)),
+    judged AS (
+        SELECT model_id, label, round(p, 9) AS score FROM usable JOIN scores USING (content)),
     {quality("judged", "model_id")}
     SELECT model_id, n_comments, f1_score, precision, recall, auc FROM quality"""
 

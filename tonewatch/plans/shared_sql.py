@@ -13,8 +13,9 @@ _MURMUR = (0xCC9E2D51, 0x1B873593, 0xE6546B64, 0x85EBCA6B, 0xC2B2AE35)
 
 def tokens(text: str) -> str:
     """The list of tokens of a text expression."""
-    return rf"""CASE WHEN regexp_full_match({text}, '{_SEPARATOR}+') THEN [] ELSE
-        string_split_regex(lower(regexp_replace({text}, '{_SEPARATOR}+\z', '')), '{_SEPARATOR}') END"""
+    trimmed = rf"regexp_replace({text}, '{_SEPARATOR}+\z', '')"
+    return f"""CASE WHEN regexp_full_match({text}, '{_SEPARATOR}+') THEN []
+                    ELSE string_split_regex(lower({trimmed}), '{_SEPARATOR}') END"""
 
 
 def utc(instant: str) -> str:
@@ -50,8 +51,8 @@ def hashed_terms(table: str) -> str:
     return f"""
     unhashed AS {terms_of(table)},
     blocks AS (
-        SELECT term, size,
-               list_transform(range((size + 3) // 4), lambda i: {scrambled} * {second} % {_WORD}) AS ks
+        SELECT term, size, list_transform(
+                   range((size + 3) // 4), lambda i: {scrambled} * {second} % {_WORD}) AS ks
         FROM (SELECT DISTINCT term, strlen(term) AS size, hex(encode(term)) || '000000' AS digits
               FROM unhashed)),
     absorbed AS (
@@ -110,11 +111,13 @@ def forest_scores(table: str, models: str = NEWEST_MODEL) -> str:
             if(coalesce(feature, 0) <= parent.threshold, parent.left_child, parent.right_child)),
     scores AS (
         SELECT content, text_id, model_id, p
-        FROM (SELECT text_id, model_id, favg(share) AS p FROM visits WHERE slot IS NULL GROUP BY ALL)
+        FROM (SELECT text_id, model_id, favg(share) AS p
+              FROM visits WHERE slot IS NULL GROUP BY ALL)
         JOIN texts USING (text_id))"""
 
 
-SERVICE_LABEL = "CASE WHEN p > 0.5005 THEN 'Toxic comment' WHEN p <= 0.5005 THEN 'Normal comment' END"
+SERVICE_LABEL = """
+    CASE WHEN p > 0.5005 THEN 'Toxic comment' WHEN p <= 0.5005 THEN 'Normal comment' END"""
 
 USABLE = """
     usable AS (
@@ -126,15 +129,17 @@ USABLE = """
 # DuckDB's JSON reader tolerates trailing commas, NaN and Infinity, so those are looked for apart.
 REQUESTS = rf"""
     objects AS (
-        SELECT *, CASE WHEN json_valid(body) AND regexp_matches(body, '^\s*\{{') AND NOT regexp_matches(
-                      regexp_replace(body, '"(?:[^"\\]|\\.)*"', '0', 'g'), '(?i),\s*[\]}}]|nan|inf')
-                  THEN body END AS object
+        SELECT *, regexp_replace(body, '"(?:[^"\\]|\\.)*"', '0', 'g') AS outside_strings,
+               CASE WHEN json_valid(body) AND regexp_matches(body, '^\s*\{{')
+                     AND NOT regexp_matches(outside_strings, '(?i),\s*[\]}}]|nan|inf')
+                    THEN body END AS object
         FROM (SELECT DISTINCT * FROM predict_requests)),
     last_text AS (
         SELECT request_id, arg_max_null(if(type = 'VARCHAR', value ->> '$', NULL), id) AS content
         FROM objects, json_each(object) WHERE key = 'text' GROUP BY request_id),
     requests AS (
-        SELECT request_id, user_id, {utc("sent_at")} AS sent_at, {utc("received_at")} AS received_at,
+        SELECT request_id, user_id, {utc("sent_at")} AS sent_at,
+               {utc("received_at")} AS received_at,
                {utc("objects.received_at")}::DATE AS day, content, object IS NOT NULL AS is_object
         FROM objects LEFT JOIN last_text USING (request_id))"""
 
@@ -172,7 +177,8 @@ def quality(table: str, group: str) -> str:
     classes AS (
         SELECT {group}, class, count(*) FILTER (label = class) AS support,
                count(*) FILTER (label = class AND (score > 0.5)::INT = class) AS correct,
-               coalesce(correct / nullif(count(*) FILTER ((score > 0.5)::INT = class), 0), 0) AS precision,
+               count(*) FILTER ((score > 0.5)::INT = class) AS claimed,
+               coalesce(correct / nullif(claimed, 0), 0) AS precision,
                coalesce(correct / nullif(support, 0), 0) AS recall,
                coalesce(2 * precision * recall / nullif(precision + recall, 0), 0) AS f1_score
         FROM (SELECT *, unnest([0, 1]) AS class FROM {table}) GROUP BY {group}, class),

@@ -14,7 +14,8 @@ from tonewatch.plans.shared_sql import (
 
 _TRUTHS = """
     truths AS (
-        SELECT request_id, first(label ORDER BY decided_at DESC NULLS LAST, verdict_id DESC) AS label
+        SELECT request_id,
+               first(label ORDER BY decided_at DESC NULLS LAST, verdict_id DESC) AS label
         FROM moderator_verdicts WHERE label IN (0, 1) GROUP BY request_id)"""
 
 RESPONSES_BY_CURRENT_MODEL = f"""
@@ -41,7 +42,8 @@ BLOCKED_BY_STRIKES = f"""
     WITH RECURSIVE {SCORED_REQUESTS},
     strikes AS (
         SELECT user_id, sent_at, count(*) OVER (
-                   PARTITION BY user_id ORDER BY epoch_us(sent_at) RANGE 86399999999 PRECEDING) AS recent
+                   PARTITION BY user_id ORDER BY epoch_us(sent_at)
+                   RANGE 24 * 3600 * 1000000::BIGINT - 1 PRECEDING) AS recent
         FROM scored WHERE p > 0.5005 AND user_id IS NOT NULL AND sent_at IS NOT NULL)
     SELECT user_id, min(sent_at) FILTER (recent >= 3) AS blocked_at, count(*) AS n_strikes
     FROM strikes GROUP BY user_id HAVING blocked_at IS NOT NULL"""

@@ -26,7 +26,8 @@ DAILY_SCORE_DRIFT = f"""
 UNSEEN_WORD_RATE = f"""
     WITH {REQUESTS}, {USABLE},
     used AS (
-        SELECT day, word, count(*) AS n, word NOT IN (SELECT word FROM {words_of("usable")}) AS unseen
+        SELECT day, word, count(*) AS n,
+               word NOT IN (SELECT word FROM {words_of("usable")}) AS unseen
         FROM {words_of("requests")} GROUP BY day, word)
     SELECT day, coalesce(sum(n), 0)::BIGINT AS n_words,
            coalesce(sum(n) FILTER (unseen), 0)::BIGINT AS n_unseen,
@@ -43,10 +44,11 @@ FREQUENT_TOXIC_WORDS = f"""
 
 # Upper bounds in seconds of the duration histogram's buckets.
 _BOUNDS = (0.005, 0.01, 0.025, 0.05, 0.075, 0.1, 0.25, 0.5, 0.75, 1, 2.5, 5, 7.5, 10)
+_BUCKET_COUNTS = ", ".join(f"count(*) FILTER (seconds <= {bound})" for bound in _BOUNDS)
 
 REQUEST_DURATION_HISTOGRAM = f"""
     WITH {CALLS}
     SELECT replica, http_method, url_path, coalesce(status_code, 0) AS status_code,
-           count(*) AS n_calls, count(seconds) AS n_timed, coalesce(sum(seconds), 0) AS total_seconds,
-           [{", ".join(f"count(*) FILTER (seconds <= {bound})" for bound in _BOUNDS)}] AS bucket_counts
+           count(*) AS n_calls, count(seconds) AS n_timed,
+           coalesce(sum(seconds), 0) AS total_seconds, [{_BUCKET_COUNTS}] AS bucket_counts
     FROM calls GROUP BY ALL"""

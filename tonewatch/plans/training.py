@@ -27,6 +27,7 @@ def train_and_publish_model(spark: SparkSession, data_dir: str) -> DataFrame:
         inputs.standard_settings(spark, data_dir),
         inputs.new_model_store(spark),
         inputs.new_run_log(spark),
+        storage.scratch_path(spark, "training"),
     )
     schema = (
         f"{_SIZES}, {_FLAGGED}, f1_score double, precision double, recall double, auc double, "

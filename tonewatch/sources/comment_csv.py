@@ -124,8 +124,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
 def as_comments(records: DataFrame) -> DataFrame:
     """Records as labelled comments, with a ``comment_id`` derived from file and record number."""
-    comment_id = F.xxhash64("file_id", "record_no").alias("comment_id")
-    return records.select(comment_id, "content", "label")
+    return records.withColumn("comment_id", F.xxhash64("file_id", "record_no"))
 
 
 def write_comments(comments: DataFrame, path: str) -> None:

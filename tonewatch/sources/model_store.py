@@ -24,8 +24,8 @@ MODEL_SCHEMA = (
     "stop_words array<string>"
 )
 TREE_SCHEMA = (
-    "tree_id bigint, model_id bigint, tree_no int, nodes array<struct<slot: int, threshold: double, "
-    "left_child: int, right_child: int, count_0: bigint, count_1: bigint>>"
+    "tree_id bigint, model_id bigint, tree_no int, nodes array<struct<slot: int, "
+    "threshold: double, left_child: int, right_child: int, count_0: bigint, count_1: bigint>>"
 )
 
 MAX_VERSIONS = 1_000_000
@@ -83,7 +83,7 @@ class ModelStore:
         return self.publish(classifier)
 
     def publish(self, classifier: Classifier, saved_at: datetime | None = None) -> int:
-        """Make ``classifier`` the newest model as of ``saved_at`` (default: now); returns its id."""
+        """Make ``classifier`` the newest model as of ``saved_at``, or now; returns its id."""
         versions = self.versions()
         # Trees left behind by an interrupted publication keep their id, so it is not used again.
         last_model, last_tree = self._trees().agg(F.max("model_id"), F.max("tree_id")).first()

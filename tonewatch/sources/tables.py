@@ -33,6 +33,9 @@ MAX_STOP_WORDS = 10_000
 # Below this many bytes for each core, a few files have too few row groups to occupy all cores.
 _BYTES_PER_CORE = 32 << 20
 
+# A task with less input than this takes longer to start than to run.
+_MIN_BYTES_PER_TASK = 256 << 10
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the table ``name`` lies in a data folder."""
@@ -43,13 +46,14 @@ def read_parquet(spark: SparkSession, path: str, name: str, *, spread: bool = Fa
     """Scan ``path`` with the declared schema of the table ``name``.
 
     Ask for ``spread`` ahead of heavy work on each row, such as parsing or scoring: a small input
-    is then dealt out to all cores. A large one is never shuffled for this.
+    is then dealt out to the cores. A large one is never shuffled for this.
     """
     rows = spark.read.schema(SCHEMAS[name]).parquet(path)
     if spread:
         cores, stored = spark.sparkContext.defaultParallelism, storage.extent(spark, path)
-        if stored.n_files < cores and stored.n_bytes < cores * _BYTES_PER_CORE:
-            return rows.repartition(cores)
+        tasks = min(cores, stored.n_bytes // _MIN_BYTES_PER_TASK)
+        if stored.n_files < tasks and stored.n_bytes < cores * _BYTES_PER_CORE:
+            return rows.repartition(tasks)
     return rows
 
 
