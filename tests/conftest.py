@@ -17,7 +17,8 @@ from tonewatch.sources.run_log import RunLog
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.master": "local[4]",
+        # A task may fail once, as when its executor is lost.
+        "spark.master": "local[*,2]",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "2",
         "spark.default.parallelism": "2",

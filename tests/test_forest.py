@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
@@ -109,10 +110,17 @@ def test_every_node_weighs_its_sample_and_takes_the_best_cut_of_its_slot(spark):
         check(root, sample, 0)
 
 
-def test_partitioning_and_the_way_of_summing_do_not_change_the_forest(spark, monkeypatch):
-    one = fit(made_up.comments(spark).repartition(1), made_up.SMALL_MODEL)
+def test_neither_layout_nor_failed_tasks_change_the_forest(spark, monkeypatch):
+    def failing_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("a made-up loss of the executor")
+
+    comments = made_up.comments(spark)
+    one = fit(comments.repartition(1), made_up.SMALL_MODEL)
     monkeypatch.setattr(sparse_forest, "_FEW_ROWS", 0)
-    other = fit(made_up.comments(spark).repartition(5), made_up.SMALL_MODEL)
+    unreliable = comments.repartition(5).mapInArrow(failing_once, comments.schema)
+    other = fit(unreliable, made_up.SMALL_MODEL)
     assert one.classifier.forest.to_nodes().equals(other.classifier.forest.to_nodes())
 
 

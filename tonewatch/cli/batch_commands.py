@@ -102,22 +102,23 @@ def retrain(
     return run.report() if run else None
 
 
-def promote(
-    spark: SparkSession,
-    data: str,
-    requests: str,
-    verdicts: str,
-    models: ModelStore,
-    runs: RunLog,
-    output: str,
-    settings: ModelSettings,
+def merge_verdicts(
+    spark: SparkSession, data: str, requests: str, verdicts: str, output: str
 ) -> dict:
-    """Retrain with moderators' verdicts added, and publish only a better model."""
-    examples = TrainingTable(spark, output)
-    examples.set_dataset(tables.read_labelled(spark, data))
+    """Keep a training table of the labelled comments and the requests that moderators judged."""
+    table = TrainingTable(spark, output)
+    table.set_dataset(tables.read_labelled(spark, data))
     judged = tables.read_parquet(spark, verdicts, "moderator_verdicts")
-    examples.apply(judged, _read_requests(spark, requests))
-    return training.retrain_and_promote(examples.as_comments(), settings, models, runs)._asdict()
+    table.apply(judged, tables.read_parquet(spark, requests, "predict_requests"))
+    return {"n_examples": table.read().count(), "n_ignored": table.ignored_verdicts().count()}
+
+
+def promote(
+    spark: SparkSession, examples: str, models: ModelStore, runs: RunLog, settings: ModelSettings
+) -> dict:
+    """Retrain on a training table, and publish only a better model."""
+    comments = TrainingTable(spark, examples).as_comments()
+    return training.retrain_and_promote(comments, settings, models, runs)._asdict()
 
 
 def tune(
@@ -165,6 +166,12 @@ def predict(spark: SparkSession, models: ModelStore, text: Sequence[str]) -> lis
     return predictions.orderBy("comment_id").drop("comment_id").toArrow().to_pylist()
 
 
+def predict_table(spark: SparkSession, data: str, models: ModelStore, output: str) -> None:
+    """Classify a Parquet table of comments, which need no labels."""
+    predictions = responses.predict(tables.read_labelled(spark, data), models.load())
+    storage.write_table(predictions, storage.join_path(output, "predictions"))
+
+
 def score(spark: SparkSession, requests: str, models: ModelStore, output: str) -> dict:
     """Answer every stored request with the published model."""
     return _rows_by_status(scoring.score_requests(_read_requests(spark, requests), models, output))

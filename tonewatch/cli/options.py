@@ -29,6 +29,7 @@ _PLAIN = {
     "csv": {"help": "a file or folder of CSV with the header Content,Label"},
     "requests": {"help": "Parquet files of scoring requests"},
     "verdicts": {"help": "Parquet files of moderators' verdicts"},
+    "examples": {"help": "the output folder of merge-verdicts or stream-verdicts"},
     "source": {"help": "the folder in which new files arrive"},
     "output": {"help": "the folder for the results"},
     "pipeline": {"help": "the folder of an MLlib PipelineModel"},

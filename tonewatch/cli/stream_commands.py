@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
+from tonewatch.jobs.feedback import TrainingTable
 from tonewatch.model.settings import ModelSettings
 from tonewatch.sources import tables
 from tonewatch.sources.model_store import ModelStore
@@ -97,8 +98,12 @@ def stream_idf(spark: SparkSession, source: str, run: StreamRun) -> None:
     labelled_data.count_slots(comments, tables.english_stop_words(), run).awaitTermination()
 
 
-def stream_verdicts(spark: SparkSession, verdicts: str, requests: str, run: StreamRun) -> None:
-    """Upsert arriving verdicts into the training table in the output folder."""
+def stream_verdicts(
+    spark: SparkSession, verdicts: str, requests: str, run: StreamRun, data: str | None = None
+) -> None:
+    """Upsert arriving verdicts into a training table, which may start with labelled comments."""
+    if data:
+        TrainingTable(spark, run.output).set_dataset(tables.read_labelled(spark, data))
     judged = read_arrivals(spark, verdicts, "moderator_verdicts")
     read_requests = partial(tables.read_parquet, spark, requests, "predict_requests")
     labelled_data.merge_verdicts(judged, read_requests, run).awaitTermination()

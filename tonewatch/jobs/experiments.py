@@ -34,8 +34,9 @@ def _record(runs: RunLog, experiment: str, finished: Sequence[Run]) -> None:
 
 
 def cheaper_alternatives(standard: ModelSettings) -> list[ModelSettings]:
-    """The standard settings, followed by one variant for each of the ``CHEAPER`` values."""
-    return [standard, *(replace(standard, **{name: value}) for name, value in CHEAPER.items())]
+    """The standard settings, followed by a variant for each ``CHEAPER`` value below theirs."""
+    lower = {name: value for name, value in CHEAPER.items() if value < getattr(standard, name)}
+    return [standard, *(replace(standard, **{name: value}) for name, value in lower.items())]
 
 
 def _largest_containing(settings: ModelSettings, grid: Sequence[ModelSettings]) -> ModelSettings:

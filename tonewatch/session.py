@@ -1,5 +1,6 @@
 """The Spark session; cluster sizing is left to ``spark-submit``."""
 
+import os
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -16,12 +17,20 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For a session on this machine alone, that is, one not started by ``spark-submit``.
+_LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": str(os.cpu_count() or 1),
+    "spark.ui.enabled": "false",
+}
+
 _CONCURRENT_JOBS = 4
 
 
 def open_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """The active session, or else a new one with ``settings``."""
-    builder = SparkSession.builder.appName(name).config(map=_SETTINGS | dict(settings or {}))
+    is_submitted = "PYSPARK_GATEWAY_PORT" in os.environ
+    defaults = _SETTINGS if is_submitted else _SETTINGS | _LOCAL_SETTINGS
+    builder = SparkSession.builder.appName(name).config(map=defaults | dict(settings or {}))
     return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
