@@ -5,8 +5,7 @@ import pytest
 from tests import brute_force, made_up
 from tests.comparing import sorted_rows
 from tests.made_up import SMALL_MODEL, at, request
-from tonewatch.jobs import scoring, training
-from tonewatch.jobs.feedback import TrainingTable
+from tonewatch.jobs import feedback, scoring, training
 from tonewatch.operators import responses
 from tonewatch.sources.model_store import ModelError
 
@@ -46,10 +45,12 @@ def test_rescoring_remembers_the_replaced_label_once(requests, empty_store, tmp_
         ]
 
 
-def test_verdicts_may_come_in_any_order_or_twice(spark, requests, tmp_path):
+@pytest.mark.parametrize("max_ids", [feedback.MAX_BROADCAST_IDS, 0])
+def test_verdicts_may_come_in_any_order_or_twice(spark, requests, tmp_path, monkeypatch, max_ids):
+    monkeypatch.setattr(feedback, "MAX_BROADCAST_IDS", max_ids)
     newer = [(1, 1, 1, at(9)), (2, 3, 1, at(9)), (3, None, 1, at(9)), (4, 2, -1, at(9))]
     older = [(5, 1, 0, at(8)), (6, 1, 0, None), (7, 99, 0, at(8))]
-    table = TrainingTable(spark, str(tmp_path))
+    table = feedback.TrainingTable(spark, str(tmp_path))
     table.set_dataset(made_up.table(spark, "labelled_comments", [(1, "hi", 0, None)]))
     for batch in (newer, older, older):
         table.apply(made_up.table(spark, "moderator_verdicts", batch), requests)

@@ -11,6 +11,9 @@ from tonewatch.sources.batch_tables import UpsertTable
 # Of a request's verdicts, the one that is greatest in these columns holds; a null time is oldest.
 VERDICT_ORDER = ("decided_at", "verdict_id")
 
+# The most request ids that are broadcast: 32 MB of them.
+MAX_BROADCAST_IDS = 4_000_000
+
 _EXAMPLE_SCHEMA = "example_id bigint, content string, label int"
 
 
@@ -19,6 +22,20 @@ def ranked_verdict() -> Column:
     return F.struct(*VERDICT_ORDER, "label")
 
 
+def _as_examples(latest: DataFrame, requests: DataFrame) -> DataFrame:
+    """Each request's latest ``verdict`` with the request's text, if the request is valid.
+
+    While the judged ids can be broadcast, no other request is shuffled. Copies of a request are
+    merged ahead of the join, which therefore has one row for each key on both sides.
+    """
+    ids = latest.select("request_id")
+    candidates = storage.in_range_of(requests, ids).select("request_id", "body")
+    if ids.count() <= MAX_BROADCAST_IDS:
+        candidates = candidates.join(F.broadcast(ids), "request_id", "semi")
+    judged = candidates.dropDuplicates(["request_id"]).join(latest, "request_id")
+    return bodies.valid_requests(judged).selectExpr("request_id example_id", "content", "verdict.*")
+
+
 class TrainingTable:
     """Examples keyed by ``source`` (``dataset`` or ``verdict``) and ``example_id``.
 
@@ -57,11 +74,7 @@ class TrainingTable:
         """
         by_request = verdicts.where(labels.has_class()).groupBy("request_id")
         with storage.cached(by_request.agg(F.max(ranked_verdict()).alias("verdict"))) as latest:
-            # This computes the batch, so Spark knows its size and broadcasts it only if small.
-            nearby = storage.in_range_of(requests, latest.select("request_id"))
-            judged = bodies.valid_requests(nearby.join(latest, "request_id"))
-            examples = judged.selectExpr("request_id AS example_id", "content", "verdict.*")
-            stored = self._judged.commit(examples.distinct(), batch_id)
+            stored = self._judged.commit(_as_examples(latest, requests), batch_id)
 
         matched = stored.selectExpr("example_id AS request_id", "true AS matched")
         reason = (

@@ -15,9 +15,8 @@ from tonewatch.functions.metrics import gini_gain, inverse_document_frequency
 from tonewatch.operators import features, ordering
 from tonewatch.sources import storage
 
-# At most this many frequent words, each at most this long, are broadcast: under 30 MB.
-COMMON_WORDS = 200_000
-_COMMON_WORD_BYTES = 128
+# At most this many frequent words are broadcast. With keys of at most 65 bytes that is under 40 MB.
+COMMON_WORDS = 400_000
 
 
 def occurrences(rows: DataFrame, pieces: Column) -> DataFrame:
@@ -64,27 +63,33 @@ def word_weights(comments: DataFrame, stop_words: Sequence[str]) -> DataFrame:
     )
 
 
+def _short_key() -> Column:
+    """A ``word`` itself, or if it is long its digest after a space, which no word can hold."""
+    digest = F.concat(F.lit(" "), F.sha2("word", 256))
+    return F.when(F.octet_length("word") <= 64, F.col("word")).otherwise(digest).alias("key")
+
+
 def _with_idf(counts: DataFrame, weights: DataFrame, common_words: int) -> DataFrame:
-    """Join words to their stored ``idf`` without sending all uses of a frequent word to one task.
+    """Join words to their ``idf`` without sending all uses of a frequent word to one task.
 
     The most frequent words are looked up in a broadcast of bounded size. Only the remaining, rare
     ones are shuffled to a join with the whole vocabulary.
     """
-    is_short = F.octet_length("word") <= _COMMON_WORD_BYTES
-    n_words, n_short = weights.agg(F.count("*"), F.count_if(is_short)).first()
-    if n_words == n_short <= common_words:
-        return counts.join(F.broadcast(weights), "word")
-    frequent = weights.where(is_short).orderBy("idf", "word").limit(common_words)
+    keyed = counts.select("*", _short_key())
+    stored = storage.materialize(weights.select(_short_key(), "idf"), "words")
+    if stored.count() <= common_words:
+        return keyed.join(F.broadcast(stored), "key")
+    frequent = stored.orderBy("idf", "key").limit(common_words)
     common = F.broadcast(storage.materialize(frequent, "common-words"))
-    rare = counts.join(common, "word", "left_anti").join(weights, "word")
-    return counts.join(common, "word").unionByName(rare)
+    rare = keyed.join(common, "key", "left_anti").join(stored, "key")
+    return keyed.join(common, "key").unionByName(rare)
 
 
 def heaviest_words(
     comments: DataFrame, stop_words: Sequence[str], count: int = 3, common_words: int = COMMON_WORDS
 ) -> DataFrame:
     """The ``count`` words of each comment with the greatest TF-IDF ``weight``."""
-    weights = storage.materialize(word_weights(comments, stop_words).select("word", "idf"), "words")
+    weights = word_weights(comments, stop_words)
     weighted = _with_idf(word_counts(comments, stop_words), weights, common_words).select(
         "comment_id", "word", (F.col("count") * F.col("idf")).alias("weight")
     )
