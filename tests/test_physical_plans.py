@@ -2,6 +2,7 @@
 
 import pytest
 
+from tonewatch.functions import text
 from tonewatch.operators import datasets, evaluation, responses, traffic, vocabulary
 from tonewatch.plans import preparation
 from tonewatch.sources import tables
@@ -40,6 +41,11 @@ def test_the_block_list_shuffles_no_text(spark, data_dir, keyword_store, plan_of
     assert not any("content" in columns or "body" in columns for columns in shuffled)
 
 
+def test_stop_words_are_looked_up_in_a_set(spark, data_dir, plan_of):
+    comments = tables.read_table(spark, data_dir, "labelled_comments")
+    assert "INSET" in plan_of(comments.select(text.terms("content", tables.english_stop_words())))
+
+
 def test_counting_labels_reads_one_column(spark, data_dir, plan_of):
     assert "ReadSchema: struct<label:int>" in plan_of(preparation.label_counts(spark, data_dir))
 

@@ -3,6 +3,8 @@
 * tokens: the lower-cased text cut at every ASCII white-space character;
 * terms: the tokens that are not stop words, which is what the model sees;
 * words: the non-empty terms, which is what reports show to people.
+
+They are built as SQL text, because ``isin`` would make several calls to the JVM for each stop word.
 """
 
 from collections.abc import Sequence
@@ -14,35 +16,40 @@ from pyspark.sql import functions as F
 _OTHER_SEPARATORS = "\t\n\x0b\f\r"
 
 
-def _with_spaces_only(text: str) -> Column:
+def _with_spaces_only(text: str) -> str:
     """Turn every separator into a space: ``split`` compiles any other pattern anew for each row."""
-    spaced = F.col(text)
+    spaced = f"`{text}`"
     for separator in _OTHER_SEPARATORS:
-        spaced = F.replace(spaced, F.lit(separator), F.lit(" "))
+        spaced = f"replace({spaced}, chr({ord(separator)}), ' ')"
     return spaced
 
 
+def _tokens(text: str) -> str:
+    pieces = f"split(lower(rtrim({_with_spaces_only(text)})), ' ')"
+    return rf"if(`{text}` RLIKE r'\A\s++\z', array(), {pieces})"
+
+
 def tokens(text: str) -> Column:
     """Tokenize a column like MLlib's ``Tokenizer``, but null-safe and in any JVM locale.
 
     Leading and inner empty pieces stay and trailing ones go, so the empty text has one empty token
     and a text of separators only has none.
     """
-    pieces = F.split(F.lower(F.rtrim(_with_spaces_only(text))), " ")
-    is_blank = F.col(text).rlike(r"\A\s++\z")
-    return F.when(is_blank, F.array().cast("array<string>")).otherwise(pieces)
+    return F.expr(_tokens(text))
 
 
-def without(pieces: Column | str, unwanted: Sequence[str]) -> Column:
-    """Remove the ``unwanted`` strings from an array, keeping order and repeats."""
-    return F.filter(pieces, lambda piece: ~piece.isin(*unwanted))
+def without(pieces: str, unwanted: Sequence[str]) -> Column:
+    """Remove the ``unwanted`` strings from an array expression, keeping order and repeats."""
+    # Given as bytes, a word needs no escaping, whatever quotes or backslashes it holds.
+    listed = ", ".join(f"CAST(X'{word.encode().hex()}' AS STRING)" for word in unwanted)
+    return F.expr(f"filter({pieces}, piece -> piece NOT IN ({listed}))" if listed else pieces)
 
 
 def terms(text: str, stop_words: Sequence[str]) -> Column:
     """The tokens of a column that are not stop words, empty ones included."""
-    return without(tokens(text), stop_words)
+    return without(_tokens(text), stop_words)
 
 
 def words(text: str, stop_words: Sequence[str]) -> Column:
     """The non-empty terms of a column."""
-    return without(F.split(F.lower(_with_spaces_only(text)), " "), ["", *stop_words])
+    return without(f"split(lower({_with_spaces_only(text)}), ' ')", ["", *stop_words])
