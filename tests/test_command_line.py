@@ -1,6 +1,8 @@
 """The commands, driven through their options as an operator would."""
 
 import json
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 import pytest
@@ -8,7 +10,7 @@ import pytest
 from tests import made_up
 from tests.comparing import sorted_rows
 from tonewatch.cli.main import main
-from tonewatch.streaming import labelled_data, strikes
+from tonewatch.streaming import labelled_data, scoring, strikes
 
 SMALL = "--num-features 64 --num-trees 20 --max-depth 3"
 
@@ -65,6 +67,25 @@ def test_retraining_acts_once_for_each_mark(command, work):
     assert command(f"{line} --clock 2025-03-03T19:00+02:00") is None
 
 
+def test_scoring_and_retraining_go_on_until_the_stream_is_stopped(spark, command, work, run_log):
+    line = (
+        f"stream-score-and-retrain --source {work}/requests --data {work}/comments {SMALL} "
+        f"--model {work}/model --run-log {run_log.path} --output {work}/out --checkpoint {work}/at"
+    )
+    with ThreadPoolExecutor(1) as pool:
+        service = pool.submit(command, line)
+        try:
+            while not service.done() and run_log.read().isEmpty():
+                time.sleep(0.5)
+            [stream] = spark.streams.active
+            stream.processAllAvailable()
+        finally:
+            for stream in spark.streams.active:
+                stream.stop()
+        service.result()
+    assert scoring.versioned_responses(spark, f"{work}/out").read().count() == 3
+
+
 def test_a_missing_model_is_one_clear_line(command, work):
     with pytest.raises(SystemExit, match="has not been published"):
         command(f"score --requests {work}/requests --model {work}/none --output {work}/out")

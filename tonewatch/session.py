@@ -3,9 +3,11 @@
 import os
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import PySparkRuntimeError
 from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
@@ -27,11 +29,13 @@ _CONCURRENT_JOBS = 4
 
 
 def open_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """The active session, or else a new one with ``settings``."""
+    """The running session as it is, or else a new one with ``settings``."""
+    with suppress(PySparkRuntimeError):
+        return SparkSession.active()
     is_submitted = "PYSPARK_GATEWAY_PORT" in os.environ
     defaults = _SETTINGS if is_submitted else _SETTINGS | _LOCAL_SETTINGS
     builder = SparkSession.builder.appName(name).config(map=defaults | dict(settings or {}))
-    return SparkSession.getActiveSession() or builder.getOrCreate()
+    return builder.getOrCreate()
 
 
 def side_by_side(

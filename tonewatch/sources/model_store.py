@@ -68,7 +68,7 @@ class ModelStore:
         """Load and check one model, by default the newest; raises ``ModelError`` on any fault."""
         try:
             return self._load(model_id)
-        except (ValueError, PySparkException, Py4JJavaError) as error:
+        except (ValueError, storage.SizeLimitError, PySparkException, Py4JJavaError) as error:
             raise ModelError(f"the model at {self.path} cannot be loaded: {error}") from error
 
     def require_unused(self) -> None:
