@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
-from typing import Any, NamedTuple
+from typing import Any, NamedTuple, Self
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -117,6 +117,29 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return write_table(rows, scratch_path(rows.sparkSession, purpose))
 
 
+class Scratch:
+    """Intermediate tables that are removed at the end of a ``with`` block.
+
+    They lie in a new folder of their own, which is all that is removed. Whatever must outlive the
+    block has to be collected or written elsewhere inside it.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        self._spark = spark
+        self._folder = scratch_path(spark, purpose)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        file_system, location = _locate(self._spark, self._folder)
+        file_system.delete(location, True)
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once into a table that lasts until the end of the block."""
+        return write_table(rows, join_path(self._folder, uuid.uuid4().hex))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors within the block; lost parts are computed again."""

@@ -42,19 +42,23 @@ def table_path(data_dir: str, name: str) -> str:
     return storage.join_path(data_dir, f"{name}.parquet")
 
 
+def spread_over_cores(rows: DataFrame, path: str) -> DataFrame:
+    """Deal the scan of a small ``path`` out to the cores; a large one is never shuffled for it."""
+    spark = rows.sparkSession
+    cores, stored = spark.sparkContext.defaultParallelism, storage.extent(spark, path)
+    tasks = min(cores, stored.n_bytes // _MIN_BYTES_PER_TASK)
+    if stored.n_files < tasks and stored.n_bytes < cores * _BYTES_PER_CORE:
+        return rows.repartition(tasks)
+    return rows
+
+
 def read_parquet(spark: SparkSession, path: str, name: str, *, spread: bool = False) -> DataFrame:
     """Scan ``path`` with the declared schema of the table ``name``.
 
-    Ask for ``spread`` ahead of heavy work on each row, such as parsing or scoring: a small input
-    is then dealt out to the cores. A large one is never shuffled for this.
+    Ask for ``spread`` ahead of heavy work on each row, such as parsing or scoring.
     """
     rows = spark.read.schema(SCHEMAS[name]).parquet(path)
-    if spread:
-        cores, stored = spark.sparkContext.defaultParallelism, storage.extent(spark, path)
-        tasks = min(cores, stored.n_bytes // _MIN_BYTES_PER_TASK)
-        if stored.n_files < tasks and stored.n_bytes < cores * _BYTES_PER_CORE:
-            return rows.repartition(tasks)
-    return rows
+    return spread_over_cores(rows, path) if spread else rows
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
