@@ -1,9 +1,13 @@
 """The Spark session; cluster sizing is left to ``spark-submit``."""
 
 import os
+import tempfile
+import weakref
+import zipfile
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -27,6 +31,9 @@ _LOCAL_SETTINGS = {
 
 _CONCURRENT_JOBS = 4
 
+# For each context that was sent the library, the folder of the archive; it lasts as long.
+_archives = weakref.WeakKeyDictionary()
+
 
 def open_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """The running session as it is, or else a new one with ``settings``."""
@@ -38,6 +45,22 @@ def open_session(name: str, settings: Mapping[str, str] | None = None) -> SparkS
     return builder.getOrCreate()
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Let Python workers import this library where it is not installed; Spark sends it only once.
+
+    A library that was itself loaded from an archive came with ``--py-files``, and is there already.
+    """
+    context, package = spark.sparkContext, Path(__file__).parent
+    if context in _archives or not package.is_dir():
+        return
+    _archives[context] = tempfile.TemporaryDirectory()
+    path = Path(_archives[context].name, f"{package.name}-library.zip")
+    with zipfile.ZipFile(path, "w", strict_timestamps=False) as archive:
+        for module in package.rglob("*.py"):
+            archive.write(module, module.relative_to(package.parent))
+    context.addPyFile(str(path.resolve()))
+
+
 def side_by_side(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
