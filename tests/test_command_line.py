@@ -10,6 +10,7 @@ import pytest
 from tests import made_up
 from tests.comparing import sorted_rows
 from tonewatch.cli.main import main
+from tonewatch.model import mllib_pipeline
 from tonewatch.streaming import labelled_data, scoring, strikes
 
 SMALL = "--num-features 64 --num-trees 20 --max-depth 3"
@@ -51,15 +52,21 @@ def test_from_raw_csv_to_answers(command, work):
     assert tested["n_comments"] == 60
     assert tested["auc"] > 0.95
 
-    command(f"export-pipeline {model} --pipeline {work}/pipeline")
-    command(f"import-pipeline --pipeline {work}/pipeline --model {work}/copy")
-    toxic, normal = predictions = command(f"predict {model} --text grr --text yay")
+    toxic, normal = command(f"predict {model} --text grr --text yay")
     assert toxic["probability"][1] > normal["probability"][1]
-    assert command(f"predict --model {work}/copy --text grr --text yay") == predictions
     answered = command(f"score --requests {work}/requests {model} --output {work}")
     assert answered == {"ok": 2, "invalid": 1}
 
 
+def test_a_fitted_pipeline_is_imported(spark, command, work):
+    fitted = mllib_pipeline.build_pipeline(made_up.SMALL_MODEL).fit(made_up.comments(spark))
+    fitted.save(f"{work}/pipeline")
+    command(f"import-pipeline --pipeline {work}/pipeline --model {work}/copy")
+    [answer] = command(f"predict --model {work}/copy --text grr")
+    expected = fitted.transform(made_up.table(spark, "content string", [("grr",)])).first()
+    assert answer["probability"] == pytest.approx(list(expected.probability))
+
+
 def test_retraining_acts_once_for_each_mark(command, work):
     line = f"retrain --data {work}/comments --model {work}/model --run-log {work}/log {SMALL}"
     first = command(f"{line} --clock 2025-03-03T12:00")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force, made_up
 from tests.comparing import assert_same_table, sorted_rows
-from tonewatch.model import mllib_export, mllib_pipeline, sparse_forest
+from tonewatch.model import mllib_pipeline, sparse_forest
 from tonewatch.model.classifier import with_chosen_score, with_score
 from tonewatch.model.forest import LEAF, Forest
 from tonewatch.model.settings import ModelSettings
@@ -144,7 +144,7 @@ def test_degenerate_training_sets(spark, trainer):
         fit(all_toxic.where("label = 0"), small)
 
 
-def test_pipeline_with_swapped_classes_is_imported_and_exported(spark, tmp_path):
+def test_pipeline_with_swapped_classes_is_imported(spark):
     comments = made_up.comments(spark, toxic_share=0.7)
     pipeline = mllib_pipeline.build_pipeline(made_up.SMALL_MODEL)
     pipeline.getStages()[0].setStringOrderType("frequencyDesc")
@@ -159,12 +159,6 @@ def test_pipeline_with_swapped_classes_is_imported_and_exported(spark, tmp_path)
     ours = with_score(comments, imported).select("comment_id", "score").toArrow()
     assert_same_table(ours, scores(fitted, 0))
 
-    mllib_export.to_pipeline(spark, imported).save(str(tmp_path / "pipeline"))
-    exported = PipelineModel.load(str(tmp_path / "pipeline"))
-    assert_same_table(ours, scores(exported, 1))
-    importances = (model.stages[-1].featureImportances.toArray() for model in (exported, fitted))
-    np.testing.assert_allclose(*importances, atol=1e-12)
-
 
 def test_rows_choose_among_models_of_different_sizes(spark):
     models = {1: made_up.keyword_model("grr"), 2: made_up.keyword_model("boo", num_features=77)}

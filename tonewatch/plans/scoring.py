@@ -1,12 +1,9 @@
 """Queries that apply the published models of a data folder, or look inside them."""
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonewatch.jobs import scoring
-from tonewatch.model import mllib_export
 from tonewatch.operators import explanations, model_quality, responses
 from tonewatch.plans import inputs
 from tonewatch.sources import storage
@@ -34,20 +31,6 @@ def predict_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.predict(inputs.comments(spark, data_dir), ModelStore(spark, data_dir).load())
 
 
-def score_with_exported_pipeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every text's score from the newest model, exported and loaded as a plain MLlib pipeline."""
-    path = storage.scratch_path(spark, "pipeline")
-    mllib_export.to_pipeline(spark, ModelStore(spark, data_dir).load()).save(path)
-    texts = inputs.comments(spark, data_dir).where(F.col("content").isNotNull())
-    named = texts.select("comment_id", F.col("content").alias(mllib_export.TEXT_COLUMN))
-    scored = PipelineModel.load(path).transform(named)
-    return scored.select(
-        "comment_id",
-        F.col("prediction").cast("int").alias("prediction"),
-        vector_to_array(F.col("probability"))[1].alias("hate_probability"),
-    )
-
-
 def rescore_after_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The response table after the newest model has replaced the answers of the one before it."""
     requests, models = inputs.requests(spark, data_dir), ModelStore(spark, data_dir)

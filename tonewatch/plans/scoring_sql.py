@@ -34,10 +34,6 @@ PREDICT_COMMENTS = f"""
            ['позитивный', 'негативный'][predicted_label + 1] AS display_label
     FROM labelled_comments LEFT JOIN scores USING (content)"""
 
-COMMENT_SCORES = f"""
-    SELECT comment_id, predicted_label AS prediction, probability[2] AS hate_probability
-    FROM ({PREDICT_COMMENTS}) WHERE comment IS NOT NULL"""
-
 _LAST_TWO = """(
     SELECT *, row_number() OVER (ORDER BY saved_at DESC, model_id DESC) AS age
     FROM saved_models QUALIFY age <= 2)"""
