@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 # Elements by their part in the layout of a page.
@@ -13,8 +13,7 @@ BLOCK_TAGS = frozenset(
 )
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _UNREAD_TAGS = frozenset(
-    "audio button canvas iframe noscript object script select style svg template textarea title "
-    "video".split()
+    "audio button canvas iframe noscript object select svg template video".split()
 )
 
 # The open elements that a start tag ends without an end tag.
@@ -46,6 +45,17 @@ NO_LANDMARK, IN_MAIN, IN_ARTICLE = range(3)
 _DESCRIBING_CLASS = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
+# A comment, an element of raw text, a tag or a declaration. Whatever is opened also matches when it
+# is never closed, so that broken pages take linear time and raise nothing.
+_MARKUP = re.compile(
+    r"""<!--.*?(?:-->|\Z)
+    | <(?P<raw>script|style|textarea|title)(?=[\s>]).*?(?:</(?P=raw)\b[^>]*+>?|\Z)
+    | <(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<rest>(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>?
+    | <[!?/][^>]*+>?""",
+    re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+("[^"]*+"?|'[^']*+'?|\S*+))?""")
+
 # Eight digits are out of range already, and Python refuses to convert thousands of them.
 _DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
@@ -67,10 +77,10 @@ class Block(NamedTuple):
     place: Place
 
 
-def _place_inside(outer: Place, tag: str, attributes: dict[str, str | None]) -> Place:
+def _place_inside(outer: Place, tag: str, attributes: dict[str, str]) -> Place:
     names = {tag}
     if attributes and tag != "body":
-        given = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))
+        given = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
         names.update(map(str.lower, _NAME_WORD.findall(_DESCRIBING_CLASS.sub("", given))))
     own = IN_ARTICLE if names & _ARTICLE_NAMES else IN_MAIN if names & _MAIN_NAMES else NO_LANDMARK
     is_page_header = outer.landmark != IN_ARTICLE and bool(names & _HEADER_NAMES)
@@ -87,9 +97,10 @@ class _Element(NamedTuple):
     is_unread: bool
 
 
-class _BlockReader(HTMLParser):
+class _BlockReader:
+    """Follows the open elements of a page, and gathers the text between block-level tags."""
+
     def __init__(self) -> None:
-        super().__init__()
         self.blocks: list[Block] = []
         self._open = [_Element("", Place(), False)]
         self._n_open = Counter()
@@ -103,33 +114,33 @@ class _BlockReader(HTMLParser):
                 self.blocks.append(Block(text, self._link_chars / len(raw), self._open[-1].place))
             self._texts, self._link_chars = [], 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def open(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in BLOCK_TAGS:
             self.end_block()
             while (inner := self._open[-1].place.block_tag) in ("p", *_ENDED_BY.get(tag, ())):
-                self.handle_endtag(inner)
+                self.close(inner)
         if tag == "br":
-            self.handle_data(" ")
+            self.add_text(" ")
         if tag not in _VOID_TAGS:
-            attributes, (_, place, is_unread) = dict(attrs), self._open[-1]
+            _, place, is_unread = self._open[-1]
             if tag in BLOCK_TAGS:
                 place = _place_inside(place, tag, attributes)
-            style = (attributes.get("style") or "").replace(" ", "")
+            style = attributes.get("style", "").replace(" ", "")
             is_unread |= tag in _UNREAD_TAGS or "hidden" in attributes or "display:none" in style
             self._open.append(_Element(tag, place, is_unread))
             self._n_open[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def close(self, tag: str) -> None:
         closed = None
         while self._n_open[tag] and closed != tag:
             if (closed := self._open[-1].tag) in BLOCK_TAGS:
                 self.end_block()
             self._n_open[self._open.pop().tag] -= 1
 
-    def handle_data(self, data: str) -> None:
-        if not self._open[-1].is_unread:
-            self._texts.append(data)
-            self._link_chars += len(data) if self._n_open["a"] else 0
+    def add_text(self, text: str) -> None:
+        if text and not self._open[-1].is_unread:
+            self._texts.append(unescape(text))
+            self._link_chars += len(self._texts[-1]) if self._n_open["a"] else 0
 
 
 def leaf_blocks(html: str) -> list[Block]:
@@ -137,8 +148,17 @@ def leaf_blocks(html: str) -> list[Block]:
 
     Missing end tags are implied and stray ones are ignored. A line break is a space.
     """
-    reader = _BlockReader()
-    reader.feed(_DECIMAL_REFERENCE.sub(r"&#\1", html))
-    reader.close()
+    reader, done = _BlockReader(), 0
+    html = _DECIMAL_REFERENCE.sub(r"&#\1", html)
+    for markup in _MARKUP.finditer(html):
+        reader.add_text(html[done : markup.start()])
+        done = markup.end()
+        _, is_end, tag, rest = markup.groups()
+        if tag and not is_end:
+            given = _ATTRIBUTE.findall(rest)
+            reader.open(tag.lower(), {name.lower(): value.strip("\"'") for name, value in given})
+        if tag and (is_end or rest.endswith("/") and tag.lower() != "a"):
+            reader.close(tag.lower())
+    reader.add_text(html[done:])
     reader.end_block()
     return reader.blocks
