@@ -1,5 +1,9 @@
 """Scoring requests: a body must be a strict JSON object with a string member ``text``."""
 
+import json
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,10 +25,45 @@ def _sealed_parse(body: Column, seal: Column) -> Column:
     return F.from_json(sealed, "array<struct<text: variant, seal: bigint>>", _STRICT_JSON)
 
 
+def _second_opinion(body: Column) -> Column:
+    """The ``status`` and ``content`` of a body by Python's parser; null gives null.
+
+    The JVM's parser refuses some valid JSON: very long numbers, names and strings, deep nesting,
+    and a repeated name inside ``text``. Its rejects are therefore read again, or an author could
+    use those to escape scoring.
+    """
+    verdict_type = pa.struct({"status": pa.string(), "content": pa.string()})
+
+    def refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is not JSON")
+
+    def judge(raw: bytes) -> tuple[str, str | None]:
+        try:
+            # Numbers are never needed, so they are not converted, however long they are.
+            value = json.loads(raw.decode(), parse_int=len, parse_float=len, parse_constant=refuse)
+        except (ValueError, RecursionError):
+            value = None
+        if not isinstance(value, dict):
+            return NOT_AN_OBJECT, None
+        if not isinstance(value.get("text"), str):
+            return BAD_TEXT, None
+        return OK, value["text"].encode(errors="replace").decode()
+
+    @F.arrow_udf("struct<status: string, content: string>")
+    def parse_rejects(rejects: pa.Array) -> pa.Array:
+        verdicts = pa.array(map(judge, rejects.drop_null().to_pylist()), verdict_type)
+        number = pc.cumulative_sum(pc.true_unless_null(rejects).cast("int32"), skip_nulls=True)
+        return verdicts.take(pc.subtract(number, 1))
+
+    # The flag keeps Catalyst from copying the call into a later filter.
+    return parse_rejects.asNondeterministic()(body.cast("binary"))
+
+
 def parse_bodies(requests: DataFrame) -> DataFrame:
     """Add each request's ``status`` and, where that is ``ok``, its decoded ``content``.
 
     Only rejected requests keep their ``body``. Works on tables and streams, and keeps repeats.
+    An ordinary body is parsed once, in the JVM, and never leaves it.
     """
     seal = F.xxhash64("body")
     # A later filter on the status would be pushed below a projection and parse each body again.
@@ -33,13 +72,22 @@ def parse_bodies(requests: DataFrame) -> DataFrame:
     request = F.get("_values", 0)
     is_object = request.isNotNull() & F.get("_values", 1)["seal"].eqNullSafe(seal)
     has_text = F.schema_of_variant(request["text"]).eqNullSafe("STRING")
-    return parsed.withColumns(
+    judged = parsed.withColumns(
         {
-            "status": F.when(~is_object, NOT_AN_OBJECT).when(has_text, OK).otherwise(BAD_TEXT),
+            "status": F.when(is_object, F.when(has_text, OK).otherwise(BAD_TEXT)),
             "content": F.when(is_object & has_text, request["text"].cast("string")),
-            "body": F.when(~(is_object & has_text), F.col("body")),
         }
-    ).drop("_values")
+    )
+    rejected = F.when(F.col("status").isNull(), F.col("body"))
+    checked = judged.drop("_values").withColumn("_second", _second_opinion(rejected))
+    status = F.coalesce("status", "_second.status", F.lit(NOT_AN_OBJECT))
+    return checked.withColumns(
+        {
+            "status": status,
+            "content": F.coalesce("content", "_second.content"),
+            "body": F.when(status != OK, F.col("body")),
+        }
+    ).drop("_second")
 
 
 def valid_requests(requests: DataFrame) -> DataFrame:
