@@ -1,6 +1,7 @@
 """The commands, driven through their options as an operator would."""
 
 import json
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 
@@ -74,6 +75,32 @@ def test_retraining_acts_once_for_each_mark(command, work):
     assert command(f"{line} --clock 2025-03-03T19:00+02:00") is None
 
 
+@pytest.mark.parametrize(
+    "start",
+    [
+        "retrain --data {work}/typed/records/outcome=accepted",
+        "retrain --data {work}/raw --data-format csv",
+        "retrain-from-csv --csv {work}/raw --output {work}/cut",
+    ],
+)
+def test_retraining_takes_the_csv_from_before_its_mark(command, work, start):
+    os.utime(work / "raw/a.csv", (made_up.at(1).timestamp(),) * 2)
+    (work / "raw/b.csv").write_text("Content,Label\ntoo late,1\n")
+    command(f"ingest-csv --csv {work}/raw --output {work}/typed")
+    line = f"{start.format(work=work)} --model {work}/model --run-log {work}/log {SMALL}"
+    assert command(f"{line} --clock 2025-03-03T05:00") is None
+    report = command(f"{line} --clock 2025-03-03T07:00")
+    expected = (1, 180) if "--csv" in start else (None, 300)
+    assert (report.get("n_files"), report["n_train"] + report["n_test"]) == expected
+    assert command(f"predict --model {work}/model --text grr")
+
+
+def test_a_missing_column_is_one_clear_line(spark, command, work):
+    made_up.comments(spark).drop("added_at").write.parquet(f"{work}/undated")
+    with pytest.raises(SystemExit, match="has no column added_at"):
+        command(f"retrain --data {work}/undated --model {work}/model --run-log {work}/log")
+
+
 def test_scoring_and_retraining_go_on_until_the_stream_is_stopped(spark, command, work, run_log):
     line = (
         f"stream-score-and-retrain --source {work}/requests --data {work}/comments {SMALL} "

@@ -52,12 +52,13 @@ def test_written_datasets_are_the_shuffled_slices(spark, tmp_path, cuts):
     rejected = (8, 1, "x", None, "bad_label")
     (tmp_path / "test").mkdir()
     (tmp_path / "test" / "half-written.csv").write_text("Content,Label\nleft over,1\n")
-    table = made_up.table(spark, comment_csv.RECORD_SCHEMA, [*records, rejected])
+    dated = [(*record, made_up.at(0)) for record in [*records, rejected]]
+    table = made_up.table(spark, comment_csv.RECORD_SCHEMA, dated)
     built = preparation.build_datasets(table, str(tmp_path), cuts)
 
     assert built.label_counts == {0: 225, 1: 75}
     quarantine = spark.read.parquet(str(tmp_path / "records" / "outcome=quarantine"))
-    assert sorted_rows(quarantine) == [rejected]
+    assert sorted_rows(quarantine) == [(*rejected, made_up.naive(0))]
     members = sorted_rows(built.members)
     for name, expected in sliced(records, cuts).items():
         lines = in_shuffled_order(members, name)

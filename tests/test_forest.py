@@ -8,7 +8,6 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark import TaskContext
-from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
@@ -80,7 +79,7 @@ def test_every_node_weighs_its_sample_and_takes_the_best_cut_of_its_slot(spark):
     rows = spark.createDataFrame(pa.table(columns, names=["key", "label", "slots", "counts"]))
     shape = ModelSettings((), num_features=9, num_trees=5, max_depth=3)
     idf = np.linspace(0.5, 2, 9)
-    forest = sparse_forest.grow_forest(rows, idf, shape)
+    [forest] = sparse_forest.grow_forests(rows.withColumn("stage", F.lit(0)), [idf], shape)
 
     def check(node, weights, depth):
         assert forest.normal[node] == weights @ (1 - labels)
@@ -110,7 +109,7 @@ def test_every_node_weighs_its_sample_and_takes_the_best_cut_of_its_slot(spark):
         check(root, sample, 0)
 
 
-def test_neither_layout_nor_failed_tasks_change_the_forest(spark, monkeypatch):
+def test_neither_layout_nor_failed_tasks_change_the_forest(spark):
     def failing_once(batches):
         yield from batches
         if TaskContext.get().attemptNumber() == 0:
@@ -118,7 +117,6 @@ def test_neither_layout_nor_failed_tasks_change_the_forest(spark, monkeypatch):
 
     comments = made_up.comments(spark)
     one = fit(comments.repartition(1), made_up.SMALL_MODEL)
-    monkeypatch.setattr(sparse_forest, "_FEW_ROWS", 0)
     unreliable = comments.repartition(5).mapInArrow(failing_once, comments.schema)
     other = fit(unreliable, made_up.SMALL_MODEL)
     assert one.classifier.forest.to_nodes().equals(other.classifier.forest.to_nodes())

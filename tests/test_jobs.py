@@ -1,13 +1,26 @@
 """What the batch jobs write, and how they behave when they are stopped or run again."""
 
+from dataclasses import replace
+from functools import partial
+
 import pytest
 
 from tests import brute_force, made_up
 from tests.comparing import sorted_rows
 from tests.made_up import SMALL_MODEL, at, request
-from tonewatch.jobs import feedback, scoring, training
+from tonewatch.jobs import (
+    end_to_end,
+    experiments,
+    feedback,
+    preparation,
+    schedule,
+    scoring,
+    training,
+)
 from tonewatch.operators import responses
-from tonewatch.sources.model_store import ModelError
+from tonewatch.sources import comment_csv, storage
+from tonewatch.sources.model_store import ModelError, ModelStore
+from tonewatch.sources.run_log import RunLog
 
 
 @pytest.fixture
@@ -16,6 +29,19 @@ def requests(spark):
     return made_up.table(spark, "predict_requests", rows)
 
 
+def run_until_after(job, owner, step):
+    """Start a job, and stop it as soon as one of its steps has returned."""
+    original = getattr(owner, step)
+
+    def stopping(*arguments, **options):
+        original(*arguments, **options)
+        raise InterruptedError
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(owner, step, stopping)
+        job()
+
+
 def test_scoring_twice_leaves_one_response_each(spark, requests, keyword_store, tmp_path):
     for _ in range(2):
         written = scoring.score_requests(requests, keyword_store, str(tmp_path))
@@ -45,9 +71,22 @@ def test_rescoring_remembers_the_replaced_label_once(requests, empty_store, tmp_
         ]
 
 
-@pytest.mark.parametrize("max_ids", [feedback.MAX_BROADCAST_IDS, 0])
+def test_rescoring_scores_only_what_is_unanswered(requests, keyword_store, tmp_path, monkeypatch):
+    scored_ids, with_score = [], responses.with_score
+
+    def watched(rows, classifier):
+        scored_ids.append({row.request_id for row in rows.collect()})
+        return with_score(rows, classifier)
+
+    monkeypatch.setattr(responses, "with_score", watched)
+    for stored in (requests.where("request_id = 1"), requests, requests):
+        scoring.rescore(stored, keyword_store, str(tmp_path))
+    assert scored_ids == [{1}, {2}, set()]
+
+
+@pytest.mark.parametrize("max_ids", [storage.MAX_BROADCAST_IDS, 0])
 def test_verdicts_may_come_in_any_order_or_twice(spark, requests, tmp_path, monkeypatch, max_ids):
-    monkeypatch.setattr(feedback, "MAX_BROADCAST_IDS", max_ids)
+    monkeypatch.setattr(storage, "MAX_BROADCAST_IDS", max_ids)
     newer = [(1, 1, 1, at(9)), (2, 3, 1, at(9)), (3, None, 1, at(9)), (4, 2, -1, at(9))]
     older = [(5, 1, 0, at(8)), (6, 1, 0, None), (7, 99, 0, at(8))]
     table = feedback.TrainingTable(spark, str(tmp_path))
@@ -88,30 +127,66 @@ def test_a_stopped_mark_is_redone_and_a_finished_one_skipped(
     spark, empty_store, run_log, monkeypatch
 ):
     def start(hours):
-        comments = made_up.comments(spark)
-        return training.retrain_at_mark(comments, SMALL_MODEL, empty_store, run_log, at(hours))
+        trainer = schedule.table_trainer(partial(made_up.comments, spark), SMALL_MODEL)
+        return schedule.retrain_at_mark(trainer, empty_store, run_log, at(hours))
 
     def stop(*_):
         raise InterruptedError
 
     assert start(5) is None
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(run_log, "record", stop)
+        patch.setattr(schedule, "smoke_test", stop)
         start(13)
     assert empty_store.load()
     assert start(14) is not None
     assert start(15) is None
 
     sides = [brute_force.trains(row[1]) for row in made_up.comment_rows() if row[3] < at(12)]
-    marks = training.finished_marks(empty_store, run_log).drop("f1_score", "auc")
+    finished = schedule.finished_marks(empty_store, run_log).where("smoke_probability >= 0")
+    marks = finished.select("mark", "n_train", "n_test", "is_published")
     assert sorted_rows(marks) == [(made_up.naive(12), sum(sides), sides.count(False), True)]
 
 
-def test_only_a_strictly_better_model_is_promoted(spark, empty_store, run_log):
+def test_shared_and_tuned_fits_equal_training_alone(spark, empty_store, run_log):
+    def assert_alike(run, alone):
+        assert run.report() == alone.report()
+        assert run.fit.classifier.forest.to_nodes().equals(alone.fit.classifier.forest.to_nodes())
+
+    rows = [*made_up.comment_rows(), (-1, "grr at no time", 0, None)]
+    comments, marks = made_up.table(spark, "labelled_comments", rows), [at(0), at(6), at(12)]
+    trainer = schedule.backfill_trainer(comments, SMALL_MODEL, marks)
+    assert trainer(marks[0]) is None
+    for mark in marks[1:]:
+        alone = training.train(comments.where(comments.added_at < mark), SMALL_MODEL)
+        assert_alike(trainer(mark), alone)
+
+    grid = [SMALL_MODEL, replace(SMALL_MODEL, num_trees=7), replace(SMALL_MODEL, max_depth=2)]
+    trials, _ = experiments.tune(comments, grid, empty_store, run_log)
+    for trial, settings in zip(trials, grid, strict=True):
+        assert_alike(trial, training.train(comments, settings))
+
+
+def test_stops_on_the_way_from_csv_leave_one_run_and_one_model(spark, requests, tmp_path):
+    text = "Content,Label\n" + "".join(f"{row[1]},{row[2]}\n" for row in made_up.comment_rows())
+    uploads = made_up.table(spark, "comment_files", [(1, "a.csv", at(0), text)])
+    records = comment_csv.upload_records(uploads)
+    job = partial(end_to_end.csv_to_responses, records, requests, SMALL_MODEL, str(tmp_path))
+    for step in [(preparation, "build_datasets"), (RunLog, "record"), (ModelStore, "publish")]:
+        run_until_after(job, *step)
+    assert job().count() == 3
+    assert len(ModelStore(spark, f"{tmp_path}/model").versions()) == 1
+    assert RunLog(spark, f"{tmp_path}/run_log").read().where("name = 'auc'").count() == 1
+
+
+def test_only_a_strictly_better_model_is_promoted_whatever_the_stops(spark, empty_store, run_log):
     empty_store.publish(made_up.keyword_model("grr"))
     comments = made_up.comments(spark)
-    better = training.retrain_and_promote(comments, SMALL_MODEL, empty_store, run_log)
-    same = training.retrain_and_promote(comments, SMALL_MODEL, empty_store, run_log)
+    job = partial(training.retrain_and_promote, comments, SMALL_MODEL, empty_store, run_log)
+    for step in [(RunLog, "record"), (ModelStore, "publish")]:
+        run_until_after(job, *step)
+    better = job()
+    with_stray = comments.union(made_up.table(spark, "labelled_comments", [(-1, "x", 2, None)]))
+    same = training.retrain_and_promote(with_stray, SMALL_MODEL, empty_store, run_log)
     assert (better.promoted, same.promoted) == (True, False)
     assert same.current_auc == same.candidate_auc == better.candidate_auc
     assert len(empty_store.versions()) == 2

@@ -29,7 +29,8 @@ def test_scoring_parses_and_walks_once_without_a_shuffle(spark, data_dir, keywor
     plan = plan_of(flagged.select("request_id", "score"))
     assert "Exchange" not in plan
     assert plan.count("from_json(") == 1
-    assert operators(plan, "ArrowEvalPython") == 1
+    assert plan.count("walk_forest(") == plan.count("parse_rejects(") == 1
+    assert operators(plan, "ArrowEvalPython") == 2
     assert "ReadSchema: struct<request_id:bigint,body:string>" in plan
 
 
@@ -41,6 +42,17 @@ def test_the_block_list_shuffles_no_text(spark, data_dir, keyword_store, plan_of
     assert not any("content" in columns or "body" in columns for columns in shuffled)
 
 
+def test_unseen_words_shuffle_only_the_bodies_of_repeated_requests(spark, data_dir, plan_of):
+    requests = tables.read_table(spark, data_dir, "predict_requests")
+    comments = tables.read_table(spark, data_dir, "labelled_comments")
+    plan = plan_of(traffic.unseen_words(requests, comments, []))
+    sections = plan.split(") Exchange\n")
+    shuffled = [section.splitlines()[0] for section in sections[1:]]
+    assert not any("content" in columns for columns in shuffled)
+    [with_bodies] = [n for n, columns in enumerate(shuffled) if "body" in columns]
+    assert "BroadcastHashJoin" in sections[with_bodies] and "LeftSemi" in sections[with_bodies]
+
+
 def test_stop_words_are_looked_up_in_a_set(spark, data_dir, plan_of):
     comments = tables.read_table(spark, data_dir, "labelled_comments")
     assert "INSET" in plan_of(comments.select(text.terms("content", tables.english_stop_words())))

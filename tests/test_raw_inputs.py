@@ -1,5 +1,7 @@
 """CSV and request bodies, checked against Python's own readers."""
 
+import csv
+import io
 import random
 from collections import Counter
 
@@ -8,33 +10,62 @@ from tests.comparing import sorted_rows
 from tonewatch.jobs import preparation
 from tonewatch.sources import comment_csv, requests
 
-EXPECTED_RECORDS = Counter(
-    (file_id, record_no, *record)
-    for file_id, text in enumerate(awkward_rows.UPLOADS, start=1)
-    for record_no, record in enumerate(brute_force.csv_records(text), start=1)
-)
+# Made up: a record of 25,001 fields, a label with a quoted CR, and quotes in unquoted fields.
+UPLOADS = [
+    *awkward_rows.UPLOADS,
+    "Content,Label\n" + "x," * 25_000 + '1\nx,"1\r"\r\n5" disk,1\n"a\n\n\r\nb",0\ndisk 5",1\n',
+]
+
+
+def expected_records(texts):
+    return Counter(
+        (file_id, record_no, *record)
+        for file_id, text in enumerate(texts, start=1)
+        for record_no, record in enumerate(brute_force.csv_records(text), start=1)
+    )
+
+
+def counted(records):
+    return Counter(sorted_rows(records.drop("added_at")))
 
 
 def uploads(spark, texts):
-    return made_up.table(spark, "file_id bigint, csv_text string", list(enumerate(texts, start=1)))
+    rows = [(n, "upload.csv", made_up.at(0), text) for n, text in enumerate(texts, start=1)]
+    return made_up.table(spark, "comment_files", rows)
+
+
+def read_as_files(spark, texts, folder):
+    for number, text in enumerate(texts):
+        (folder / f"upload {number} 100%.csv").write_bytes(text.encode(errors="surrogateescape"))
+    return comment_csv.read_records(spark, str(folder))
 
 
 def test_stored_uploads(spark):
-    records = comment_csv.upload_records(uploads(spark, awkward_rows.UPLOADS))
-    assert Counter(sorted_rows(records)) == EXPECTED_RECORDS
+    assert counted(comment_csv.upload_records(uploads(spark, UPLOADS))) == expected_records(UPLOADS)
 
 
 def test_files(spark, tmp_path):
-    for number, text in enumerate(awkward_rows.UPLOADS):
-        (tmp_path / f"upload {number} 100%.csv").write_bytes(text.encode())
-    assert Counter(sorted_rows(comment_csv.read_records(spark, str(tmp_path)))) == EXPECTED_RECORDS
+    assert counted(read_as_files(spark, UPLOADS, tmp_path)) == expected_records(UPLOADS)
+
+
+def test_a_file_is_read_in_splits_that_begin_inside_quoted_fields(spark, tmp_path):
+    draw, text = random.Random(2), io.StringIO()
+    noise = ("".join(draw.choices('ab,"\r\n', k=draw.choice([3, 30, 900]))) for _ in range(60))
+    csv.writer(text).writerows([("Content", "Label"), *((one, 1) for one in noise)])
+    texts = [text.getvalue(), 'Content,Label\n"' + "line\n" * 400 + '",0\n' + "plain,1\n" * 300]
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 700)
+    assert counted(read_as_files(session, texts, tmp_path)) == expected_records(texts)
 
 
-def test_broken_quoting_stays_in_its_upload(spark):
-    # The first upload is deliberately corrupted.
+def test_a_broken_upload_never_reaches_another(spark, tmp_path):
+    # The first upload is deliberately corrupted, and so is the third file.
     texts = ['Content,Label\n"never closed,1\nx,0', "Content,Label\nfine,1"]
-    records = comment_csv.upload_records(uploads(spark, texts))
-    assert sorted_rows(records.where("file_id = 2")) == [(2, 1, "fine", 1, "ok")]
+    stored = comment_csv.upload_records(uploads(spark, texts))
+    files = read_as_files(spark, [*texts, '\x00\udcff\n"\udcc3\x00,\n'], tmp_path)
+    for records in (stored, files):
+        assert list(counted(records.where("file_id = 2"))) == [(2, 1, "fine", 1, "ok")]
+    assert sorted_rows(files.where("file_id != 2").select("status")) == [("bad_shape",)] * 2
 
 
 def test_a_field_of_many_quotes_is_read_whole(spark):
@@ -66,7 +97,16 @@ def test_export_reads_back_here_and_in_python(spark, tmp_path):
 
 def test_request_bodies(spark):
     deep = '{"text": "a", "deep": ' + "[" * 200 + "]" * 200 + "}"
-    bodies = [*awkward_rows.BODIES, deep, '{"text": "a", "seal": 1' + "0" * 40 + "}"]
+    # Made up: valid JSON that is beyond the JVM's parser, and the same with a fault.
+    hostile = [
+        '{"text":{"a":{"k":1,"k":2}},"text":"x"}',
+        '{"text":{"a":{"k":1,"k":2}}}',
+        '{"text":"é\\ud83d\\ude42","n":' + "7" * 1200 + "}",
+        '{"text":"x","deep":' + "[" * 1200 + "]" * 1200 + "}",
+        '{"text":"x","' + "k" * 60_000 + '":1}',
+    ]
+    hostile += [body[:-1] + fault for body in hostile for fault in (",}", ',"n":NaN}', "} x")]
+    bodies = [*awkward_rows.BODIES, *hostile, deep, '{"text": "a", "seal": 1' + "0" * 40 + "}"]
     rows = made_up.table(spark, "request_id bigint, body string", list(enumerate(bodies)))
     parsed = requests.parse_bodies(rows).orderBy("request_id").collect()
     for body, row in zip(bodies, parsed, strict=True):

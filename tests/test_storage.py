@@ -2,7 +2,11 @@
 
 from dataclasses import replace
 from datetime import timedelta
+from pathlib import Path
+from unittest import mock
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,6 +24,25 @@ def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
 
 
+def test_a_job_removes_only_the_folders_that_it_made(spark, tmp_path):
+    with storage.Scratch(spark, "numbers") as scratch:
+        path = Path(scratch.materialize(spark.range(3)).inputFiles()[0].removeprefix("file:"))
+        assert path.exists()
+    assert not path.exists()
+    own = storage.OwnFolders(spark)
+    own.claim(str(tmp_path))
+    own.remove()
+    assert tmp_path.exists()
+
+
+def test_one_old_id_does_not_widen_a_scan(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "MAX_BROADCAST_IDS", 0)
+    rows = storage.write_table(spark.range(10_000), str(tmp_path))
+    narrowed = storage.narrowed_to(rows, rows.where("id = 5 OR id >= 9900"))
+    assert narrowed.count() == 101
+    assert "PushedFilters: [Or(And(" in narrowed._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_table_over_its_limit_is_refused_rather_than_cut(spark):
     assert storage.collect_bounded(spark.range(3), 3, "numbers").num_rows == 3
     with pytest.raises(storage.SizeLimitError):
@@ -96,17 +119,41 @@ def test_batches_count_once_and_only_when_finished(spark, tmp_path):
     assert sorted_rows(table.read()) == [(0, "first"), (1, "redone")]
 
 
-def test_upserts_read_the_same_through_snapshots(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), KEYED, ["key"], batches_per_snapshot=2)
-    states = [{}]
-    for batch_id, keys in enumerate([(1, 2, 3), (2,), (), (3, 4), (1,)]):
+def test_upserts_read_the_same_through_snapshots_of_the_changed_parts(spark, tmp_path):
+    table = UpsertTable(
+        spark, str(tmp_path), KEYED, ["key"], part=F.col("key") % 2, batches_per_snapshot=2
+    )
+    state = {}
+    for batch_id, keys in enumerate([(1, 2, 3), (2,), (), (4,), (2,), (), (4,), (6,), (1,)]):
         rows = [(key, f"batch {batch_id}") for key in keys]
         table.commit(made_up.table(spark, KEYED, rows))
-        states.append(states[-1] | dict(rows))
-
-    for batch_id, state in enumerate(states):
         assert sorted_rows(table.read(before=batch_id)) == sorted(state.items())
-    wanted = made_up.table(spark, "key bigint", [(1,), (3,), (9,)])
-    assert sorted_rows(table.read(matching=wanted)) == [(1, "batch 4"), (3, "batch 3")]
-    folders = {tuple(path.split("/")[-3:-1]) for path in table.read().inputFiles()}
-    assert folders == {("snapshots", "batch_id=3"), ("changes", "batch_id=4")}
+        state |= dict(rows)
+    assert sorted_rows(table.read()) == sorted(state.items())
+
+    def stored(pattern):
+        found = (path.relative_to(tmp_path) for path in tmp_path.glob(pattern))
+        return sorted("/".join(path.parts[1:]) for path in found)
+
+    assert stored("snapshots/*/part=1") == ["batch_id=0/part=1"]
+    assert stored("snapshots/*") == ["batch_id=0", "batch_id=2", "batch_id=3"]
+    assert stored("changes/*") == ["batch_id=6", "batch_id=7", "batch_id=8"]
+
+
+def test_a_batch_of_an_old_table_takes_few_file_system_calls(spark, tmp_path):
+    # Made up: the traces of 16,000 earlier batches without rows.
+    for name, count in {"changes": 16_000, "indexes": 500}.items():
+        for number in range(count):
+            folder = tmp_path / name / f"batch_id={number}"
+            folder.mkdir(parents=True)
+            (folder / "_SUCCESS").touch()
+    index = pa.schema({"part": pa.int32(), "snapshot": pa.int64()}).empty_table()
+    pq.write_table(index, folder / "index.parquet")
+
+    table = UpsertTable(spark, str(tmp_path), KEYED, ["key"])
+    with mock.patch.object(storage, "_locate", wraps=storage._locate) as calls:
+        table.commit(made_up.table(spark, KEYED, [(1, "new")]))
+        current = table.read()
+    assert calls.call_count < 60
+    assert sorted_rows(current) == [(1, "new")]
+    assert all("batch_id=16000/" in path for path in current.inputFiles())

@@ -3,14 +3,17 @@
 from datetime import timedelta
 from functools import partial
 
+import numpy as np
 import pytest
 
 from tests import made_up
 from tests.comparing import sorted_rows
 from tests.made_up import at, naive, request
+from tonewatch.jobs import schedule
+from tonewatch.operators import blocking
 from tonewatch.sources.model_store import ModelError
 from tonewatch.streaming import monitoring, scoring, service, strikes
-from tonewatch.streaming.runner import StreamRun, read_arrivals
+from tonewatch.streaming.runner import STATE_DEFAULTS, StreamRun, read_arrivals
 
 
 class Site:
@@ -87,6 +90,27 @@ def test_a_running_stream_picks_up_new_models(spark, site, empty_store):
     ]
 
 
+def test_late_requests_get_old_models_and_state_holds_only_ids(spark, site, empty_store, capsys):
+    for hour in range(1, 7):
+        empty_store.publish(made_up.keyword_model(("boo", "grr")[hour % 2]), at(hour))
+    start = partial(scoring.score_with_current_model, site.stream(), empty_store, site.run)
+    site.deliver([request(hour, "grr", hour) for hour in (1, 6)] * 3)
+    start().awaitTermination()
+    site.forget_last_commit()
+    site.deliver([request(hour, "grr", hour) for hour in (0, 1, 2, 3)])
+    query = start()
+    query.awaitTermination()
+
+    answers = scoring.versioned_responses(spark, site.run.output).read()
+    assert sorted_rows(answers.select("request_id", "model_id", "hate_probability")) == [
+        (0, None, None),
+        *((hour, hour, (0.2, 0.9)[hour % 2]) for hour in (1, 2, 3, 6)),
+    ]
+    query.explain()
+    assert "body" not in capsys.readouterr().out.split("StreamingDeduplicate")[1]
+    assert all(spark.conf.get(name, None) is None for name in STATE_DEFAULTS)
+
+
 def test_a_late_strike_moves_a_block_earlier(spark, site, keyword_store):
     start = partial(strikes.flag_users, site.stream(), keyword_store, site.run)
     blocked = strikes.block_table(spark, site.run.output)
@@ -102,24 +126,27 @@ def test_a_late_strike_moves_a_block_earlier(spark, site, keyword_store):
 
 
 @pytest.mark.parametrize(("needed", "hours"), [(1, 1), (3, 24), (6, 5)])
-def test_strike_records_equal_looking_at_every_strike(spark, needed, hours):
+def test_strike_records_equal_looking_at_every_strike(spark, site, needed, hours):
     by_user = {user: [(n * n * user) % 499 for n in range(2 * user)] for user in range(1, 60)}
     by_user[0] = [200 + n % 97 for n in range(2000)]
-    rows = [(user, at(hour)) for user, times in by_user.items() for hour in times]
-    rule = strikes.StrikeRule(needed, timedelta(hours=hours))
-    records = made_up.table(spark, strikes.RECORD_SCHEMA, [])
+    rows = [request(0, "grr", hour, user) for user, times in by_user.items() for hour in times]
+    rule = blocking.StrikeRule(needed, timedelta(hours=hours))
+    table = strikes.block_table(spark, site.run.output)
+    blocked = strikes.blocked_users(site.stream(), rule)
     for part in range(3):
-        arrived = made_up.table(spark, "user_id bigint, sent_at timestamp", rows[part::3])
-        records = rule.updated_records(records, arrived)
+        site.deliver(rows[part::3])
+        site.run.for_each_batch(blocked, table.commit).awaitTermination()
 
-    found = sorted_rows(records.selectExpr("user_id", "blocked_at", "n_strikes", "size(times)"))
-    assert len(found) == len(by_user)
-    for user, blocked_at, n_strikes, n_kept in found:
-        times = by_user[user]
-        breaking = [t for t in set(times) if sum(t - hours < u <= t for u in times) >= needed]
-        assert blocked_at == (naive(min(breaking)) if breaking else None)
-        assert n_strikes == len(times)
-        assert user or n_kept == needed
+    expected = set()
+    for user, times in by_user.items():
+        if breaking := [t for t in set(times) if sum(t - hours < u <= t for u in times) >= needed]:
+            expected.add((user, naive(min(breaking)), len(times)))
+    assert set(sorted_rows(table.read())) == expected
+    assert len(rule.decisive(np.array(by_user[0]) * 3_600_000_000)[0]) == needed
+    stored = made_up.table(spark, "predict_requests", rows)
+    replayed = blocking.block_times(stored, [needed, 10], rule.period)
+    found = replayed.selectExpr("user_id", "blocked_at[0]").dropna()
+    assert set(sorted_rows(found)) == {block[:2] for block in expected}
 
 
 def test_an_overturned_verdict_corrects_its_day(spark, site, keyword_store):
@@ -138,19 +165,30 @@ def test_an_overturned_verdict_corrects_its_day(spark, site, keyword_store):
     assert sorted_rows(days.read()) == [(at(0).date(), 0, 1, 1, 0)]
 
 
-def test_every_mark_gives_the_stream_a_model_of_more_comments(spark, site, empty_store, run_log):
+@pytest.mark.parametrize(
+    ("failing", "fitted", "model_ids"),
+    [(None, [6, 12, 18], [None, 1, 1, 2, 3]), (at(12), [6, 18], [None, 1, 1, 1, 2])],
+    ids=["every mark", "a refit fails"],
+)
+def test_marks_give_the_stream_models_of_more_comments(
+    spark, site, empty_store, run_log, failing, fitted, model_ids
+):
+    def trainer(mark):
+        if mark == failing:
+            raise OSError("a made-up failure of the training job")
+        return schedule.table_trainer(partial(made_up.comments, spark), made_up.SMALL_MODEL)(mark)
+
     hours = [1, 6, 11.9, 12, 18.5]
     rows = [request(n, "grr boo ugh bah", hour) for n, hour in enumerate(hours)] * 2
-    stream, ticks = service.recorded_traffic(made_up.table(spark, "predict_requests", rows))
+    requests = made_up.table(spark, "predict_requests", rows)
+    stream, ticks = service.recorded_traffic(requests, service.marks_of(requests))
     run = StreamRun(site.run.output, site.run.checkpoint, "100 milliseconds")
-    read_comments = partial(made_up.comments, spark)
-    service.score_and_retrain(
-        stream, read_comments, made_up.SMALL_MODEL, empty_store, run_log, run, ticks
-    )
-
-    assert [version.saved_at for version in empty_store.versions()] == [at(6), at(12), at(18)]
-    sizes = run_log.read().where("name = 'n_train'").orderBy("run_id").collect()
-    assert sizes[0].value < sizes[1].value < sizes[2].value
+    service.score_and_retrain(stream, trainer, empty_store, run_log, run, ticks)
+
+    assert [version.saved_at for version in empty_store.versions()] == list(map(at, fitted))
+    logged = run_log.read().where("name = 'n_train'").orderBy("run_id").collect()
+    sizes = [entry.value for entry in logged]
+    assert sizes == sorted(set(sizes)) and len(sizes) == len(fitted)
     answers = scoring.versioned_responses(spark, run.output).read().orderBy("request_id").collect()
-    assert [answer.model_id for answer in answers] == [None, 1, 1, 2, 3]
+    assert [answer.model_id for answer in answers] == model_ids
     assert {answer.label for answer in answers[1:]} == {"Toxic comment"}

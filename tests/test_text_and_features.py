@@ -32,7 +32,8 @@ def test_text_steps_equal_mllib(texts):
     ours = texts.select(text.tokens("content"), text.terms("content", stop_words))
     assert sorted_rows(ours) == sorted_rows(staged.select("tokens", "terms"))
 
-    idf, n_documents = features.fit_idf(features.with_term_counts(texts, stop_words, 500), 500)
+    counted = features.with_term_counts(texts, stop_words, 500).selectExpr("*", "0 AS stage")
+    [idf], [n_documents] = features.fit_idfs(counted, 1, 500)
     fitted = IDF(inputCol="tf").fit(staged)
     assert n_documents == fitted.numDocs
     np.testing.assert_allclose(idf, fitted.idf.toArray(), rtol=1e-14)

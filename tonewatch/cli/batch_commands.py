@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from tonewatch.jobs import end_to_end, experiments, preparation, scoring, training
+from tonewatch.jobs import end_to_end, experiments, preparation, schedule, scoring, training
 from tonewatch.jobs.feedback import TrainingTable
 from tonewatch.model import mllib_pipeline
 from tonewatch.model.settings import ModelSettings
@@ -19,6 +20,7 @@ from tonewatch.sources.run_log import RunLog
 
 
 def _read_requests(spark: SparkSession, path: str) -> DataFrame:
+    tables.require_columns(spark, path, "request_id", "body")
     return tables.read_parquet(spark, path, "predict_requests", spread=True)
 
 
@@ -94,11 +96,31 @@ def retrain(
     models: ModelStore,
     runs: RunLog,
     settings: ModelSettings,
+    data_format: str = "parquet",
+    clock: datetime | None = None,
+) -> dict | None:
+    """Refit and publish for the latest six-hour mark, unless that is done already.
+
+    It trains on the rows whose added_at, or the CSV files whose time, lies before the mark.
+    """
+    read_comments = partial(tables.read_labelled, spark, data, data_format, schedule.COLUMNS)
+    trainer = schedule.table_trainer(read_comments, settings)
+    run = schedule.retrain_at_mark(trainer, models, runs, clock or datetime.now(UTC))
+    return run.report() if run else None
+
+
+def retrain_from_csv(
+    spark: SparkSession,
+    csv: str,
+    models: ModelStore,
+    runs: RunLog,
+    output: str,
+    settings: ModelSettings,
     clock: datetime | None = None,
 ) -> dict | None:
-    """Refit and publish for the latest six-hour mark, unless that is done already."""
-    comments = tables.read_labelled(spark, data)
-    run = training.retrain_at_mark(comments, settings, models, runs, clock or datetime.now(UTC))
+    """Cut train_1 from the raw CSV files written before the latest six-hour mark, and retrain."""
+    trainer = schedule.csv_trainer(partial(comment_csv.read_files, spark, csv), settings, output)
+    run = schedule.retrain_at_mark(trainer, models, runs, clock or datetime.now(UTC))
     return run.report() if run else None
 
 
@@ -168,7 +190,8 @@ def predict(spark: SparkSession, models: ModelStore, text: Sequence[str]) -> lis
 
 def predict_table(spark: SparkSession, data: str, models: ModelStore, output: str) -> None:
     """Classify a Parquet table of comments, which need no labels."""
-    predictions = responses.predict(tables.read_labelled(spark, data), models.load())
+    comments = tables.read_labelled(spark, data, needed=["content"])
+    predictions = responses.predict(comments, models.load())
     storage.write_table(predictions, storage.join_path(output, "predictions"))
 
 

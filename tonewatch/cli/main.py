@@ -12,6 +12,7 @@ from tonewatch.model.training import NoTrainingRowsError
 from tonewatch.plans.catalog import public_functions
 from tonewatch.session import open_session
 from tonewatch.sources.model_store import ModelError
+from tonewatch.sources.tables import MissingColumnsError
 
 
 def build_parser() -> ArgumentParser:
@@ -36,7 +37,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = open_session(f"tonewatch {given.command.__name__}")
     try:
         report = given.command(spark, **options.arguments(spark, given.command, given))
-    except (ModelError, NoTrainingRowsError, FileExistsError) as error:
+    except (ModelError, NoTrainingRowsError, MissingColumnsError, FileExistsError) as error:
         raise SystemExit(f"tonewatch: {error}") from error
     if report is not None:
         print(json.dumps(report, ensure_ascii=False))

@@ -6,8 +6,10 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
+from tonewatch.jobs import schedule
 from tonewatch.jobs.feedback import TrainingTable
 from tonewatch.model.settings import ModelSettings
+from tonewatch.operators.blocking import StrikeRule
 from tonewatch.sources import tables
 from tonewatch.sources.model_store import ModelStore
 from tonewatch.sources.run_log import RunLog
@@ -39,12 +41,14 @@ def stream_score_and_retrain(
     runs: RunLog,
     run: StreamRun,
     settings: ModelSettings,
+    data_format: str = "parquet",
 ) -> None:
     """Answer arriving requests, and refit the model every six hours, until stopped."""
     requests = read_arrivals(spark, source, "predict_requests")
-    read_comments = partial(tables.read_labelled, spark, data)
+    read_comments = partial(tables.read_labelled, spark, data, data_format, schedule.COLUMNS)
+    trainer = schedule.table_trainer(read_comments, settings)
     run = replace(run, interval=run.interval or _DEFAULT_INTERVAL)
-    service.score_and_retrain(requests, read_comments, settings, models, runs, run)
+    service.score_and_retrain(requests, trainer, models, runs, run)
 
 
 def stream_turns(spark: SparkSession, source: str, models: ModelStore, run: StreamRun) -> None:
@@ -64,12 +68,12 @@ def stream_strikes(
     source: str,
     models: ModelStore,
     run: StreamRun,
-    min_toxic: int = strikes.StrikeRule.strikes,
-    hours: float = strikes.StrikeRule.period / timedelta(hours=1),
+    min_toxic: int = StrikeRule.strikes,
+    hours: float = StrikeRule.period / timedelta(hours=1),
 ) -> None:
     """Block users as soon as they write several toxic comments within some hours."""
     requests = read_arrivals(spark, source, "predict_requests")
-    rule = strikes.StrikeRule(min_toxic, timedelta(hours=hours))
+    rule = StrikeRule(min_toxic, timedelta(hours=hours))
     strikes.flag_users(requests, models, run, rule).awaitTermination()
 
 
@@ -89,7 +93,7 @@ def stream_counters(spark: SparkSession, source: str, run: StreamRun) -> None:
 
 def stream_ingest_csv(spark: SparkSession, source: str, run: StreamRun) -> None:
     """Take in arriving CSV files, with a receipt for each."""
-    labelled_data.ingest_uploads(read_arriving_csv(spark, source), run).awaitTermination()
+    labelled_data.ingest_files(read_arriving_csv(spark, source), run).awaitTermination()
 
 
 def stream_idf(spark: SparkSession, source: str, run: StreamRun) -> None:

@@ -7,7 +7,7 @@ from tonewatch.jobs import preparation, scoring, training
 from tonewatch.model.settings import ModelSettings
 from tonewatch.model.training import fit
 from tonewatch.operators import datasets, labels, responses, splits
-from tonewatch.sources import storage, tables
+from tonewatch.sources import comment_csv, storage, tables
 from tonewatch.sources.model_store import ModelStore
 from tonewatch.sources.run_log import RunLog
 
@@ -21,17 +21,19 @@ def csv_to_responses(
 ) -> DataFrame:
     """Build the datasets, train on the written ``train_1``, and answer with the reloaded model.
 
-    Writes ``datasets``, ``model``, ``run_log`` and ``responses`` inside ``output``. Each step
-    replaces or supersedes its earlier result, so after a stop the job is simply started again.
+    Writes ``datasets``, ``model``, ``run_log`` and ``responses`` inside ``output``. After a stop
+    the job is simply started again: the same input leaves one run, one model and one of each table.
     """
     spark = records.sparkSession
     datasets_path = storage.join_path(output, "datasets")
     models = ModelStore(spark, storage.join_path(output, "model"))
     runs = RunLog(spark, storage.join_path(output, "run_log"))
 
-    preparation.build_datasets(records, datasets_path, cuts)
+    members = preparation.build_datasets(records, datasets_path, cuts).members
+    train_1 = members.where(F.col("dataset") == "train_1")
     comments = tables.read_labelled(spark, storage.join_path(datasets_path, "train_1"), "csv")
-    training.train_and_publish(comments, settings, models, runs, output)
+    input_id = training.identify_input(comment_csv.as_comments(train_1), settings)
+    training.train_and_publish(comments, settings, models, runs, output, input_id=input_id)
     return scoring.score_requests(requests, models, output)
 
 

@@ -39,33 +39,18 @@ def cheaper_alternatives(standard: ModelSettings) -> list[ModelSettings]:
     return [standard, *(replace(standard, **{name: value}) for name, value in lower.items())]
 
 
-def _largest_containing(settings: ModelSettings, grid: Sequence[ModelSettings]) -> ModelSettings:
-    """The largest member of ``grid`` from whose forest that of ``settings`` can be cut."""
-    containing = [
-        other
-        for other in grid
-        if other.num_trees >= settings.num_trees
-        and other.max_depth >= settings.max_depth
-        and replace(other, num_trees=settings.num_trees, max_depth=settings.max_depth) == settings
-    ]
-    return max(containing, key=lambda other: (other.num_trees, other.max_depth))
-
-
 def tune(
     comments: DataFrame, grid: Sequence[ModelSettings], models: ModelStore, runs: RunLog
 ) -> tuple[list[Run], Run]:
-    """Evaluate and log every setting, and publish the first with the greatest held-out AUC.
+    """Fit, evaluate and log every setting, and publish the first with the greatest held-out AUC.
 
-    Settings that only ask for fewer or shallower trees are cut from a larger fit. Returns all runs
-    in the order of ``grid``, and the best.
+    Returns all runs in the order of ``grid``, and the best.
     """
     training_side, test_side = splits.train_and_test(comments)
-    sources = {settings: _largest_containing(settings, grid) for settings in grid}
-    needed = list(dict.fromkeys(sources.values()))
-    fits = dict(zip(needed, fit_each([(training_side, each) for each in needed]), strict=True))
-    if not all(fits.values()):
+    fits = fit_each([(training_side, settings) for settings in grid])
+    if not all(fits):
         raise NoTrainingRowsError
-    trials = _evaluated([fits[sources[settings]].cut(settings) for settings in grid], test_side)
+    trials = _evaluated(fits, test_side)
     _record(runs, "tuning", trials)
     best = max(trials, key=lambda run: -1 if run.held_out.auc is None else run.held_out.auc)
     models.publish(best.fit.classifier)

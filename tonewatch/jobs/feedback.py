@@ -1,6 +1,6 @@
 """The training table: the labelled dataset, kept current with moderators' verdicts."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonewatch.operators import labels
@@ -8,34 +8,42 @@ from tonewatch.sources import requests as bodies
 from tonewatch.sources import storage, tables
 from tonewatch.sources.batch_tables import UpsertTable
 
-# Of a request's verdicts, the one that is greatest in these columns holds; a null time is oldest.
-VERDICT_ORDER = ("decided_at", "verdict_id")
+# Judged examples are compacted in parts of so many bits of consecutive ids.
+_PART_BITS = 32
 
-# The most request ids that are broadcast: 32 MB of them.
-MAX_BROADCAST_IDS = 4_000_000
+_SALTS = 32
 
 _EXAMPLE_SCHEMA = "example_id bigint, content string, label int"
 
 
-def ranked_verdict() -> Column:
-    """A verdict as a value whose maximum over a request is the one that holds."""
-    return F.struct(*VERDICT_ORDER, "label")
-
-
 def _as_examples(latest: DataFrame, requests: DataFrame) -> DataFrame:
     """Each request's latest ``verdict`` with the request's text, if the request is valid.
 
-    While the judged ids can be broadcast, no other request is shuffled. Copies of a request are
-    merged ahead of the join, which therefore has one row for each key on both sides.
+    Only the ranges of the judged ids are read. Copies of a request are merged ahead of the join,
+    which therefore has one row for each key on both sides.
     """
     ids = latest.select("request_id")
-    candidates = storage.in_range_of(requests, ids).select("request_id", "body")
-    if ids.count() <= MAX_BROADCAST_IDS:
-        candidates = candidates.join(F.broadcast(ids), "request_id", "semi")
+    candidates = storage.narrowed_to(requests.select("request_id", "body"), ids)
     judged = candidates.dropDuplicates(["request_id"]).join(latest, "request_id")
     return bodies.valid_requests(judged).selectExpr("request_id example_id", "content", "verdict.*")
 
 
+def _with_reasons(verdicts: DataFrame, unmatched: DataFrame) -> DataFrame:
+    """The verdicts that are not applied, given the ids that have no valid request.
+
+    Only sound verdicts enter the join, and a salt spreads the appeals of one request.
+    """
+    fault = F.when(F.col("label").isNull() | ~labels.has_class(), "bad_label").when(
+        F.col("request_id").isNull(), "missing_request"
+    )
+    faulty = verdicts.withColumn("reason", fault).dropna(subset="reason")
+    sound = labels.sound_verdicts(verdicts).withColumn("salt", F.pmod(F.hash("verdict_id"), _SALTS))
+    by_salt = unmatched.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    orphans = sound.join(by_salt, ["request_id", "salt"], "semi").drop("salt")
+    unknown = orphans.withColumn("reason", F.lit("unknown_or_invalid_request"))
+    return faulty.unionByName(unknown).distinct()
+
+
 class TrainingTable:
     """Examples keyed by ``source`` (``dataset`` or ``verdict``) and ``example_id``.
 
@@ -51,13 +59,15 @@ class TrainingTable:
             storage.join_path(path, "judged"),
             f"{_EXAMPLE_SCHEMA}, decided_at timestamp, verdict_id bigint",
             key=["example_id"],
-            precedence=VERDICT_ORDER,
+            precedence=labels.VERDICT_ORDER,
+            part=F.shiftright("example_id", _PART_BITS),
         )
         self._ignored = UpsertTable(
             spark,
             storage.join_path(path, "ignored_verdicts"),
             f"{tables.SCHEMAS['moderator_verdicts']}, reason string",
             key=["verdict_id"],
+            part=F.shiftright("verdict_id", _PART_BITS),
         )
 
     def set_dataset(self, comments: DataFrame) -> None:
@@ -72,18 +82,11 @@ class TrainingTable:
 
         Verdicts are reduced to one for each request first, and only those requests are parsed.
         """
-        by_request = verdicts.where(labels.has_class()).groupBy("request_id")
-        with storage.cached(by_request.agg(F.max(ranked_verdict()).alias("verdict"))) as latest:
+        with storage.cached(labels.latest_verdicts(verdicts)) as latest:
             stored = self._judged.commit(_as_examples(latest, requests), batch_id)
-
-        matched = stored.selectExpr("example_id AS request_id", "true AS matched")
-        reason = (
-            F.when(F.col("label").isNull() | ~labels.has_class(), "bad_label")
-            .when(F.col("request_id").isNull(), "missing_request")
-            .when(F.col("matched").isNull(), "unknown_or_invalid_request")
-        )
-        checked = verdicts.distinct().join(matched, "request_id", "left")
-        self._ignored.commit(checked.withColumn("reason", reason).dropna(subset="reason"), batch_id)
+            matched = stored.select(F.col("example_id").alias("request_id"))
+            unmatched = latest.select("request_id").join(matched, "request_id", "anti")
+            self._ignored.commit(_with_reasons(verdicts, unmatched), batch_id)
 
     def read(self) -> DataFrame:
         """``source``, ``example_id``, ``content`` and ``label`` of every current example."""

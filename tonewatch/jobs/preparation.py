@@ -4,6 +4,7 @@ Each job writes named folders inside ``output`` and replaces just those when it
 """
 
 import logging
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -53,7 +54,7 @@ def export_csv(comments: DataFrame, output: str) -> DataFrame:
     """Write the rows of both classes as CSV under ``export``; returns what the files hold."""
     path = storage.join_path(output, "export")
     comment_csv.write_comments(comments.where(labels.has_class()), path)
-    return comment_csv.read_comments(comments.sparkSession, path).select("content", "label")
+    return comment_csv.read_records(comments.sparkSession, path).select("content", "label")
 
 
 def cut_datasets(records: DataFrame, output: str, cuts: Cuts | None = None) -> BuiltDatasets:
@@ -80,8 +81,13 @@ def cut_datasets(records: DataFrame, output: str, cuts: Cuts | None = None) -> B
     return BuiltDatasets(label_counts, cuts, members.select(shuffled.columns))
 
 
-def build_datasets(records: DataFrame, output: str, cuts: Cuts | None = None) -> BuiltDatasets:
-    """Run ``cut_datasets`` and write ``test``, ``train_1`` and ``train_2`` as folders of CSV.
+def build_datasets(
+    records: DataFrame,
+    output: str,
+    cuts: Cuts | None = None,
+    names: Sequence[str] = datasets.DATASETS,
+) -> BuiltDatasets:
+    """Run ``cut_datasets`` and write the named datasets, by default all three, as folders of CSV.
 
     Read in name order, a folder's files hold its rows in shuffled order. The ``members`` table
     traces each of those lines back to its file and record.
@@ -92,5 +98,5 @@ def build_datasets(records: DataFrame, output: str, cuts: Cuts | None = None) ->
         in_order = built.members.where(F.col("dataset") == name).orderBy("shuffled_position")
         comment_csv.write_comments(in_order, storage.join_path(output, name))
 
-    side_by_side(records.sparkSession, write, datasets.DATASETS)
+    side_by_side(records.sparkSession, write, names)
     return built

@@ -43,21 +43,27 @@ def rescore(
 ) -> DataFrame:
     """Bring ``current_responses`` up to date with a model, by default the newest.
 
-    Answers that this model has already given are left alone. The others appear together or not at
-    all, so a stopped run leaves the earlier table, and a repeated run changes nothing.
+    The requests that this model has yet to answer are found from the ids alone, and the scan is
+    narrowed to them. Their answers appear together or not at all, so a stopped run leaves the
+    earlier table, and a repeated run changes nothing.
     """
     classifier = models.load(model_id)
     table = current_responses(requests.sparkSession, output)
     stored = table.read().select("request_id", "model_id", F.col("label").alias("previous_label"))
-    outdated = (
-        responses.scored_requests(requests, classifier)
-        .select("request_id", "score")
-        .dropDuplicates(["request_id"])
-        .join(stored, "request_id", "left")
-        .where(~F.col("model_id").eqNullSafe(classifier.model_id))
-        .withColumn("model_id", F.lit(classifier.model_id).cast("bigint"))
-    )
-    table.commit(outdated.select("*", *response_columns(F.col("score"))))
+    known = requests.select("request_id").distinct().join(stored, "request_id", "left")
+    with storage.Scratch(requests.sparkSession, "rescoring") as scratch:
+        unanswered = scratch.materialize(
+            known.where(~F.col("model_id").eqNullSafe(classifier.model_id))
+        )
+        needed = storage.narrowed_to(requests, unanswered.select("request_id"))
+        outdated = (
+            responses.scored_requests(needed, classifier)
+            .select("request_id", "score")
+            .dropDuplicates(["request_id"])
+            .join(unanswered, "request_id")
+            .withColumn("model_id", F.lit(classifier.model_id).cast("bigint"))
+        )
+        table.commit(outdated.select("*", *response_columns(F.col("score"))))
     return table.read()
 
 

@@ -135,16 +135,6 @@ class Forest(NamedTuple):
             toxic=np.concatenate([self.toxic, self.toxic[leaves] - right_toxic, right_toxic]),
         )
 
-    def cut(self, num_trees: int, max_depth: int) -> Self:
-        """The trees numbered below ``num_trees``, with the nodes at ``max_depth`` made leaves."""
-        slot = self.slot.copy()
-        for depth, (nodes, _) in enumerate(self._levels()):
-            if depth == max_depth:
-                slot[nodes] = LEAF
-        kept = self.tree_no < num_trees
-        smaller = self._replace(tree_no=self.tree_no[kept], root=self.root[kept], slot=slot)
-        return self.from_nodes(smaller.to_nodes())
-
     def _levels(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The nodes at depth 0, 1, 2 and so on, each with the position of its tree."""
         nodes, trees = self.root, np.arange(len(self.root))

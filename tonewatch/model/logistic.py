@@ -14,9 +14,6 @@ from tonewatch.operators import evaluation, features, model_quality
 # The objective is the mean log loss plus half of this times the sum of squared coefficients.
 RIDGE = 0.01
 
-# Every step of the optimizer is a Spark job, so a small input should not be cut into tiny tasks.
-_ROWS_PER_TASK = 25_000
-
 
 class Baseline(NamedTuple):
     """Sizes of both sides, the minimized objective and the held-out area under ROC."""
@@ -43,7 +40,7 @@ def fit_baseline(
         if n_toxic in (0, n_train):
             return None
         weights = IDF(inputCol="term_vector", outputCol="features").fit(rows)
-        model = regression.fit(weights.transform(rows.coalesce(1 + n_train // _ROWS_PER_TASK)))
+        model = regression.fit(weights.transform(rows))
     finally:
         rows.unpersist()
     # Margins rank like probabilities, but do not collapse into ties near 0 and 1.

@@ -102,16 +102,18 @@ def platt_curves(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     All groups take their Newton steps together, in one aggregate over the distinct scores for each
     pass. A group without both labels or with a single score has no unique curve and is left out.
     """
-    counts = evaluation.score_counts(scores, by)
-    curves = storage.materialize(_flat_curves(counts, by), "curves")
-    advance = _newton_pass(counts, by)
-    for _ in range(MAX_PASSES):
-        finished, unfinished = curves.where("fit.done"), curves.where("NOT fit.done")
-        if unfinished.isEmpty():
-            break
-        curves = storage.materialize(advance(unfinished).unionByName(finished), "curves")
-    else:
-        raise ArithmeticError(f"calibration did not converge in {MAX_PASSES} passes")
+    with storage.Scratch(scores.sparkSession, "calibration") as scratch:
+        counts = evaluation.score_counts(scores, by, scratch)
+        curves = scratch.materialize(_flat_curves(counts, by))
+        advance = _newton_pass(counts, by)
+        for _ in range(MAX_PASSES):
+            finished, unfinished = curves.where("fit.done"), curves.where("NOT fit.done")
+            if unfinished.isEmpty():
+                break
+            curves = scratch.materialize(advance(unfinished).unionByName(finished))
+        else:
+            raise ArithmeticError(f"calibration did not converge in {MAX_PASSES} passes")
+        curves = storage.materialize(curves, "curves")
     slope = (F.col("fit.a") + F.col("fit.step_a")) / F.col("span")
     return curves.select(
         *by,

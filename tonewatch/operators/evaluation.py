@@ -72,17 +72,23 @@ def _class_counts() -> list[Column]:
     return [F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("normal")]
 
 
-def score_counts(scores: DataFrame, by: Sequence[str]) -> DataFrame:
+def score_counts(
+    scores: DataFrame, by: Sequence[str], scratch: storage.Scratch | None = None
+) -> DataFrame:
     """A stored table of the ``toxic`` and ``normal`` rows at each distinct score of each group.
 
-    This is the only pass over ``scores``, so a model behind them is applied once.
+    This is the only pass over ``scores``, so a model behind them is applied once. A caller that
+    finishes with the table gives its ``scratch``.
     """
-    return storage.materialize(scores.groupBy(*by, "score").agg(*_class_counts()), "score-counts")
+    counts = scores.groupBy(*by, "score").agg(*_class_counts())
+    return scratch.materialize(counts) if scratch else storage.materialize(counts, "score-counts")
 
 
-def _ranked(scores: DataFrame, by: Sequence[str]) -> DataFrame:
+def ranked_counts(
+    scores: DataFrame, by: Sequence[str], scratch: storage.Scratch | None = None
+) -> DataFrame:
     """``score_counts`` with running and overall totals, from the highest score down."""
-    blocked = ordering.in_quantile_blocks(score_counts(scores, by), -F.col("score"))
+    blocked = ordering.in_quantile_blocks(score_counts(scores, by, scratch), -F.col("score"))
     amounts = {"toxic": F.col("toxic"), "normal": F.col("normal")}
     return ordering.running_totals(blocked, by, [F.desc("score")], amounts)
 
@@ -94,14 +100,16 @@ def _auc() -> Column:
     return F.try_divide(F.sum(F.col("normal") * toxic_above), pairs)
 
 
-def summarize(scores: DataFrame, by: Sequence[str]) -> DataFrame:
+def summarize(
+    scores: DataFrame, by: Sequence[str], scratch: storage.Scratch | None = None
+) -> DataFrame:
     """One row a group: its sizes, its four ``CELLS``, weighted quality and the exact ``auc``."""
 
     def cell(label: int, predicted: int) -> Column:
         rows = F.col("toxic" if label else "normal")
         return F.sum(F.when(predicted_class(F.col("score")) == predicted, rows).otherwise(0))
 
-    groups = _ranked(scores, by).groupBy(*by)
+    groups = ranked_counts(scores, by, scratch).groupBy(*by)
     totals = groups.agg(
         F.sum("toxic").alias("n_toxic"),
         F.sum("normal").alias("n_normal"),
@@ -120,7 +128,7 @@ def as_logged(summary: DataFrame) -> DataFrame:
 def roc_curve(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     """ROC and precision-recall points: what is flagged at or above each distinct ``threshold``."""
     found, false_alarms = F.col("toxic_so_far"), F.col("normal_so_far")
-    return _ranked(scores, by).select(
+    return ranked_counts(scores, by).select(
         *by,
         F.col("score").alias("threshold"),
         found.alias("true_positives"),
@@ -167,7 +175,7 @@ def auc_interval(scores: DataFrame, by: Sequence[str]) -> DataFrame:
 
     variance = variance_of_mean(toxic, share_of_toxic) + variance_of_mean(normal, share_of_normal)
     return (
-        _ranked(scores, by)
+        ranked_counts(scores, by)
         .where((F.col("toxic_total") >= 2) & (F.col("normal_total") >= 2))
         .groupBy(*by)
         .agg(_auc().alias("auc"), (_Z_95 * F.sqrt(variance)).alias("margin"))

@@ -55,10 +55,10 @@ def with_slot(
     return hashed.withColumn(name, F.unwrap_udt("_vector")["indices"][0]).drop("_term", "_vector")
 
 
-def slot_frequencies(counted: DataFrame) -> DataFrame:
+def slot_frequencies(counted: DataFrame, *by: str) -> DataFrame:
     """``doc_freq`` of each used ``slot`` and of ``EVERY_DOCUMENT``; streams work too."""
     slots = F.explode(F.array_append("slots", EVERY_DOCUMENT)).alias("slot")
-    return counted.select(slots).groupBy("slot").agg(F.count("*").alias("doc_freq"))
+    return counted.select(*by, slots).groupBy(*by, "slot").agg(F.count("*").alias("doc_freq"))
 
 
 def with_idf(frequencies: DataFrame) -> DataFrame:
@@ -79,13 +79,15 @@ def slot_weights(counted: DataFrame, num_features: int = NUM_FEATURES) -> DataFr
     return with_idf(storage.materialize(frequencies, "slot-frequencies"))
 
 
-def fit_idf(counted: DataFrame, num_features: int = NUM_FEATURES) -> tuple[np.ndarray, int]:
-    """The weight of every slot as a model holds it, and the number of documents."""
-    used = storage.collect_bounded(slot_frequencies(counted), num_features + 1, "slots")
-    doc_freq = np.zeros(num_features + 1, dtype=np.int64)
-    doc_freq[used["slot"].to_numpy()] = used["doc_freq"].to_numpy()
-    n_documents = int(doc_freq[EVERY_DOCUMENT])
-    return np.log((n_documents + 1) / (doc_freq[:num_features] + 1)), n_documents
+def fit_idfs(counted: DataFrame, n_stages: int, num_features: int) -> tuple[np.ndarray, list[int]]:
+    """For each n, the weights and the number of the documents whose ``stage`` is at most n."""
+    added = np.zeros((n_stages, num_features + 1), dtype=np.int64)
+    used = storage.collect_bounded(slot_frequencies(counted, "stage"), added.size, "slots")
+    added[used["stage"].to_numpy(), used["slot"].to_numpy()] = used["doc_freq"].to_numpy()
+    doc_freq = added.cumsum(axis=0)
+    n_documents = doc_freq[:, EVERY_DOCUMENT]
+    idfs = np.log((n_documents[:, None] + 1) / (doc_freq[:, :num_features] + 1))
+    return idfs, n_documents.tolist()
 
 
 def tfidf_entries(counted: DataFrame, weights: DataFrame) -> DataFrame:

@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from tonewatch.sources import storage
 
+# Of a request's verdicts, the one that is greatest in these columns holds; a null time is oldest.
+VERDICT_ORDER = ("decided_at", "verdict_id")
+
 
 def has_class() -> Column:
     """Whether ``label`` is 0 (normal) or 1 (toxic)."""
@@ -32,6 +35,22 @@ def with_status(comments: DataFrame) -> DataFrame:
     return comments.withColumn("status", status)
 
 
+def ranked_verdict() -> Column:
+    """A verdict as a value whose maximum over a request is the one that holds."""
+    return F.struct(*VERDICT_ORDER, "label")
+
+
+def sound_verdicts(verdicts: DataFrame) -> DataFrame:
+    """The verdicts that have a class and name a request."""
+    return verdicts.where(has_class() & F.col("request_id").isNotNull())
+
+
+def latest_verdicts(verdicts: DataFrame) -> DataFrame:
+    """Each judged ``request_id`` with the ``verdict`` that holds."""
+    by_request = sound_verdicts(verdicts).groupBy("request_id")
+    return by_request.agg(F.max(ranked_verdict()).alias("verdict"))
+
+
 def _rows_by_label(comments: DataFrame) -> DataFrame:
     labelled = comments.where(F.col("label").isNotNull())
     return labelled.groupBy("label").agg(F.count("*").alias("n_rows"))

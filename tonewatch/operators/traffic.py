@@ -103,6 +103,20 @@ def daily_drift(requests: DataFrame, classifier: Classifier) -> DataFrame:
     )
 
 
+def _weighted_deliveries(requests: DataFrame) -> DataFrame:
+    """Rows whose ``weight`` adds up to 1 for each request, so that sums need no shuffle of texts.
+
+    Every delivery weighs 1. Repeats are found from the ids alone, and each repeated request gets
+    one more row that takes its extra copies away again.
+    """
+    deliveries = requests.select("request_id", _day(), "body")
+    by_id = deliveries.groupBy("request_id").agg((1 - F.count("*")).alias("weight"))
+    repeats = storage.materialize(by_id.where(F.col("weight") < 0), "repeats")
+    repeated = storage.narrowed_to(deliveries, repeats.select("request_id")).distinct()
+    corrections = repeated.join(repeats, "request_id")
+    return deliveries.withColumn("weight", F.lit(1)).unionByName(corrections)
+
+
 def unseen_words(requests: DataFrame, comments: DataFrame, stop_words: Sequence[str]) -> DataFrame:
     """How many of each day's words occur in none of ``comments``, and the most frequent of them.
 
@@ -112,12 +126,10 @@ def unseen_words(requests: DataFrame, comments: DataFrame, stop_words: Sequence[
     known = comments.select(F.explode(words).alias("word"), F.lit(True).alias("known")).distinct()
     # A request without words leaves a null word, which keeps its day in the result.
     used = (
-        bodies.valid_requests(requests)
-        .select("request_id", _day(), "content")
-        .distinct()
-        .select("day", F.explode_outer(words).alias("word"))
+        bodies.valid_requests(_weighted_deliveries(requests))
+        .select("day", "weight", F.explode_outer(words).alias("word"))
         .groupBy("day", "word")
-        .agg(F.count("word").alias("n_occurrences"))
+        .agg(F.sum(F.nvl2("word", "weight", F.lit(0))).alias("n_occurrences"))
     )
     is_unseen = F.col("word").isNotNull() & F.col("known").isNull()
     return (

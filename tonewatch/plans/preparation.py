@@ -17,7 +17,8 @@ def _stored_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_comment_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the CSV uploads, typed, with ``ok`` or the reason it was quarantined."""
     records = inputs.upload_records(spark, data_dir)
-    return preparation.ingest_records(records, storage.scratch_path(spark, "ingest"))
+    written = preparation.ingest_records(records, storage.scratch_path(spark, "ingest"))
+    return written.drop("added_at")
 
 
 def build_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,10 +61,16 @@ def class_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def class_slices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three datasets cut from the labelled table: the head, a range and the tail of a class."""
+def class_slices(
+    spark: SparkSession, data_dir: str, cuts: datasets.Cuts | None = None
+) -> DataFrame:
+    """The three datasets cut from the labelled table: the head, a range and the tail of a class.
+
+    By default the test set ends at a tenth of all rows, or at 50,000 if that is less, and
+    ``train_1`` at four times that position.
+    """
     comments = _stored_comments(spark, data_dir).where(labels.has_class())
-    cuts = datasets.Cuts.for_size(comments.count())
+    cuts = cuts or datasets.Cuts.for_size(comments.count())
     return datasets.comment_members(comments, cuts).select(
         "dataset", "comment_id", "label", F.col("position").alias("class_position")
     )

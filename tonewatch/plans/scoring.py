@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonewatch.jobs import scoring
-from tonewatch.operators import explanations, model_quality, responses
+from tonewatch.operators import bias, explanations, model_quality, responses
 from tonewatch.plans import inputs
 from tonewatch.sources import storage
 from tonewatch.sources.model_store import ModelStore
@@ -73,3 +73,9 @@ def explain_toxic_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three terms that pushed each flagged request furthest towards toxic."""
     classifier = ModelStore(spark, data_dir).load()
     return explanations.reasons_for_flagging(inputs.requests(spark, data_dir), classifier)
+
+
+def audit_word_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each word of ten or more labelled comments, how the newest model errs on them."""
+    classifier = ModelStore(spark, data_dir).load()
+    return bias.word_bias(inputs.usable_comments(spark, data_dir), classifier)

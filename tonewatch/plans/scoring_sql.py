@@ -10,6 +10,7 @@ from tonewatch.plans.shared_sql import (
     quality,
     tree_nodes,
     utc,
+    words_of,
 )
 
 PARSE_REQUESTS = f"""
@@ -100,3 +101,28 @@ EXPLAIN_TOXIC_REQUESTS = f"""
     WHERE p > 0.5005 AND round(contribution, 9) > 0
     WINDOW strongest AS (PARTITION BY request_id ORDER BY round(contribution, 9) DESC, slot)
     QUALIFY reason_rank <= 3"""
+
+WORD_BIAS = f"""
+    WITH RECURSIVE {USABLE}, {forest_scores("usable")},
+    rated AS (SELECT comment_id, label, round(p, 9) AS p FROM usable JOIN scores USING (content)),
+    holders AS (
+        SELECT * FROM (SELECT DISTINCT word, comment_id FROM {words_of("usable")})
+        JOIN rated USING (comment_id) QUALIFY count(*) OVER (PARTITION BY word) >= 10),
+    pairs AS (
+        SELECT own.word, own.label, shared.word IS NOT NULL AS both_hold,
+               (1 + sign(own.p - other.p) * (own.label - other.label)) / 2 AS in_order
+        FROM holders AS own JOIN rated AS other ON own.label <> other.label
+        LEFT JOIN holders AS shared
+            ON shared.word = own.word AND shared.comment_id = other.comment_id),
+    areas AS (
+        SELECT word, avg(in_order) FILTER (both_hold) AS within_auc,
+               avg(in_order) FILTER (NOT both_hold AND label = 0) AS false_alarm_auc,
+               avg(in_order) FILTER (NOT both_hold AND label = 1) AS miss_auc
+        FROM pairs GROUP BY word)
+    SELECT * FROM (
+        SELECT word, count(*) FILTER (label = 1) AS n_toxic,
+               count(*) FILTER (label = 0) AS n_normal,
+               count(*) FILTER (label = 0 AND p > 0.5005) AS false_positives,
+               count(*) FILTER (label = 1 AND p <= 0.5005) AS false_negatives
+        FROM holders GROUP BY word)
+    LEFT JOIN areas USING (word)"""

@@ -147,6 +147,12 @@ SCORED_REQUESTS = f"""
     {REQUESTS}, {forest_scores("requests")},
     scored AS (SELECT * FROM requests JOIN scores USING (content))"""
 
+TRUTHS = """
+    truths AS (
+        SELECT request_id,
+               first(label ORDER BY decided_at DESC NULLS LAST, verdict_id DESC) AS label
+        FROM moderator_verdicts WHERE label IN (0, 1) GROUP BY request_id)"""
+
 CSV_RECORDS = r"""
     lines AS (
         SELECT file_id, generate_subscripts(found, 1) - 1 AS record_no, unnest(found) AS line

@@ -6,18 +6,13 @@ from tonewatch.plans.shared_sql import (
     REQUESTS,
     SCORED_REQUESTS,
     SERVICE_LABEL,
+    TRUTHS,
     USABLE,
     forest_scores,
     hashed_terms,
     utc,
 )
 
-_TRUTHS = """
-    truths AS (
-        SELECT request_id,
-               first(label ORDER BY decided_at DESC NULLS LAST, verdict_id DESC) AS label
-        FROM moderator_verdicts WHERE label IN (0, 1) GROUP BY request_id)"""
-
 RESPONSES_BY_CURRENT_MODEL = f"""
     WITH RECURSIVE {REQUESTS}, {forest_scores("requests", "saved_models")},
     routed AS (
@@ -49,7 +44,7 @@ BLOCKED_BY_STRIKES = f"""
     FROM strikes GROUP BY user_id HAVING blocked_at IS NOT NULL"""
 
 DAILY_CONFUSION = f"""
-    WITH RECURSIVE {SCORED_REQUESTS}, {_TRUTHS}
+    WITH RECURSIVE {SCORED_REQUESTS}, {TRUTHS}
     SELECT day, count(*) FILTER (p > 0.5005 AND label = 1) AS true_positives,
            count(*) FILTER (p > 0.5005 AND label = 0) AS false_positives,
            count(*) FILTER (p <= 0.5005 AND label = 1) AS false_negatives,
@@ -78,7 +73,7 @@ USED_SLOT_IDF = f"""
     FROM terms GROUP BY slot"""
 
 TRAINING_TABLE = f"""
-    WITH {USABLE}, {REQUESTS}, {_TRUTHS}
+    WITH {USABLE}, {REQUESTS}, {TRUTHS}
     SELECT 'dataset' AS source, comment_id AS example_id, content, label FROM usable
     UNION ALL
     SELECT 'verdict', request_id, content, label

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tonewatch.jobs import scoring
-from tonewatch.operators import service_metrics, traffic
+from tonewatch.operators import blocking, service_metrics, traffic
 from tonewatch.plans import inputs
 from tonewatch.sources import storage, tables
 from tonewatch.sources.model_store import ModelStore
@@ -15,6 +15,13 @@ def users_to_block(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.write_block_list(requests, models, storage.scratch_path(spark, "blocking"))
 
 
+def backtest_blocking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whom blocking after 1, 2, 3, 5 or 10 strikes in a day would hit, and what it would stop."""
+    verdicts = tables.read_table(spark, data_dir, "moderator_verdicts")
+    classifier = ModelStore(spark, data_dir).load()
+    return blocking.backtest(inputs.requests(spark, data_dir), verdicts, classifier)
+
+
 def daily_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's toxic share, and how far its scores moved from the day before."""
     return traffic.daily_drift(inputs.requests(spark, data_dir), ModelStore(spark, data_dir).load())

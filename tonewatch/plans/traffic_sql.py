@@ -1,6 +1,6 @@
 """The results of the ``traffic`` queries, stated in DuckDB SQL."""
 
-from tonewatch.plans.shared_sql import CALLS, REQUESTS, SCORED_REQUESTS, USABLE, words_of
+from tonewatch.plans.shared_sql import CALLS, REQUESTS, SCORED_REQUESTS, TRUTHS, USABLE, words_of
 
 USERS_TO_BLOCK = f"""
     WITH RECURSIVE {SCORED_REQUESTS}
@@ -52,3 +52,27 @@ REQUEST_DURATION_HISTOGRAM = f"""
            count(*) AS n_calls, count(seconds) AS n_timed,
            coalesce(sum(seconds), 0) AS total_seconds, [{_BUCKET_COUNTS}] AS bucket_counts
     FROM calls GROUP BY ALL"""
+
+BACKTEST_BLOCKING = f"""
+    WITH RECURSIVE {SCORED_REQUESTS}, {TRUTHS},
+    sent AS (SELECT * FROM scored WHERE user_id IS NOT NULL AND sent_at IS NOT NULL),
+    limits AS (SELECT unnest([1, 2, 3, 5, 10]) AS strike_limit),
+    strikes AS (
+        SELECT user_id, sent_at, count(*) OVER (
+                   PARTITION BY user_id ORDER BY epoch_us(sent_at)
+                   RANGE 24 * 3600 * 1000000::BIGINT - 1 PRECEDING) AS recent
+        FROM sent WHERE p > 0.5005),
+    blocked AS (
+        SELECT strike_limit, user_id, min(sent_at) AS blocked_at
+        FROM limits JOIN strikes ON recent >= strike_limit GROUP BY ALL),
+    replayed AS (
+        SELECT *, coalesce(sent_at > blocked_at, false) AS stopped
+        FROM sent CROSS JOIN limits
+        LEFT JOIN blocked USING (strike_limit, user_id) LEFT JOIN truths USING (request_id))
+    SELECT strike_limit, count(DISTINCT user_id) FILTER (blocked_at IS NOT NULL) AS n_blocked_users,
+           count(*) FILTER (stopped) AS n_stopped, count(*) FILTER (NOT stopped) AS n_passed,
+           count(*) FILTER (stopped AND label = 1) AS stopped_toxic,
+           count(*) FILTER (stopped AND label = 0) AS stopped_normal,
+           count(*) FILTER (NOT stopped AND label = 1) AS passed_toxic,
+           count(*) FILTER (NOT stopped AND label = 0) AS passed_normal
+    FROM limits LEFT JOIN replayed USING (strike_limit) GROUP BY strike_limit"""

@@ -1,12 +1,13 @@
 """Queries that fit models with the production settings: 20,000 slots, 100 trees, depth 15."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonewatch.functions.decisions import predicted_class
-from tonewatch.jobs import end_to_end, experiments, preparation, training
+from tonewatch.jobs import end_to_end, experiments, preparation, schedule, training
 from tonewatch.jobs.feedback import TrainingTable
 from tonewatch.model import logistic
 from tonewatch.model.classifier import with_scores
@@ -53,10 +54,32 @@ def retrain_on_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     comments, settings = inputs.comments(spark, data_dir), inputs.standard_settings(spark, data_dir)
     models, runs = inputs.new_model_store(spark), inputs.new_run_log(spark)
+    trainer = schedule.table_trainer(lambda: comments, settings)
     if span := storage.time_span(comments, "added_at"):
         for clock in (span.last - timedelta(days=1), span.last, span.last):
-            training.retrain_at_mark(comments, settings, models, runs, clock)
-    return training.finished_marks(models, runs)
+            schedule.retrain_at_mark(trainer, models, runs, clock)
+    marks = schedule.finished_marks(models, runs)
+    return marks.select("mark", "n_train", "n_test", "f1_score", "auc", "is_published")
+
+
+def retrain_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The marks finished by the six-hour job on the CSV uploads so far, in three starts.
+
+    The first is a day before the newest upload. The second is six hours after it, so that its mark
+    covers every file, and the third, at the same time, finds nothing left to do.
+    """
+    uploads = tables.read_table(spark, data_dir, "comment_files", spread=True)
+    models, runs = inputs.new_model_store(spark), inputs.new_run_log(spark)
+    trainer = schedule.csv_trainer(
+        partial(comment_csv.stored_before, uploads),
+        inputs.standard_settings(spark, data_dir),
+        storage.scratch_path(spark, "datasets"),
+    )
+    if span := storage.time_span(uploads, "uploaded_at"):
+        later = span.last + schedule.RETRAIN_PERIOD
+        for clock in (span.last - timedelta(days=1), later, later):
+            schedule.retrain_at_mark(trainer, models, runs, clock)
+    return schedule.finished_marks(models, runs)
 
 
 def fit_forest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ _LOCAL_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
-_CONCURRENT_JOBS = 4
+CONCURRENT_JOBS = 4
 
 # For each context that was sent the library, the folder of the archive; it lasts as long.
 _archives = weakref.WeakKeyDictionary()
@@ -65,6 +65,6 @@ def side_by_side(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
     """Submit independent Spark work for each item at once, so that its short stages overlap."""
-    with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in pending]

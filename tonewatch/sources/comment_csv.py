@@ -4,20 +4,25 @@ The dialect is RFC 4180, as pandas and spreadsheets write it: inner quotes are d
 fields may hold line breaks, and a backslash is an ordinary character. Spark's defaults differ on
 all three and would turn the tail of a quoted comment into its label.
 
-CSV arrives as files or as uploads stored whole in a table. Both readers give the same *records*:
-``file_id``, ``record_no`` (from 1, without the header and empty lines), ``content``, ``label`` and
-``status``.
+CSV arrives as files or as uploads stored whole in a table. Both are cut into fields by the same
+code and give the same *records*: ``file_id``, ``record_no`` (from 1, without the header and empty
+lines), ``content``, ``label``, ``status`` and ``added_at``, the time at which the file arrived.
 """
 
+from datetime import UTC, datetime
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonewatch.sources import storage
+from tonewatch.sources import csv_lines, storage
 
-RECORD_SCHEMA = "file_id bigint, record_no bigint, content string, label int, status string"
+RECORD_SCHEMA = (
+    "file_id bigint, record_no bigint, content string, label int, status string, added_at timestamp"
+)
 
-# Labels are read as text so that a bad one can be told from a missing one.
-_FILE_SCHEMA = "Content string, Label string, _malformed string"
+# The files of one read are numbered in memory.
+MAX_FILES = 5_000_000
 
 # A fixed line separator keeps Spark from rewriting CR and CRLF inside quoted fields.
 _DIALECT = {
@@ -34,6 +39,13 @@ _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _LINE = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 
 
+class Uploads(NamedTuple):
+    """The number of some files, empty ones included, and their records."""
+
+    n_files: int
+    records: DataFrame
+
+
 def _typed_columns(two_fields: Column, content: Column, label: Column) -> list[Column]:
     """``content``, ``label`` and ``status`` from the text of a record's fields."""
     content, label = F.nullif(content, F.lit("")), F.nullif(label, F.lit(""))
@@ -58,68 +70,63 @@ def _unquoted(field: Column) -> Column:
     return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def upload_records(uploads: DataFrame) -> DataFrame:
-    """The records of uploads (``file_id``, ``csv_text``), without a shuffle; streams work too.
-
-    Each upload is cut on its own, so broken quoting in one never reaches another.
-    """
-    lines = F.array_remove(F.regexp_extract_all("csv_text", F.lit(_LINE), 1), "")
+def typed_records(lines: DataFrame) -> DataFrame:
+    """The records of rows of ``file_id``, ``added_at``, ``record_no`` and the whole ``line``."""
     fields = (
-        uploads.select("file_id", F.posexplode(lines).alias("record_no", "line"))
-        .where(F.col("record_no") > 0)
+        lines.where(F.col("record_no") > 0)
         .withColumn("first", F.regexp_extract("line", rf"\A{_FIELD}", 0))
         .withColumn("rest", F.substr("line", F.length("first") + 1))
-        .select(
-            "file_id",
-            F.col("record_no").cast("bigint"),
-            F.col("rest").rlike(rf"\A,{_FIELD}\z").alias("two_fields"),
-            _unquoted(F.col("first")).alias("first"),
-            _unquoted(F.substr("rest", F.lit(2))).alias("second"),
+        .withColumns(
+            {
+                "two_fields": F.col("rest").rlike(rf"\A,{_FIELD}\z"),
+                "first": _unquoted(F.col("first")),
+                "second": _unquoted(F.substr("rest", F.lit(2))),
+            }
         )
     )
     typed = _typed_columns(F.col("two_fields"), F.col("first"), F.col("second"))
-    return fields.select("file_id", "record_no", *typed)
+    return fields.select("file_id", F.col("record_no").cast("bigint"), *typed, "added_at")
 
 
-def read_comments(spark: SparkSession, path: str) -> DataFrame:
-    """``content``, ``label`` and ``status`` of every record in a CSV file or folder."""
-    lines = (
-        spark.read.schema(_FILE_SCHEMA)
-        .options(**_DIALECT, multiLine=True, columnNameOfCorruptRecord="_malformed")
-        .csv(path)
-    )
-    # This test reads both fields, so neither is ever pruned: Spark checks the shape of a record
-    # only when it parses all of it.
-    is_empty_line = F.col("_malformed").isNotNull() & F.concat_ws("", *lines.columns).rlike(
-        r"\A[\r\n]*+\z"
-    )
-    # With LF as the separator, the CR of a CRLF is left at the end of a line's last field.
-    label = F.regexp_replace("Label", r"\r\z", "")
-    typed = _typed_columns(F.col("_malformed").isNull(), F.col("Content"), label)
-    return lines.where(~is_empty_line).select(typed)
+def upload_records(uploads: DataFrame) -> DataFrame:
+    """The records of rows of ``comment_files``, without a shuffle; streams work too.
 
+    Each upload is cut on its own, so broken quoting in one never reaches another.
+    """
+    lines = F.array_remove(F.regexp_extract_all("csv_text", F.lit(_LINE), 1), "")
+    numbered = F.posexplode(lines).alias("record_no", "line")
+    added_at = F.col("uploaded_at").alias("added_at")
+    return typed_records(uploads.select("file_id", added_at, numbered))
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """The records of a CSV file or folder; ``file_id`` counts the files from 1 in name order.
 
-    A file is scanned front to back, so its rows get consecutive ids and numbering needs no sort.
-    The ids are stored before they are used, which fixes them even if a task is run again.
+def stored_before(uploads: DataFrame, moment: datetime) -> Uploads:
+    """The rows of ``comment_files`` that arrived before ``moment``."""
+    earlier = uploads.where(F.col("uploaded_at") < moment)
+    return Uploads(earlier.count(), upload_records(earlier))
+
+
+def read_files(spark: SparkSession, path: str, before: datetime | None = None) -> Uploads:
+    """A CSV file or folder, or what of it was written ``before`` a whole second.
+
+    ``file_id`` counts the files from 1 in name order. No content of one file affects another.
     """
-    comments = read_comments(spark, path)
-    scanned = storage.materialize(
-        comments.withColumns({"file": F.input_file_name(), "row": F.monotonically_increasing_id()}),
-        "csv-records",
-    )
-    names = enumerate(sorted(comments.inputFiles()), start=1)
-    file_ids = storage.local_table(
-        spark, ({"file_id": n, "file": name} for n, name in names), "file_id bigint, file string"
-    )
-    first_rows = scanned.groupBy("file").agg(F.min("row").alias("first_row"))
-    files = storage.materialize(first_rows.join(file_ids, "file"), "csv-files")
-    record_no = F.col("row") - F.col("first_row") + 1
-    return scanned.join(files, "file").select(
-        "file_id", record_no.alias("record_no"), "content", "label", "status"
-    )
+    reader = spark.read.options(**csv_lines.LINE_OPTIONS)
+    if before:
+        reader.options(timeZone="UTC", modifiedBefore=f"{before.astimezone(UTC):%Y-%m-%dT%H:%M:%S}")
+    lines = reader.text(path)
+    names = lines.inputFiles()
+    if len(names) > MAX_FILES:
+        raise storage.SizeLimitError(f"more than {MAX_FILES:,} CSV files")
+    numbered = ({"file_id": n, "file": name} for n, name in enumerate(sorted(names), start=1))
+    file_ids = storage.local_table(spark, numbered, "file_id bigint, file string")
+    with storage.Scratch(spark, "csv-lines") as scratch:
+        records = csv_lines.whole_records(csv_lines.with_origin(lines), file_ids, scratch)
+        return Uploads(len(names), storage.materialize(typed_records(records), "csv-records"))
+
+
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records of all of ``read_files``."""
+    return read_files(spark, path).records
 
 
 def as_comments(records: DataFrame) -> DataFrame:

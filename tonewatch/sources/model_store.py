@@ -11,7 +11,7 @@ from typing import NamedTuple
 import numpy as np
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tonewatch.model.classifier import Classifier
@@ -19,9 +19,10 @@ from tonewatch.model.forest import MAX_NODES, Forest
 from tonewatch.sources import storage, tables
 
 # A model without ``stop_words`` of its own uses the ``stop_words`` table of the folder.
+# ``input_id``, if set, identifies the data and settings that the model was fitted on.
 MODEL_SCHEMA = (
     "model_id bigint, saved_at timestamp, class_labels array<string>, idf array<double>, "
-    "stop_words array<string>"
+    "stop_words array<string>, input_id bigint"
 )
 TREE_SCHEMA = (
     "tree_id bigint, model_id bigint, tree_no int, nodes array<struct<slot: int, "
@@ -42,6 +43,10 @@ class Version(NamedTuple):
     model_id: int
 
 
+def _newest(models: DataFrame) -> Row | None:
+    return models.orderBy(F.desc("saved_at"), F.desc("model_id")).first()
+
+
 class ModelStore:
     """Loads and publishes the models under ``path``."""
 
@@ -82,8 +87,23 @@ class ModelStore:
             self.require_unused()
         return self.publish(classifier)
 
-    def publish(self, classifier: Classifier, saved_at: datetime | None = None) -> int:
-        """Make ``classifier`` the newest model as of ``saved_at``, or now; returns its id."""
+    def predecessor_of(self, input_id: int) -> int | None:
+        """The id of the newest model that was not fitted on this input, if there is one."""
+        others = self._models().where(~F.col("input_id").eqNullSafe(input_id))
+        newest = _newest(others.select(*Version._fields))
+        return newest and newest.model_id
+
+    def publish(
+        self, classifier: Classifier, saved_at: datetime | None = None, input_id: int | None = None
+    ) -> int:
+        """Make ``classifier`` the newest model as of ``saved_at``, or now; returns its id.
+
+        If the newest model has the given ``input_id``, it is this one, and nothing is written.
+        """
+        if input_id is not None:
+            newest = _newest(self._models().select(*Version._fields, "input_id"))
+            if newest and newest.input_id == input_id:
+                return newest.model_id
         versions = self.versions()
         # Trees left behind by an interrupted publication keep their id, so it is not used again.
         last_model, last_tree = self._trees().agg(F.max("model_id"), F.max("tree_id")).first()
@@ -96,6 +116,7 @@ class ModelStore:
             "class_labels": ["0", "1"],
             "idf": classifier.idf,
             "stop_words": classifier.stop_words,
+            "input_id": input_id,
         }
         self._append(storage.local_table(self.spark, [header], MODEL_SCHEMA), self._models_path)
         return model_id
@@ -114,7 +135,7 @@ class ModelStore:
         models = self._models()
         if model_id is not None:
             models = models.where(F.col("model_id") == model_id)
-        header = models.orderBy(F.desc("saved_at"), F.desc("model_id")).first()
+        header = _newest(models)
         if header is None:
             raise ValueError("it has not been published")
         if header.class_labels not in (["0", "1"], ["1", "0"]):

@@ -1,10 +1,12 @@
 """Locations on any Hadoop-compatible file system, scratch tables and size-checked collects."""
 
+import operator
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
+from functools import reduce
 from typing import Any, NamedTuple, Self
 
 import pyarrow as pa
@@ -20,6 +22,10 @@ OUTCOME = "outcome"
 ACCEPTED = "accepted"
 QUARANTINE = "quarantine"
 
+# The most ids that are broadcast: 32 MB of them.
+MAX_BROADCAST_IDS = 4_000_000
+
+_ID_RANGES = 32
 _HADOOP_PATH = "org.apache.hadoop.fs.Path"
 
 
@@ -64,12 +70,6 @@ def extent(spark: SparkSession, path: str) -> Extent:
     return Extent(summary.getFileCount(), summary.getLength())
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern."""
-    file_system, location = _locate(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
-
-
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its missing parents."""
     file_system, location = _locate(spark, path)
@@ -117,6 +117,26 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return write_table(rows, scratch_path(rows.sparkSession, purpose))
 
 
+class OwnFolders:
+    """The folders that a job has made in this run, which are the only ones that it may remove."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._paths: set[str] = set()
+
+    def claim(self, path: str) -> None:
+        """Note a folder that is about to be written, unless something is there already."""
+        if not exists(self._spark, path):
+            self._paths.add(path)
+
+    def remove(self, keep: Iterable[str] = ()) -> None:
+        """Remove the claimed folders, except for those to ``keep``."""
+        for path in self._paths.difference(keep):
+            file_system, location = _locate(self._spark, path)
+            file_system.delete(location, True)
+            self._paths.remove(path)
+
+
 class Scratch:
     """Intermediate tables that are removed at the end of a ``with`` block.
 
@@ -125,15 +145,15 @@ class Scratch:
     """
 
     def __init__(self, spark: SparkSession, purpose: str) -> None:
-        self._spark = spark
         self._folder = scratch_path(spark, purpose)
+        self._own = OwnFolders(spark)
 
     def __enter__(self) -> Self:
+        self._own.claim(self._folder)
         return self
 
     def __exit__(self, *error: object) -> None:
-        file_system, location = _locate(self._spark, self._folder)
-        file_system.delete(location, True)
+        self._own.remove()
 
     def materialize(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once into a table that lasts until the end of the block."""
@@ -184,14 +204,21 @@ def collect_bounded(rows: DataFrame, max_rows: int, what: str) -> pa.Table:
     return table
 
 
-def in_range_of(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows between the least and the greatest value of ``ids``, a table of one id column.
+def narrowed_to(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose id may be in ``ids``, a stored table of that one column, without a shuffle.
 
-    The filter reaches the scan, so a join with a batch of recent ids skips the files of old ones.
+    The ids are covered by a few tight ranges, which reach the scan, so files between them are
+    skipped. While the ids can be broadcast, exactly their rows are left.
     """
     [column] = ids.columns
-    least, greatest = ids.agg(F.min(column), F.max(column)).first()
-    return rows.where(F.col(column).between(least, greatest))
+    n_ids, least, greatest = ids.agg(F.count(column), F.min(column), F.max(column)).first()
+    if not n_ids:
+        return rows.limit(0)
+    width = (greatest - least) // _ID_RANGES + 1
+    stretches = ids.dropna().groupBy(F.call_function("div", F.col(column), F.lit(width)))
+    ranges = stretches.agg(F.min(column), F.max(column)).collect()
+    near = rows.where(reduce(operator.or_, (F.col(column).between(*one[1:]) for one in ranges)))
+    return near.join(F.broadcast(ids), column, "semi") if n_ids <= MAX_BROADCAST_IDS else near
 
 
 def time_span(rows: DataFrame, column: str) -> TimeSpan | None:

@@ -1,5 +1,7 @@
 """The input tables: their declared schemas, and readers for a folder of ``<name>.parquet``."""
 
+from collections.abc import Sequence
+
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +39,10 @@ _BYTES_PER_CORE = 32 << 20
 _MIN_BYTES_PER_TASK = 256 << 10
 
 
+class MissingColumnsError(ValueError):
+    """A stored table lacks columns that a job needs."""
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Where the table ``name`` lies in a data folder."""
     return storage.join_path(data_dir, f"{name}.parquet")
@@ -66,13 +72,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool =
     return read_parquet(spark, table_path(data_dir, name), name, spread=spread)
 
 
-def read_labelled(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    """Labelled comments (``comment_id``, ``content``, ``label``) from Parquet or header CSV files.
+def require_columns(spark: SparkSession, path: str, *names: str) -> None:
+    """Fail if a Parquet table lacks any of these columns, which a declared schema reads as null."""
+    stored = {name.lower() for name in spark.read.parquet(path).columns}
+    if missing := [name for name in names if name not in stored]:
+        raise MissingColumnsError(f"{path} has no column {', '.join(missing)}")
+
+
+def read_labelled(
+    spark: SparkSession,
+    path: str,
+    file_format: str = "parquet",
+    needed: Sequence[str] = ("content", "label"),
+) -> DataFrame:
+    """Labelled comments from Parquet, which must have the ``needed`` columns, or from CSV files.
 
-    Rows stored without an id get one from their place in the files.
+    Rows stored without a ``comment_id`` get one from their place in the files. A CSV record's
+    ``added_at`` is the time at which its file was written.
     """
     if file_format == "csv":
         return comment_csv.as_comments(comment_csv.read_records(spark, path))
+    require_columns(spark, path, *needed)
     place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
     rows = read_parquet(spark, path, "labelled_comments")
     return rows.withColumn("comment_id", F.coalesce("comment_id", place))

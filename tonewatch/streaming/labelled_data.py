@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tonewatch.jobs.feedback import TrainingTable
 from tonewatch.model.settings import NUM_FEATURES
 from tonewatch.operators import features, labels
-from tonewatch.sources import comment_csv, storage
+from tonewatch.sources import comment_csv, csv_lines, storage
 from tonewatch.sources.batch_tables import BatchTable, UpsertTable
 from tonewatch.streaming.runner import StreamRun
 
@@ -26,29 +26,46 @@ def receipt_table(spark: SparkSession, output: str) -> BatchTable:
     return BatchTable(spark, storage.join_path(output, "receipts"), schema)
 
 
+def _take_in(records: DataFrame, files: DataFrame, output: str, batch_id: int) -> None:
+    """Append records once, and for each file a receipt counted from what was really written."""
+    spark, is_accepted = records.sparkSession, F.col("status") == "ok"
+    counts = (
+        record_table(spark, output)
+        .commit(storage.with_outcome(records, is_accepted), batch_id)
+        .groupBy("file_id")
+        .agg(
+            F.count("*").alias("n_records"),
+            F.count_if(is_accepted & (F.col("label") == 0)).alias("n_normal"),
+            F.count_if(is_accepted & (F.col("label") == 1)).alias("n_toxic"),
+            F.count_if(~is_accepted).alias("n_rejected"),
+        )
+    )
+    receipts = files.select("file_id").join(counts, "file_id", "left").fillna(0)
+    receipt_table(spark, output).commit(receipts, batch_id)
+
+
 def ingest_uploads(uploads: DataFrame, run: StreamRun) -> StreamingQuery:
-    """Append each upload's records once, and a receipt counted from what was really written."""
-    records = record_table(uploads.sparkSession, run.output)
-    receipts = receipt_table(uploads.sparkSession, run.output)
+    """Take in the records of a stream of ``comment_files``, with a receipt for each upload."""
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
-        is_accepted = F.col("status") == "ok"
-        routed = storage.with_outcome(comment_csv.upload_records(batch), is_accepted)
-        counts = (
-            records.commit(routed, batch_id)
-            .groupBy("file_id")
-            .agg(
-                F.count("*").alias("n_records"),
-                F.count_if(is_accepted & (F.col("label") == 0)).alias("n_normal"),
-                F.count_if(is_accepted & (F.col("label") == 1)).alias("n_toxic"),
-                F.count_if(~is_accepted).alias("n_rejected"),
-            )
-        )
-        receipts.commit(batch.select("file_id").join(counts, "file_id", "left").fillna(0), batch_id)
+        _take_in(comment_csv.upload_records(batch), batch, run.output, batch_id)
 
     return run.for_each_batch(uploads, take_in)
 
 
+def ingest_files(lines: DataFrame, run: StreamRun) -> StreamingQuery:
+    """Do the same for ``read_arriving_csv``; a file's id is the hash of its path."""
+
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        with storage.Scratch(batch.sparkSession, "csv-lines") as scratch:
+            names = batch.select("file", F.xxhash64("file").alias("file_id")).distinct()
+            files = scratch.materialize(names)
+            records = comment_csv.typed_records(csv_lines.whole_records(batch, files, scratch))
+            _take_in(records, files, run.output, batch_id)
+
+    return run.for_each_batch(lines, take_in)
+
+
 def _frequency_table(spark: SparkSession, output: str) -> UpsertTable:
     path = storage.join_path(output, "slot_frequencies")
     return UpsertTable(spark, path, "slot int, doc_freq bigint", ["slot"])

@@ -4,15 +4,17 @@ Rows count however late they come, so there is no watermark: Spark keeps each ag
 store, and a batch writes only the rows that it changed.
 """
 
+from collections.abc import Iterator
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tonewatch.functions.clock import micros, period_start, utc_day
 from tonewatch.functions.decisions import is_flagged
-from tonewatch.jobs.feedback import ranked_verdict
 from tonewatch.operators import evaluation, labels, responses, service_metrics
 from tonewatch.sources import storage
 from tonewatch.sources.batch_tables import UpsertTable
@@ -28,7 +30,8 @@ def hourly_table(spark: SparkSession, output: str) -> UpsertTable:
         "hour_start timestamp, n_requests bigint, n_toxic bigint, n_late bigint, "
         "mean_probability double"
     )
-    return UpsertTable(spark, storage.join_path(output, "hourly_toxicity"), schema, ["hour_start"])
+    path, day = storage.join_path(output, "hourly_toxicity"), F.unix_date(utc_day("hour_start"))
+    return UpsertTable(spark, path, schema, ["hour_start"], part=day)
 
 
 def count_by_hour(requests: DataFrame, models: ModelStore, run: StreamRun) -> StreamingQuery:
@@ -58,8 +61,8 @@ def counter_table(spark: SparkSession, output: str) -> UpsertTable:
         "window_start timestamp, url_path string, n_calls bigint, n_errors bigint, "
         "total_seconds double"
     )
-    path = storage.join_path(output, "request_counters")
-    return UpsertTable(spark, path, schema, ["window_start", "url_path"])
+    path, day = storage.join_path(output, "request_counters"), F.unix_date(utc_day("window_start"))
+    return UpsertTable(spark, path, schema, ["window_start", "url_path"], part=day)
 
 
 def count_calls(access_log: DataFrame, run: StreamRun) -> StreamingQuery:
@@ -74,13 +77,27 @@ def confusion_table(spark: SparkSession, output: str) -> UpsertTable:
     return UpsertTable(spark, storage.join_path(output, "daily_confusion"), schema, ["day"])
 
 
-def _cell_changes(judged: DataFrame, step: int) -> DataFrame:
-    """Each judged request's ``day``, with ``step`` in its own cell and 0 in the other three."""
-    cells = (
-        f"if(label = {label} AND prediction = {predicted}, {step}, 0) AS {cell}"
-        for cell, (label, predicted) in evaluation.CELLS.items()
+def _without_overturned(verdicts: DataFrame) -> DataFrame:
+    """Of the verdicts that are read together, keep the one that holds for each request."""
+    order = [(name, "descending") for name in labels.VERDICT_ORDER]
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            latest_first = batch.sort_by(order)
+            _, first_seen = np.unique(latest_first["request_id"].to_numpy(), return_index=True)
+            yield latest_first.take(first_seen)
+
+    return labels.sound_verdicts(verdicts).mapInArrow(thinned, verdicts.schema)
+
+
+def _standing(arrivals: Column, step: int) -> Column:
+    """A request's ``day``, ``prediction`` and true ``label`` after some of its arrivals."""
+    return F.struct(
+        F.array_max(arrivals["day"]).alias("day"),
+        F.array_max(arrivals["prediction"]).alias("prediction"),
+        F.array_max(arrivals["verdict"])["label"].alias("label"),
+        F.lit(step).alias("step"),
     )
-    return judged.selectExpr("day", *cells)
 
 
 def track_confusion(
@@ -88,43 +105,40 @@ def track_confusion(
 ) -> StreamingQuery:
     """Keep each day's confusion matrix of the service's labels against the latest verdicts.
 
-    The two streams meet in one aggregate by request rather than in a join. Either side may thus
-    come first, repeats change nothing, and a request with any number of appeals is one small row of
-    state. A batch adds its judged requests to their days' cells and takes them out of the cells
-    they were in before, which corrects overturned verdicts without counting a day again.
+    The two streams meet in one aggregate by request rather than in a join, so either side may come
+    first. Its state stamps every arrival with the time of its batch, which a replay keeps. A
+    touched request can thus leave the cell that it was in before the batch and enter its present
+    one, and a batch reads nothing but the state of its own requests and the table of days.
     """
-    spark = requests.sparkSession
-    daily = confusion_table(spark, run.output)
-    judged = UpsertTable(
-        spark,
-        storage.join_path(run.output, "judged_requests"),
-        "request_id bigint, day date, prediction int, label int",
-        ["request_id"],
-    )
+    daily = confusion_table(requests.sparkSession, run.output)
+    sums = [F.sum(cell).alias(cell) for cell in evaluation.CELLS]
+    cells = [
+        f"if(label = {label} AND prediction = {predicted}, step, 0) AS {cell}"
+        for cell, (label, predicted) in evaluation.CELLS.items()
+    ]
 
-    def update_days(batch: DataFrame, batch_id: int) -> None:
-        entered = judged.commit(batch, batch_id)
-        withdrawn = judged.read(matching=entered.select("request_id"), before=batch_id)
-        changes = _cell_changes(entered, +1).unionByName(_cell_changes(withdrawn, -1))
-        days = daily.read(before=batch_id).unionByName(changes).groupBy("day")
-        daily.commit(days.agg(*(F.sum(cell).alias(cell) for cell in evaluation.CELLS)), batch_id)
+    def update_days(steps: DataFrame, batch_id: int) -> None:
+        changes = steps.selectExpr("day", *cells, "true AS touched")
+        days = changes.unionByName(daily.read(before=batch_id), allowMissingColumns=True)
+        totals = days.groupBy("day").agg(*sums, F.max("touched").alias("touched"))
+        daily.commit(totals.where("touched"), batch_id)
 
     answers = responses.scored_requests(requests, models.load()).select(
         "request_id",
         utc_day("received_at").alias("day"),
         is_flagged(F.col("score")).cast("int").alias("prediction"),
     )
-    decisions = verdicts.where(labels.has_class() & F.col("request_id").isNotNull()).select(
-        "request_id", ranked_verdict().alias("verdict")
+    decisions = _without_overturned(verdicts).select(
+        "request_id", labels.ranked_verdict().alias("verdict")
     )
-    matched = (
+    this_batch = F.current_timestamp()
+    arrival = F.struct(this_batch.alias("batch"), "day", "prediction", "verdict")
+    touched = (
         answers.unionByName(decisions, allowMissingColumns=True)
+        .select("request_id", arrival.alias("arrival"))
         .groupBy("request_id")
-        .agg(
-            F.max("day").alias("day"),
-            F.max("prediction").alias("prediction"),
-            F.max("verdict")["label"].alias("label"),
-        )
-        .dropna()
+        .agg(F.collect_set("arrival").alias("arrivals"))
     )
-    return run.for_each_batch(matched, update_days)
+    earlier = F.filter("arrivals", lambda one: one["batch"] != this_batch)
+    steps = F.array(_standing(earlier, -1), _standing(F.col("arrivals"), +1))
+    return run.for_each_batch(touched.select(F.inline(steps)).dropna(), update_days)

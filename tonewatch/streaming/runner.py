@@ -1,5 +1,6 @@
 """What all streaming jobs share: their input, their locations and how they are started."""
 
+import threading
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Self
@@ -7,10 +8,9 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
-from tonewatch.sources import storage, tables
+from tonewatch.sources import csv_lines, storage, tables
 
 # Bounds a batch, so that a backlog is worked off in steps and none of it is skipped.
 MAX_BATCH_BYTES = 32 << 30
@@ -25,6 +25,9 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A stream copies the session's settings as it starts, so starts must not overlap.
+_STARTING = threading.Lock()
+
 
 def _new_files(spark: SparkSession) -> DataStreamReader:
     return spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=MAX_BATCH_BYTES)
@@ -36,10 +39,8 @@ def read_arrivals(spark: SparkSession, inbox: str, table: str) -> DataFrame:
 
 
 def read_arriving_csv(spark: SparkSession, inbox: str) -> DataFrame:
-    """The CSV files that appear anywhere under ``inbox`` as uploads; the id is the path's hash."""
-    files = _new_files(spark).text(inbox, wholetext=True)
-    file_id = F.xxhash64("_metadata.file_path").alias("file_id")
-    return files.select(file_id, F.col("value").alias("csv_text"))
+    """The lines of the CSV files that appear anywhere under ``inbox``."""
+    return csv_lines.with_origin(_new_files(spark).options(**csv_lines.LINE_OPTIONS).text(inbox))
 
 
 def first_deliveries(rows: DataFrame, key: str) -> DataFrame:
@@ -90,8 +91,14 @@ class StreamRun:
         return self._start(rows.sparkSession, writer)
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-        for setting, value in STATE_DEFAULTS.items():
-            if spark.conf.get(setting, None) is None:
-                spark.conf.set(setting, value)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+        writer.option("checkpointLocation", self.checkpoint).trigger(**trigger)
+        with _STARTING:
+            unset = [name for name in STATE_DEFAULTS if spark.conf.get(name, None) is None]
+            try:
+                for name in unset:
+                    spark.conf.set(name, STATE_DEFAULTS[name])
+                return writer.start()
+            finally:
+                for name in unset:
+                    spark.conf.unset(name)

@@ -1,106 +1,81 @@
 """Flagging users who write several toxic comments within a short time."""
 
-from dataclasses import dataclass
-from datetime import timedelta
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tonewatch.functions.clock import micros, period_start
 from tonewatch.functions.decisions import is_flagged
-from tonewatch.operators import ordering, responses
+from tonewatch.operators import responses
+from tonewatch.operators.blocking import StrikeRule
+from tonewatch.session import ship_library
 from tonewatch.sources import storage
 from tonewatch.sources.batch_tables import UpsertTable
 from tonewatch.sources.model_store import ModelStore
 from tonewatch.streaming.runner import StreamRun, first_deliveries
 
-_BLOCK_SCHEMA = "user_id bigint, blocked_at timestamp, n_strikes bigint"
-
-# A user's record adds the ``times`` of the strikes that can still decide when the user is blocked.
-RECORD_SCHEMA = f"{_BLOCK_SCHEMA}, times array<timestamp>"
-
-
-@dataclass(frozen=True)
-class StrikeRule:
-    """A user is blocked by the first strike that makes ``strikes`` within less than ``period``."""
-
-    strikes: int = 3
-    period: timedelta = timedelta(hours=24)
-
-    def __post_init__(self) -> None:
-        if self.strikes < 1 or self.period <= timedelta(0):
-            raise ValueError("a strike rule needs at least one strike and a positive period")
-
-    def updated_records(self, records: DataFrame, strikes: DataFrame) -> DataFrame:
-        """The users' ``records`` with new ``strikes`` (``user_id``, ``sent_at``) worked in.
-
-        A late strike can only move a block earlier, so the strikes after the blocking one are just
-        counted. A record thus holds at most ``strikes`` times for each period.
-        """
-        counts = strikes.groupBy("user_id").agg(F.count("*").alias("n_strikes"))
-        times = self._decisive(strikes).select("user_id", F.array("sent_at").alias("times"))
-        breaking = F.nullifzero(F.array_position(F.transform("times", self._breaks_rule), True))
-        return (
-            records.unionByName(counts, allowMissingColumns=True)
-            .unionByName(times, allowMissingColumns=True)
-            .groupBy("user_id")
-            .agg(
-                F.sum("n_strikes").alias("n_strikes"),
-                F.sort_array(F.flatten(F.collect_list("times"))).alias("times"),
-            )
-            .withColumn("nth", breaking.cast("int"))
-            .select(
-                "user_id",
-                F.element_at("times", F.col("nth")).alias("blocked_at"),
-                "n_strikes",
-                F.slice("times", 1, F.coalesce("nth", F.size("times"))).alias("times"),
-            )
-        )
-
-    def _decisive(self, strikes: DataFrame) -> DataFrame:
-        """The strikes that can ever decide when a user is blocked.
-
-        Time is cut into stretches of one period. A stretch's first ``strikes`` strikes already
-        block the user, so its later ones cannot matter, whatever else arrives. Even a user with a
-        third of all traffic is left with a few rows a day.
-        """
-        stretches = strikes.withColumn("stretch", period_start("sent_at", self.period))
-        return ordering.top_rows(stretches, ["user_id", "stretch"], ["sent_at"], self.strikes, "n")
-
-    def _breaks_rule(self, at: Column, position: Column) -> Column:
-        first_of_series = F.get("times", position - (self.strikes - 1))
-        return F.unix_micros(at) - F.unix_micros(first_of_series) < micros(self.period)
+# A user's number of strikes, and the times of those that can still decide about a block.
+_RECORD = "n_strikes bigint, times array<bigint>"
 
 
 def block_table(spark: SparkSession, output: str) -> UpsertTable:
     """The output of ``flag_users``."""
     path = storage.join_path(output, "blocked_users")
-    return UpsertTable(spark, path, _BLOCK_SCHEMA, ["user_id"])
+    schema = "user_id bigint, blocked_at timestamp, n_strikes bigint"
+    return UpsertTable(spark, path, schema, ["user_id"])
 
 
-def flag_users(
-    requests: DataFrame, models: ModelStore, run: StreamRun, rule: StrikeRule | None = None
-) -> StreamingQuery:
-    """Upsert users into the block table as soon as their flagged requests break the rule.
+def blocked_users(strikes: DataFrame, rule: StrikeRule) -> DataFrame:
+    """From a stream of strikes (``user_id``, ``sent_at``), each blocked user whose record changes.
 
-    The table ``strikes`` holds one small record for each user, and a batch rewrites only the
-    records of its own users.
+    The records are kept in Spark's state store, so a batch touches only those of its own users.
+    Strikes are reduced to records before they are shuffled, which makes a very busy user harmless.
     """
-    spark, rule = requests.sparkSession, rule or StrikeRule()
-    blocked = block_table(spark, run.output)
-    path = storage.join_path(run.output, "strikes")
-    records = UpsertTable(spark, path, RECORD_SCHEMA, ["user_id"])
+    ship_library(strikes.sparkSession)
+
+    def as_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            by_user = batch.sort_by("user_id")
+            users, counts = np.unique(by_user["user_id"].to_numpy(), return_counts=True)
+            times = np.split(by_user["time"].to_numpy(), np.cumsum(counts)[:-1])
+            kept = [rule.decisive(own)[0] for own in times]
+            yield pa.record_batch({"user_id": users, "n_strikes": counts, "times": kept})
+
+    def update(
+        user: tuple[int], records: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        n_strikes, times = state.get if state.exists else (0, [])
+        is_blocked = False
+        for part in records:
+            n_strikes += int(part["n_strikes"].sum())
+            merged = np.concatenate([np.array(times, np.int64), *part["times"]])
+            times, is_blocked = rule.decisive(merged)
+        state.update((n_strikes, times.tolist()))
+        if is_blocked:
+            yield pd.DataFrame({"user_id": user, "time": times[-1:], "n_strikes": [n_strikes]})
+
+    timed = strikes.select("user_id", F.unix_micros("sent_at").alias("time"))
+    by_user = timed.mapInArrow(as_records, f"user_id bigint, {_RECORD}").groupBy("user_id")
+    result = "user_id bigint, time bigint, n_strikes bigint"
+    blocked = by_user.applyInPandasWithState(
+        update, result, _RECORD, "update", GroupStateTimeout.NoTimeout
+    )
+    return blocked.select("user_id", F.timestamp_micros("time").alias("blocked_at"), "n_strikes")
 
-    def judge_users(batch: DataFrame, batch_id: int) -> None:
-        with storage.cached(batch):
-            earlier = records.read(matching=batch.select("user_id").distinct(), before=batch_id)
-            users = records.commit(rule.updated_records(earlier, batch), batch_id)
-        blocked.commit(users.where(F.col("blocked_at").isNotNull()), batch_id)
 
+def flag_users(
+    requests: DataFrame, models: ModelStore, run: StreamRun, rule: StrikeRule = StrikeRule()
+) -> StreamingQuery:
+    """Upsert users into the block table as soon as their flagged requests break the rule."""
     strikes = (
         responses.scored_requests(requests.dropna(subset=["user_id", "sent_at"]), models.load())
         .where(is_flagged(F.col("score")))
         .select("request_id", "user_id", "sent_at")
     )
-    return run.for_each_batch(first_deliveries(strikes, "request_id"), judge_users)
+    blocked = blocked_users(first_deliveries(strikes, "request_id"), rule)
+    return run.for_each_batch(blocked, block_table(requests.sparkSession, run.output).commit)
