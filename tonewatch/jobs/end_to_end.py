@@ -37,17 +37,23 @@ def csv_to_responses(
     return scoring.score_requests(requests, models, output)
 
 
-def label_corpus(comments: DataFrame, settings: ModelSettings, output: str) -> DataFrame:
-    """Train on the labelled part of a corpus, and score every text that did not train.
+def label_corpus(
+    documents: DataFrame, known: DataFrame, settings: ModelSettings, output: str
+) -> DataFrame:
+    """Train on the documents whose ``toxic`` flag is ``known``, and score all that did not train.
 
     Writes ``model`` and ``scores`` inside ``output``. In the scores, ``side`` tells the held-out
-    rows (``test``) from the ``unlabelled`` ones.
+    rows (``test``) from the ``unlabelled`` ones. Texts are scored where they are read, and only
+    the scores are joined with the labels.
     """
-    training_side, _ = splits.train_and_test(comments)
+    training_side, _ = splits.train_and_test(labels.documents_as_comments(documents, known))
     classifier = fit(training_side, settings).classifier
-    ModelStore(comments.sparkSession, storage.join_path(output, "model")).publish(classifier)
-
-    side = F.when(labels.is_usable(), F.col("side")).otherwise("unlabelled").alias("side")
-    rest = splits.by_text(comments).select("comment_id", side, "content").where("side != 'train'")
-    scores = responses.answer_texts(rest, classifier).drop("content")
-    return storage.write_table(scores, storage.join_path(output, "scores"))
+    ModelStore(documents.sparkSession, storage.join_path(output, "model")).publish(classifier)
+
+    texts = splits.by_text(documents.select("doc_id", F.col("text").alias("content")))
+    answers = responses.answer_texts(texts.drop("bucket"), classifier).drop("content")
+    labelled = known.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
+    is_usable = F.col("toxic").isNotNull() & F.col("label").isNotNull()
+    side = F.when(is_usable, F.col("side")).otherwise("unlabelled")
+    sided = answers.join(labelled, "doc_id", "left").withColumn("side", side).drop("toxic")
+    return storage.write_table(sided.where("side != 'train'"), storage.join_path(output, "scores"))

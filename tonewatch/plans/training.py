@@ -183,9 +183,9 @@ def csv_to_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_unlabelled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of the held-out and the unlabelled documents from a model of the labelled ones."""
-    scores = end_to_end.label_corpus(
-        inputs.documents(spark, data_dir),
+    return end_to_end.label_corpus(
+        tables.read_table(spark, data_dir, "documents", spread=True),
+        tables.read_table(spark, data_dir, "labels"),
         inputs.standard_settings(spark, data_dir),
         storage.scratch_path(spark, "corpus"),
     )
-    return scores.withColumnRenamed("comment_id", "doc_id")
