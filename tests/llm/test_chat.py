@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.llm.helpers import executed_plan, runs_python, with_clashing_columns
 from tonewatch.llm import chat
 
-EVENTS = "conv_id bigint, turn bigint, message_id int, seq int, kind string, role string, text string"
+EVENTS = "conv_id bigint, turn int, message_id int, seq int, kind string, role string, text string"
 
 
 def test_deltas_edits_and_regenerations_fold_into_final_messages(spark):

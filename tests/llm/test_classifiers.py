@@ -4,7 +4,6 @@ import math
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.llm.helpers import executed_plan, random_words, with_clashing_columns
 from tonewatch.llm import language, quality, queries

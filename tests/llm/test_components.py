@@ -36,7 +36,7 @@ def test_chains_stars_and_random_links_are_connected_across_tasks(spark, many_pa
 
 
 def test_a_hot_group_gets_its_totals_without_meeting_in_one_task(spark, many_partitions):
-    rows = spark.range(3_000).withColumn("key", F.when(F.col("id") < 2_000, 0).otherwise(F.col("id")))
+    rows = spark.range(3_000).withColumn("key", F.expr("if(id < 2000, 0, id)"))
     totalled = frames.with_group_totals(rows, "key", "id", {"size": F.count("*")})
     assert dict(totalled.groupBy("size").count().collect()) == {2_000: 2_000, 1: 1_000}
     assert "Window" not in executed_plan(totalled)

@@ -39,7 +39,7 @@ def test_empty_tables_give_no_rows(spark, empty_corpus_dir, query):
 
 
 def test_each_stage_removes_its_own_kind_of_document(spark, corpus_dir, tmp_path):
-    stored = {name: pq.read_table(f"{corpus_dir}/{name}.parquet") for name in ("labels", "benchmark")}
+    stored = {one: pq.read_table(f"{corpus_dir}/{one}.parquet") for one in ("labels", "benchmark")}
     documents = pq.read_table(f"{corpus_dir}/documents.parquet")
     good = {row["doc_id"] for row in stored["labels"].to_pylist() if row["quality"]}
     items = stored["benchmark"]["text"].to_pylist()

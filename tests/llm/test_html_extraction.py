@@ -52,7 +52,8 @@ def test_viterbi_and_forward_backward_equal_enumeration():
         filled = (np.arange(8) < length)[:, None]
         single, pairs = crf.expectations(scores[:, None], filled, transitions)
         assert single[:length, 0] == pytest.approx(chances @ labellings)
-        assert pairs[1, 1] == pytest.approx(chances @ (labellings[:, 1:] * labellings[:, :-1]).sum(1))
+        stays_inside = (labellings[:, 1:] * labellings[:, :-1]).sum(axis=1)
+        assert pairs[1, 1] == pytest.approx(chances @ stays_inside)
 
 
 def test_supplied_pages_give_the_blocks_of_their_article(spark, corpus_dir):

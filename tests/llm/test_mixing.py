@@ -71,4 +71,5 @@ def test_the_mix_repeats_whole_rows_whatever_their_columns(spark, monkeypatch, b
     assert mixed.columns == documents.columns
     assert not runs_python(mixed)
     taken = Counter((row.doc_id, row.epoch, row.key) for row in mixed.collect())
-    assert taken == {(one, epoch, "extra"): n for one, n in [(1, 2), (None, 1)] for epoch in range(3)}
+    n_rows = {1: 2, None: 1}
+    assert taken == {(one, epoch, "extra"): n_rows[one] for one in n_rows for epoch in range(3)}

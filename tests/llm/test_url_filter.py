@@ -72,7 +72,8 @@ def test_odd_rules_and_ties(spark):
     ]
     pages = spark.createDataFrame(list(enumerate(["x://b/", "x://c", "x://d/", None])), PAGES)
     judged = judge_urls(pages, spark.createDataFrame(rules, RULES), default="review")
-    assert [row.verdict for row in sorted(judged.collect())] == ["review", "allow", "block", "review"]
+    verdicts = [row.verdict for row in sorted(judged.collect())]
+    assert verdicts == ["review", "allow", "block", "review"]
     unruled = judge_urls(pages, spark.createDataFrame([], RULES))
     assert {(row.rule, row.verdict) for row in unruled.collect()} == {(None, "allow")}
 
