@@ -44,7 +44,7 @@ def _sketch(texts: pa.RecordBatch, settings: JoinSettings) -> pa.RecordBatch:
     return pa.record_batch(columns)
 
 
-def _members(texts: DataFrame, settings: JoinSettings) -> DataFrame:
+def _members(texts: DataFrame, settings: JoinSettings, scratch: storage.Scratch) -> DataFrame:
     """Each id with its representative; only representatives that have words keep a sketch."""
 
     def sketch(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,7 +54,7 @@ def _members(texts: DataFrame, settings: JoinSettings) -> DataFrame:
     by_id = texts.mapInArrow(sketch, _SKETCHED).groupBy("id").agg(described).select("id", "text.*")
     stands_for_text = (F.col("id") == F.col("representative")) & (F.col("n_shingles") > 0)
     own = F.when(stands_for_text, F.col("sketch"))
-    return components.with_copies(by_id).withColumn("sketch", own)
+    return components.with_copies(scratch.materialize(by_id)).withColumn("sketch", own)
 
 
 def _plan_tiles(candidates: DataFrame, members: DataFrame, scratch: storage.Scratch) -> DataFrame:
@@ -145,7 +145,7 @@ def similar_documents(
             yield _verify(whole, settings)
 
     with storage.Scratch(documents.sparkSession, "jaccard-join") as scratch:
-        members = scratch.materialize(_members(texts, settings))
+        members = scratch.materialize(_members(texts, settings, scratch))
         sketched = members.dropna(subset="sketch").select("id", "sketch")
         plan = _plan_tiles(candidate_groups(sketched, settings, scratch), members, scratch)
         wanted = frames.broadcast_if_small(scratch.materialize(plan))
