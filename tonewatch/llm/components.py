@@ -87,10 +87,6 @@ def _relink(links: pa.RecordBatch) -> pa.RecordBatch:
     ).filter(own | ~needless)
 
 
-def _relink_each_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    yield from map(_relink, filter(len, batches))
-
-
 def _relink_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if held := list(batches):
         yield _relink(pa.concat_batches(held))
@@ -102,22 +98,24 @@ def connected_components(links: DataFrame, scratch: storage.Scratch) -> DataFram
     Nodes are dealt to parts by a hash, and in each pass a part shortens the links of its nodes. The
     passes grow with the logarithm of the longest chain. They end when no node has two parents, and
     only roots have children in other parts: each part then sees the roots of all its nodes.
+
+    In the first pass a link goes only to the part of its greater end. However many links lead to a
+    root, it is then left with one from each part.
     """
     n_parts = frames.partition_count(links)
+    parts = {f"{end}_part": F.pmod(F.hash(end), n_parts) for end in ("node", "parent")}
 
-    def addressed(rows: DataFrame, owner: Column) -> DataFrame:
-        parts = {f"{end}_part": F.pmod(F.hash(end), n_parts) for end in ("node", "parent")}
-        ends = rows.where(F.col("node") > F.col("parent")).select("node", "parent")
-        return ends.withColumns(parts).withColumn("owner", owner)
+    def shortened(rows: DataFrame, owner: Column, task: str) -> DataFrame:
+        ends = rows.where(F.col("node") > F.col("parent")).select("node", "parent").distinct()
+        sent = ends.withColumns(parts).withColumn("owner", owner).repartitionById(n_parts, task)
+        return sent.mapInArrow(_relink_part, _RELINKED)
 
     ends = links.columns
     ordered = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
-    # Before any shuffle, this takes most links away from a node that has very many.
-    relinked = addressed(ordered, F.lit(_NO_OWNER)).mapInArrow(_relink_each_batch, _RELINKED)
+    relinked = shortened(ordered, F.lit(_NO_OWNER), "node_part")
+    both_parts = F.explode(F.array_distinct(F.array(*parts)))
     while True:
-        sent = addressed(relinked, F.explode(F.array_distinct(F.array("node_part", "parent_part"))))
-        shorter = sent.repartitionById(n_parts, "owner").mapInArrow(_relink_part, _RELINKED)
-        relinked = scratch.materialize(shorter)
+        relinked = scratch.materialize(shortened(relinked, both_parts, "owner"))
         if not relinked.where("unsettled").count():
             return relinked.where(F.col("component").isNotNull()).select("node", "component")
 
