@@ -1,7 +1,7 @@
 """The Spark session; cluster sizing is left to ``spark-submit``."""
 
+import io
 import os
-import tempfile
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Mapping
@@ -14,6 +14,8 @@ from pyspark import inheritable_thread_target
 from pyspark.errors import PySparkRuntimeError
 from pyspark.sql import SparkSession
 
+from tonewatch.sources import storage
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -31,8 +33,7 @@ _LOCAL_SETTINGS = {
 
 CONCURRENT_JOBS = 4
 
-# For each context that was sent the library, the folder of the archive; it lasts as long.
-_archives = weakref.WeakKeyDictionary()
+_contexts_with_library = weakref.WeakSet()
 
 
 def open_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -51,14 +52,16 @@ def ship_library(spark: SparkSession) -> None:
     A library that was itself loaded from an archive came with ``--py-files``, and is there already.
     """
     context, package = spark.sparkContext, Path(__file__).parent
-    if context in _archives or not package.is_dir():
+    if context in _contexts_with_library or not package.is_dir():
         return
-    _archives[context] = tempfile.TemporaryDirectory()
-    path = Path(_archives[context].name, f"{package.name}-library.zip")
-    with zipfile.ZipFile(path, "w", strict_timestamps=False) as archive:
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w", strict_timestamps=False) as archive:
         for module in package.rglob("*.py"):
             archive.write(module, module.relative_to(package.parent))
-    context.addPyFile(str(path.resolve()))
+    path = f"{storage.scratch_path(spark, package.name)}.zip"
+    storage.write_new_file(spark, path, packed.getvalue())
+    context.addPyFile(path)
+    _contexts_with_library.add(context)
 
 
 def side_by_side(

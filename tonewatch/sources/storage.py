@@ -4,7 +4,7 @@ import operator
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from datetime import datetime
 from functools import reduce
 from typing import Any, NamedTuple, Self
@@ -76,6 +76,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def write_new_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file; fails if there is one already."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Move a file or folder to a new name on the same file system."""
     file_system, location = _locate(spark, source)
