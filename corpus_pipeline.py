@@ -4,10 +4,12 @@ Each stage takes the documents that the one before kept, and is written as Parqu
 lost executor costs no more than a part of the current stage.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tonewatch.llm import decontamination, jaccard_join, language, mixing, queries
-from tonewatch.session import ship_library
+from tonewatch.session import open_session, ship_library
 from tonewatch.sources import storage
 
 
@@ -60,3 +62,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = scratch.materialize(stage(spark, docs, sf_dir))
         return storage.materialize(last_stage(spark, docs, sf_dir), "corpus-mix")
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="a folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("output", help="a new folder for the mix")
+    given = parser.parse_args()
+    run(open_session("corpus pipeline"), given.data_dir).write.parquet(given.output)
+
+
+if __name__ == "__main__":
+    main()
