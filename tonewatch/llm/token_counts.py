@@ -9,8 +9,8 @@ prefix in one pass, and where to cut a text for a budget is then a look-up in th
 import json
 import os
 from array import array
-from collections.abc import Iterator, Sequence
-from functools import lru_cache
+from collections.abc import Callable, Hashable, Iterator, Sequence
+from functools import lru_cache, partial
 from operator import sub
 from pathlib import Path
 
@@ -26,7 +26,8 @@ from tonewatch.sources import storage
 
 MAX_TOKENIZER_BYTES = 64 << 20
 
-_CACHE_ENTRIES = 1 << 18
+# About 200 MB of remembered answers in a Python worker.
+_MAX_REMEMBERED = 1 << 20
 
 # A *unit* is one piece of the byte-level splitting rule with all white space before it. Cutting a
 # text never changes the units before the cut, so the counts within a unit can be remembered.
@@ -67,42 +68,66 @@ def _differences(counts: list[int]) -> bytes:
     return array("h", map(sub, counts[1:], counts)).tobytes()
 
 
+class _Answers(dict):
+    """A function as a dictionary that fills itself, which is far quicker to ask than to call."""
+
+    __slots__ = ("_compute", "_counter")
+
+    def __init__(self, counter: "PrefixCounter", compute: Callable) -> None:
+        self._counter, self._compute = counter, compute
+
+    def __missing__(self, question: Hashable) -> object:
+        self._counter.n_remembered += 1
+        answer = self[question] = self._compute(question)
+        return answer
+
+
 class PrefixCounter:
     """The dynamic programme for one tokenizer, with caches of a bounded size."""
 
     def __init__(self, definition: str) -> None:
         tokenizer = Tokenizer.from_str(definition)
         self._merge = tokenizer.model.tokenize
-        self._tokens = set(tokenizer.get_vocab(with_added_tokens=False))
+        self._tokens = {token: token for token in tokenizer.get_vocab(with_added_tokens=False)}
         self._beginnings = {token[:n] for token in self._tokens for n in range(len(token) + 1)}
         added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         longest_first = map(regex.escape, sorted(added, key=len, reverse=True))
         self._special = regex.compile(f"({'|'.join(longest_first) or '(?!)'})")
-        remembered = lru_cache(_CACHE_ENTRIES)
-        self._endings, self._fits = remembered(self._endings), remembered(self._fits)
-        self._unit_steps = remembered(self._unit_steps)
+        self._forget()
+
+    def _forget(self) -> None:
+        self.n_remembered = 0
+        self._moves = _Answers(self, lambda tail: _Answers(self, partial(self._move, tail)))
+        self._fitting = _Answers(self, lambda token: _Answers(self, partial(self._fits, token)))
+        self._steps_of = _Answers(self, self._unit_steps)
+
+    def _move(self, tail: str, byte: int) -> tuple[_Answers, list[tuple[int, str, _Answers]]]:
+        """After one more byte: the moves from there, and the tokens that end there, longest first.
 
-    def _endings(self, tail: str) -> tuple[str, list[str]]:
-        """The longest ending of ``tail`` that may grow into a token, and those that are tokens."""
+        ``tail`` is the longest ending of the text so far that may still grow into a token. A token
+        comes with its start, counted back from the end, and with the tokens that it fits after.
+        """
+        tail += chr(_SPELLING.get(byte, byte))
         while tail not in self._beginnings:
             tail = tail[1:]
-        return tail, [tail[start:] for start in range(len(tail)) if tail[start:] in self._tokens]
+        ending = filter(None, (self._tokens.get(tail[start:]) for start in range(len(tail))))
+        return self._moves[tail], [(-len(token), token, self._fitting[token]) for token in ending]
 
-    def _fits(self, before: str, token: str) -> bool:
+    def _fits(self, token: str, before: str) -> bool:
         merged = [found.value for found in self._merge(before + token)]
         return merged == ([before, token] if before else [token])
 
     def _piece_counts(self, piece: str) -> list[int]:
         """The count after each number of characters, from 0, of a piece that is merged as one."""
-        encoded, endings, fits = piece.encode(), self._endings, self._fits
-        last_tokens, counts, tail = [""], [0], ""
-        for byte in encoded.decode("latin-1").translate(_SPELLING):
-            tail, candidates = endings(tail + byte)
-            for token in candidates:
-                if fits(last_tokens[-len(token)], token):
+        encoded, moves = piece.encode(), self._moves[""]
+        last_tokens, counts = [""], [0]
+        for byte in encoded:
+            moves, candidates = moves[byte]
+            for start, token, fits_after in candidates:
+                if fits_after[last_tokens[start]]:
+                    counts.append(counts[start] + 1)
+                    last_tokens.append(token)
                     break
-            counts.append(counts[-len(token)] + 1)
-            last_tokens.append(token)
         if len(encoded) == len(piece):
             return counts
         before_each_byte = zip(counts, encoded + b" ", strict=True)
@@ -112,6 +137,8 @@ class PrefixCounter:
         """How much each character of a unit changes the count, as 16-bit integers."""
         n_blank = _LEADING_SPACE.match(unit).end()
         blank, body = unit[:n_blank], unit[n_blank:]
+        if blank == " ":
+            return _differences(self._piece_counts(unit))
         counts = self._piece_counts(blank)
         # Once anything follows, the last white space leaves its run: a space joins what follows.
         if blank.endswith(" "):
@@ -125,7 +152,10 @@ class PrefixCounter:
         return _differences(counts + [before + count for count in after])
 
     def _steps(self, text: str) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self._unit_steps, _UNIT.findall(text))), np.int16)
+        if self.n_remembered > _MAX_REMEMBERED:
+            self._forget()
+        steps = map(self._steps_of.__getitem__, _UNIT.findall(text))
+        return np.frombuffer(b"".join(steps), np.int16)
 
     def prefix_counts(self, text: str) -> np.ndarray:
         """At position n, the number of tokens of the first n characters encoded on their own."""
