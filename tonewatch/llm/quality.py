@@ -28,6 +28,9 @@ _END_OF_TEXT = 1 << _BITS
 _REPEATED_WORD = _END_OF_TEXT + 1
 N_FEATURES = _REPEATED_WORD + 1
 
+# A repetition counts several times, or it would be lost among the n-grams of its word.
+_REPETITION_COUNT = 4
+
 MAX_DIMENSION = 64
 
 
@@ -74,9 +77,10 @@ def _pair_features(words: batches.Words) -> tuple[np.ndarray, np.ndarray]:
     """The row and the feature of each pair of neighbouring words."""
     hashes = words.hashes[words.entry]
     features = _bucket(hashes[:-1] * batches.MULTIPLIER_64 + hashes[1:])
-    features[hashes[:-1] == hashes[1:]] = _REPEATED_WORD
-    inside = words.row[:-1] == words.row[1:]
-    return words.row[1:][inside], features[inside]
+    is_repeated = hashes[:-1] == hashes[1:]
+    features[is_repeated] = _REPEATED_WORD
+    counts = (words.row[:-1] == words.row[1:]) * np.where(is_repeated, _REPETITION_COUNT, 1)
+    return np.repeat(words.row[1:], counts), np.repeat(features, counts)
 
 
 def bag_of(text: str) -> Bag:
