@@ -32,6 +32,16 @@ LAYOUTS = {
     f"<ul><li><a>Home</a><li><a>Shop</a></ul><div><p>{PROSE}<p>Yes.<p>{PROSE}</div><div>© Us": (
         f"{PROSE}\n\nYes.\n\n{PROSE}"
     ),
+    f"<div class=a1><p>{PROSE}</div><div class=a2><h2>Title</h2><p>{PROSE}<ul><li>one</ul>"
+    f"<p>{PROSE}</div><div class=a3><div><b>Ann</b><p>{PROSE}</div><div><b>Bo</b><p>{PROSE}": (
+        f"Title\n\n{PROSE}\n\none\n\n{PROSE}"
+    ),
+    f"<table><tr><td><a>Home</a><td>{PROSE}<br><br>{PROSE}<tr><td>Call us today.</table>": (
+        f"{PROSE}\n\n{PROSE}"
+    ),
+    f"<div><a>Home</a></div><div><div>{PROSE}</div><div>{PROSE}</div><div>{PROSE}</div></div>Hi": (
+        f"{PROSE}\n\n{PROSE}\n\n{PROSE}"
+    ),
     "<article>" + "<div>" * 20_000 + "deep</i></span>": "deep",
     "<article>" + "<p>again" * 20_000: "\n\n".join(["again"] * 20_000),
     "<ARTICLE><P title='a>b'>1 < 2<svg/> holds" + "<a x" * 100_000: "1 < 2 holds",
@@ -65,6 +75,14 @@ def test_supplied_pages_give_the_blocks_of_their_article(spark, corpus_dir):
         assert (row.text, row.n_chars) == (expected, len(expected))
 
 
+def test_training_alone_extracts_held_out_pages(spark, corpus_dir):
+    pages = queries.read(spark, corpus_dir, "pages")
+    model = html_extraction.fit(pages.where("page_id % 2 = 0"), prior_strength=0)
+    held_out = pages.where("page_id % 2 = 1").join(queries.page_texts(spark, corpus_dir), "page_id")
+    rows = held_out.select("text", html_extraction.main_text(model)).collect()
+    assert rows and all(expected == found for expected, found in rows)
+
+
 def test_layouts_that_training_never_showed(spark, corpus_dir):
     model = html_extraction.fit(queries.read(spark, corpus_dir, "pages"))
     pages = with_clashing_columns(spark.createDataFrame(zip(LAYOUTS), "html string"))

@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from html import unescape
+from itertools import count
 from typing import NamedTuple
 
 # Elements by their part in the layout of a page.
@@ -41,14 +42,17 @@ _ARTICLE_NAMES = frozenset(("article", "entry", "post", "story"))
 # How closely the markup around a block points to the main text.
 NO_LANDMARK, IN_MAIN, IN_ARTICLE = range(3)
 
+_HOLDERS = 6
+
 # Classes such as "has-sidebar" or "tag-social" describe an element without naming it.
 _DESCRIBING_CLASS = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
-# A comment, an element of raw text, a tag or a declaration. Whatever is opened also matches when it
-# is never closed, so that broken pages take linear time and raise nothing.
+# A comment, several line breaks, an element of raw text, a tag or a declaration. Whatever is opened
+# also matches when it is never closed, so that broken pages take linear time and raise nothing.
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
+    | (?P<gap>(?:<br\s*+/?>\s*+){2,}+)
     | <(?P<raw>script|style|textarea|title)(?=[\s>]).*?(?:</(?P=raw)\b[^>]*+>?|\Z)
     | <(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<rest>(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>?
     | <[!?/][^>]*+>?""",
@@ -61,12 +65,16 @@ _DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
 class Place(NamedTuple):
-    """What the open elements say about the text inside them."""
+    """What the open elements say about the text inside them.
+
+    ``holders`` numbers the nearest few block-level elements, from the innermost outwards.
+    """
 
     block_tag: str = "body"
     ancestors: frozenset[str] = frozenset()
     landmark: int = NO_LANDMARK
     is_furniture: bool = False
+    holders: tuple[int, ...] = (0,)
 
 
 class Block(NamedTuple):
@@ -77,7 +85,7 @@ class Block(NamedTuple):
     place: Place
 
 
-def _place_inside(outer: Place, tag: str, attributes: dict[str, str]) -> Place:
+def _place_inside(outer: Place, tag: str, attributes: dict[str, str], number: int) -> Place:
     names = {tag}
     if attributes and tag != "body":
         given = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
@@ -87,8 +95,8 @@ def _place_inside(outer: Place, tag: str, attributes: dict[str, str]) -> Place:
     is_furniture = outer.is_furniture or is_page_header or bool(names & _FURNITURE_NAMES)
     # Whatever holds the main element is a frame around the whole page, however it is named.
     is_main = "main" in (tag, attributes.get("role"))
-    ancestors = outer.ancestors | {outer.block_tag}
-    return Place(tag, ancestors, max(own, outer.landmark), is_furniture and not is_main)
+    ancestors, holders = outer.ancestors | {outer.block_tag}, (number, *outer.holders)[:_HOLDERS]
+    return Place(tag, ancestors, max(own, outer.landmark), is_furniture and not is_main, holders)
 
 
 class _Element(NamedTuple):
@@ -104,6 +112,7 @@ class _BlockReader:
         self.blocks: list[Block] = []
         self._open = [_Element("", Place(), False)]
         self._n_open = Counter()
+        self._numbers = count(1)
         self._texts: list[str] = []
         self._link_chars = 0
 
@@ -124,7 +133,7 @@ class _BlockReader:
         if tag not in _VOID_TAGS:
             _, place, is_unread = self._open[-1]
             if tag in BLOCK_TAGS:
-                place = _place_inside(place, tag, attributes)
+                place = _place_inside(place, tag, attributes, next(self._numbers))
             style = attributes.get("style", "").replace(" ", "")
             is_unread |= tag in _UNREAD_TAGS or "hidden" in attributes or "display:none" in style
             self._open.append(_Element(tag, place, is_unread))
@@ -146,14 +155,17 @@ class _BlockReader:
 def leaf_blocks(html: str) -> list[Block]:
     """The blocks that show any text, in page order, with character references decoded.
 
-    Missing end tags are implied and stray ones are ignored. A line break is a space.
+    Missing end tags are implied and stray ones are ignored. A line break is a space, and two in a
+    row end a block.
     """
     reader, done = _BlockReader(), 0
     html = _DECIMAL_REFERENCE.sub(r"&#\1", html)
     for markup in _MARKUP.finditer(html):
         reader.add_text(html[done : markup.start()])
         done = markup.end()
-        _, is_end, tag, rest = markup.groups()
+        is_gap, _, is_end, tag, rest = markup.groups()
+        if is_gap:
+            reader.end_block()
         if tag and not is_end:
             given = _ATTRIBUTE.findall(rest)
             reader.open(tag.lower(), {name.lower(): value.strip("\"'") for name, value in given})

@@ -1,10 +1,12 @@
 """Extracts the main text of web pages with a conditional random field over their leaf blocks.
 
-A block's features are its tag, its ancestors' tags, what the markup calls its part of the page, and
-the shape of its text. The chain lets a short line count as main text when its neighbours do. The
-model is fitted on a bounded sample of labelled pages, and extraction is one scan without a shuffle.
+A block's features are its tag, its ancestors' tags, what the markup calls its part of the page,
+whether it lies where most text does, and the shape of its own text. The chain lets a short line
+count as main text when its neighbours do. The model is fitted on a bounded sample of labelled
+pages, and extraction is one scan without a shuffle.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -20,6 +22,7 @@ _LENGTH_CLASSES = 8
 _LINK_CLASSES = 4
 _SENTENCE_ENDS = tuple('.!?"”»。')
 _SECTIONING_TAGS = frozenset(("article", "aside", "footer", "header", "main", "nav", "section"))
+_CONTAINER_TAGS = _SECTIONING_TAGS | {"body", "center", "div", "td"}
 
 # Every feature with the weight that training starts from and is drawn towards. These priors carry
 # the model over layouts that the sample does not show.
@@ -29,6 +32,8 @@ _PRIOR = {
     "part:outside": -8.0,
     "part:inside": 10.0,
     "part:unmarked": 0.0,
+    "densest:False": -3.0,
+    "densest:True": 2.0,
     "sentence:False": 0.0,
     "sentence:True": 0.5,
     "copyright:False": 0.0,
@@ -55,11 +60,23 @@ def _parts(blocks: list[Block]) -> list[str]:
     return list(map(part, places))
 
 
-def _features(block: Block, part: str) -> list[int]:
+def _in_densest(blocks: list[Block]) -> list[bool]:
+    """Which blocks lie in the container that most directly holds the most unlinked text."""
+    masses = defaultdict(float)
+    for text, link_share, place in blocks:
+        containers = place.holders[place.block_tag not in _CONTAINER_TAGS :]
+        for container, share in zip(containers, (1.0, 0.5), strict=False):
+            masses[container] += share * len(text) * (1 - link_share) * (not place.is_furniture)
+    densest = max(masses, key=masses.get, default=None)
+    return [densest in block.place.holders for block in blocks]
+
+
+def _features(block: Block, part: str, in_densest: bool) -> list[int]:
     n_words = block.text.count(" ") + 1
     names = [
         "bias",
         f"part:{part}",
+        f"densest:{in_densest}",
         f"sentence:{block.text.endswith(_SENTENCE_ENDS)}",
         f"copyright:{'©' in block.text}",
         f"length:{min(n_words.bit_length(), _LENGTH_CLASSES - 1)}",
@@ -71,7 +88,7 @@ def _features(block: Block, part: str) -> list[int]:
 
 
 def _chain(blocks: list[Block]) -> crf.Chain:
-    return list(map(_features, blocks, _parts(blocks)))
+    return list(map(_features, blocks, _parts(blocks), _in_densest(blocks)))
 
 
 def _without_markup(block: Block) -> Block:
@@ -80,8 +97,8 @@ def _without_markup(block: Block) -> Block:
     def plain(tag: str) -> str:
         return "div" if tag in _SECTIONING_TAGS else tag
 
-    place = Place(plain(block.place.block_tag), frozenset(map(plain, block.place.ancestors)))
-    return block._replace(place=place)
+    tag, ancestors = plain(block.place.block_tag), frozenset(map(plain, block.place.ancestors))
+    return block._replace(place=Place(tag, ancestors, holders=block.place.holders))
 
 
 def _labels(blocks: list[Block], main_text: str | None) -> list[int]:
@@ -112,13 +129,15 @@ def fit(
     id_column: str = "page_id",
     max_pages: int = 1_000,
     max_chains: int = 10_000,
+    prior_strength: float = 1.0,
 ) -> crf.ChainModel:
     """Learn from at most ``max_pages`` pages, and at most ``max_chains`` runs of 32 blocks in them.
 
     ``main_text_column`` labels a page by its main text, with an empty line between blocks. Where
     there is none, the ``html`` labels itself: the blocks of its article or main element that are
     not marked as furniture are the main text, and a page without such an element is not used.
-    Without any labelled page the model keeps its prior weights.
+    Without any labelled page the model keeps its prior weights; a ``prior_strength`` of 0 lets
+    the labels alone decide. Repeated pages all count, and other columns are ignored.
     """
     main_text = F.col(main_text_column) if main_text_column else F.lit(None).cast("string")
     given = pages.select(
@@ -129,7 +148,8 @@ def fit(
     sample = frames.bounded_sample(given, "id", max_pages)
     examples = sample.mapInArrow(_examples, "chain array<array<bigint>>, labels array<bigint>")
     chosen = examples.orderBy(F.xxhash64("chain", "labels")).limit(max_chains).toArrow()
-    return crf.fit(chosen["chain"].to_pylist(), chosen["labels"].to_pylist(), list(_PRIOR.values()))
+    prior = [prior_strength * weight for weight in _PRIOR.values()]
+    return crf.fit(chosen["chain"].to_pylist(), chosen["labels"].to_pylist(), prior)
 
 
 def main_text(model: crf.ChainModel, html: Column | str = "html") -> Column:
