@@ -4,11 +4,14 @@ Identical vectors are indexed once. The others are dealt to shards by a hash, so
 vectors is spread evenly. Each pair of shards then meets in one task, where either shard's vectors
 query the other's graph. The searches grow as the number of vectors times the number of shards, so
 make the shards as large as an executor's memory allows.
+
+A graph cannot list the partners of a vector in a crowd, so those vectors scan the other shard.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +23,6 @@ from tonewatch.llm import components, hnsw
 from tonewatch.llm.components import LinkTally
 from tonewatch.sources import storage
 
-# A query with this many partners in its beam may have more that the graph does not reach.
-_CROWD = 8
 _CELLS_AT_ONCE = 1 << 21
 
 Pairs = tuple[np.ndarray, np.ndarray]
@@ -58,7 +59,8 @@ def _with_links(shard: pa.Table, settings: SearchSettings) -> pa.Table:
     """Build a shard's graph, and store with each vector its links from the bottom layer up."""
     shuffled = np.random.default_rng(settings.seed).permutation(len(shard))
     nodes = shard.sort_by("id").take(shuffled)
-    graph = hnsw.build(_unit_vectors(nodes["vector"]), settings.degree, settings.build_beam)
+    vectors = _unit_vectors(nodes["vector"])
+    graph = hnsw.build(vectors, settings.degree, settings.build_beam, settings.threshold)
     node = np.concatenate([np.arange(len(layer)) for layer in graph.layers[::-1]])
     links = np.vstack(graph.layers[::-1])[np.argsort(node, kind="stable")]
     starts = np.append(0, np.cumsum(np.bincount(node))) * settings.degree
@@ -77,6 +79,7 @@ class _Shard:
         bottom = np.cumsum(heights) - heights
         layers = [links[bottom[heights > level] + level] for level in range(heights.max())]
         self._graph = hnsw.Graph(self.vectors.astype(np.float32), layers[::-1])
+        self.is_linked = (layers[0] != hnsw.NO_NODE).any(axis=1)
 
     def scan(self, queries: np.ndarray) -> Iterator[Pairs]:
         """All pairs of a query and a partner, by brute force in blocks of a fixed size."""
@@ -101,24 +104,26 @@ class _Shard:
     def audited_beam(self, queries: np.ndarray) -> int:
         """The first beam, by doubling, whose recall against brute force reaches the target.
 
-        Returns 0 if none narrower than the shard does; the queries must then be scanned.
+        Returns 0 once a wider search would compare more vectors than a scan does.
         """
-        audit = self._audit_queries(queries)
-        expected = sum(np.bincount(query, minlength=len(audit)) for query, _ in self.scan(audit))
-        beam = self._settings.first_beam
+        audit, beam = self._audit_queries(queries), self._settings.first_beam
+        expected = sum(
+            np.bincount(query[self.is_linked[partner]], minlength=len(audit))
+            for query, partner in self.scan(audit)
+        )
         while True:
             found = np.bincount(self.search(audit, beam)[0], minlength=len(audit))
-            searched = found < _CROWD
+            searched = found < hnsw.CROWD
             if found[searched].sum() >= self._settings.target_recall * expected[searched].sum():
                 return beam
-            if beam >= len(self.vectors):
-                return 0
             beam *= 2
+            if beam * self._settings.degree > len(self.vectors):
+                return 0
 
     def _audit_queries(self, queries: np.ndarray) -> np.ndarray:
         """Some real queries, and some own vectors turned away almost as far as a link allows."""
         random, count = np.random.default_rng(self._settings.seed), self._settings.audit_queries
-        targets = random.choice(self.vectors, count)
+        targets = self.vectors[random.choice(np.flatnonzero(self.is_linked), count)]
         aside = random.standard_normal(targets.shape)
         aside -= targets * (aside * targets).sum(axis=1, keepdims=True)
         aside /= np.linalg.norm(aside, axis=1, keepdims=True).clip(1e-12)
@@ -126,18 +131,21 @@ class _Shard:
         real = random.choice(queries, min(count, len(queries)), replace=False)
         return np.vstack([real, math.cos(angle) * targets + math.sin(angle) * aside])
 
-    def answer(self, queries: np.ndarray) -> tuple[Pairs, np.ndarray]:
-        """The pairs of an audited search, and which queries need a scan instead."""
-        if beam := self.audited_beam(queries):
-            pairs = self.search(queries, beam)
-            return pairs, np.bincount(pairs[0], minlength=len(queries)) >= _CROWD
-        return tuple(np.empty((2, 0), np.int64)), np.ones(len(queries), bool)
+    def answer(self, asking: Self) -> tuple[Pairs, np.ndarray]:
+        """The pairs of an audited search, and which of the asking vectors need a scan instead."""
+        asked = np.flatnonzero(asking.is_linked)
+        queries = asking.vectors[asked]
+        if not (len(asked) and self.is_linked.any() and (beam := self.audited_beam(queries))):
+            return tuple(np.empty((2, 0), np.int64)), np.ones(len(asking.vectors), bool)
+        query, partner = self.search(queries, beam)
+        n_partners = np.bincount(asked[query], minlength=len(asking.vectors))
+        return (asked[query], partner), ~asking.is_linked | (n_partners >= hnsw.CROWD)
 
 
 def _pairs_between(one: _Shard, other: _Shard) -> Iterator[Pairs]:
     """The links between two shards, each once, whichever of its ends finds it."""
-    forth, in_crowd = other.answer(one.vectors)
-    back, other_in_crowd = (forth, in_crowd) if one is other else one.answer(other.vectors)
+    forth, in_crowd = other.answer(one)
+    back, other_in_crowd = (forth, in_crowd) if one is other else one.answer(other)
     left, right = np.unique(np.hstack([forth, back[::-1]]), axis=1)
     sparse = ~in_crowd[left] & ~other_in_crowd[right]
     yield left[sparse], right[sparse]

@@ -4,6 +4,7 @@ The method is that of Malkov and Yashunin (2018), with many queries taking each
 that NumPy does the work. The vectors must be in random order: a layer is then simply a prefix.
 """
 
+import math
 from typing import NamedTuple
 
 import numpy as np
@@ -11,6 +12,7 @@ import numpy as np
 from tonewatch.llm import batches
 
 NO_NODE = -1
+CROWD = 8
 
 _LAYER_RATIO = 16
 _UPPER_BEAM = 4
@@ -125,8 +127,14 @@ def _link_back(vectors: np.ndarray, links: np.ndarray, inserted: np.ndarray) ->
         targets, sources = targets[~now], sources[~now]
 
 
-def build(unit_vectors: np.ndarray, degree: int, beam: int) -> Graph:
-    """Insert the vectors in order; the links among the first sixteenth form the layer above."""
+def build(
+    unit_vectors: np.ndarray, degree: int, beam: int, crowd_cosine: float = math.inf
+) -> Graph:
+    """Insert the vectors in order; the links among the first sixteenth form the layer above.
+
+    A vector that already has ``CROWD`` nodes within ``crowd_cosine`` is left without links. A crowd
+    would otherwise fill the beam of every search that comes near it, and hide all else.
+    """
     vectors = unit_vectors.astype(np.float32)
     sizes = [len(vectors)]
     while sizes[0] >= 2 * _LAYER_RATIO:
@@ -137,8 +145,11 @@ def build(unit_vectors: np.ndarray, degree: int, beam: int) -> Graph:
         while done < size:
             new = np.arange(done, min(size, done + min(done // 4 + 1, _MAX_INSERTED_AT_ONCE)))
             near = Graph(vectors, [*layers, links[:done]]).search(vectors[new], beam)
+            done += len(new)
+            close = [_cosines(vectors, near[one], vectors[new[one]]) for one in _chunks(len(new))]
+            is_alone = (np.vstack(close) >= crowd_cosine).sum(axis=1) < CROWD
+            new, near = new[is_alone], near[is_alone]
             links[new, : degree // 2] = _diverse(vectors, new, near, degree // 2)
             _link_back(vectors, links, new)
-            done += len(new)
         layers.append(links[:size].copy())
     return Graph(vectors, layers)
