@@ -19,6 +19,14 @@ def test_held_out_languages_are_recognized(spark, corpus_dir):
     assert all(0 <= row.score <= 1 for row in rows)
 
 
+def test_texts_in_no_learned_language_are_rejected(spark, corpus_dir):
+    documents = queries.read(spark, corpus_dir, "documents")
+    model = language.fit(documents)
+    strangers = ["Съешь же ещё этих мягких булок", "吾輩は猫である", "xq7Zk9 wW0jJq kkxxzz"]
+    assert model.keep_identified(spark.createDataFrame(zip(strangers), "text string")).isEmpty()
+    assert model.keep_identified(documents).count() >= 0.998 * documents.count()
+
+
 def test_language_scores_are_the_posteriors_of_naive_bayes(spark):
     def ngrams(text):
         padded = f" {text.lower()} "
@@ -29,12 +37,13 @@ def test_language_scores_are_the_posteriors_of_naive_bayes(spark):
     joint = {}
     for name, seen in {"aa": ngrams("abab ab") * 2, "bb": ngrams("Bébé ba")}.items():
         counts, total = Counter(seen), len(seen) + 0.1 * language.BUCKETS
-        joint[name] = math.prod((counts[ngram] + 0.1) / total for ngram in ngrams("Ba"))
+        joint[name] = 0.5 * math.prod((counts[ngram] + 0.1) / total for ngram in ngrams("Ba"))
     texts = ["Ba", "ab " * 1_000 + "bébé " * 100_000, *ODD_TEXTS]
     documents = with_clashing_columns(spark.createDataFrame(zip(texts), "text string"))
     short, long, *odd = (row[0] for row in documents.select(model.identify()).collect())
     best = max(joint, key=joint.get)
-    assert short == (best, pytest.approx(joint[best] / sum(joint.values()), rel=1e-4))
+    unknown = language.UNKNOWN_ODDS / language.BUCKETS ** len(ngrams("Ba"))
+    assert short == (best, pytest.approx(joint[best] / sum(joint.values(), unknown), rel=1e-4))
     assert long == ("bb", 1.0)
     assert odd == [("und", 0.0)] * len(ODD_TEXTS)
     kept = model.keep_identified(documents, min_score=0.999_999, wanted=("bb",))
@@ -44,7 +53,7 @@ def test_language_scores_are_the_posteriors_of_naive_bayes(spark):
 
 def test_language_ties_go_to_the_first_and_nothing_is_known_without_labels(spark):
     twins = spark.createDataFrame([("b", "same"), ("a", "same")], "lang string, text string")
-    assert twins.select(language.fit(twins).identify()).first()[0] == ("a", 0.5)
+    assert twins.select(language.fit(twins).identify()).first()[0] == ("a", pytest.approx(0.5))
     assert twins.select(language.fit(twins.limit(0)).identify()).first()[0] == ("und", 0.0)
 
 

@@ -27,6 +27,10 @@ _BITS = 18
 BUCKETS = 1 << _BITS
 NGRAM_LENGTHS = range(1, 5)
 
+# The prior odds of a text in none of the learned languages, in which all n-grams are equally
+# likely. Without that rival, the least unlikely language would win such a text with certainty.
+UNKNOWN_ODDS = 0.01
+
 
 def _ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The row and the bucket of each n-gram. Spaces around a text mark the ends of its words."""
@@ -48,6 +52,12 @@ def _log_likelihoods(texts: pa.Array, log_probabilities: np.ndarray) -> np.ndarr
     return totals
 
 
+def _unknown_log_odds(texts: pa.Array) -> np.ndarray:
+    padded_length = pc.utf8_length(texts).to_numpy().astype(np.int64) + 2
+    n_ngrams = sum((padded_length - length + 1).clip(0) for length in NGRAM_LENGTHS)
+    return np.log(UNKNOWN_ODDS) - n_ngrams * np.log(BUCKETS)
+
+
 def _has_letter(texts: pa.Array) -> np.ndarray:
     return pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
 
@@ -63,8 +73,9 @@ class LanguageModel:
     def identify(self, text: Column | str = "text") -> Column:
         """A struct of ``lang_pred``, the likeliest language of the whole text, and its ``score``.
 
-        The score is the posterior probability, and a tie goes to the first language. A text that is
-        null or has no letter gets ``und`` and 0, as does every text if no language was learned.
+        The score is the posterior probability, which is near 0 for a text that resembles no learned
+        language. A tie goes to the first language. A text that is null or has no letter gets
+        ``und`` and 0, as does every text if no language was learned.
         """
         names = np.array([*self.languages, UNDETERMINED], object)
         shared = SparkContext.getOrCreate().broadcast((self.log_priors, self.log_probabilities))
@@ -77,7 +88,8 @@ class LanguageModel:
                 known = _has_letter(texts)
                 joint = (log_priors + _log_likelihoods(texts, log_probabilities))[known]
                 best[known] = joint.argmax(axis=1)
-                score[known] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
+                rivals = np.column_stack([joint, _unknown_log_odds(texts)[known]])
+                score[known] = np.exp(joint.max(axis=1) - np.logaddexp.reduce(rivals, axis=1))
             columns = [pa.array(names[best], pa.string()), pa.array(score)]
             return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
 
