@@ -5,6 +5,7 @@ hashed into one table of learned vectors. Their mean goes through a linear layer
 and punctuation are kept, because they say much about quality.
 """
 
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -62,6 +63,24 @@ class Bag(NamedTuple):
     shares: np.ndarray
 
 
+class _Examples:
+    """Labelled bags in two large buffers, which unlike many small ones go back to the system."""
+
+    def __init__(self) -> None:
+        self.labels: list[int] = []
+        self._features, self._shares, self._bounds = array("i"), array("f"), [0]
+
+    def add(self, bag: Bag, label: int) -> None:
+        self.labels.append(label)
+        self._features.frombytes(bag.features.tobytes())
+        self._shares.frombytes(bag.shares.tobytes())
+        self._bounds.append(len(self._features))
+
+    def bag(self, row: int) -> Bag:
+        own = slice(self._bounds[row], self._bounds[row + 1])
+        return Bag(np.asarray(self._features)[own], np.asarray(self._shares)[own])
+
+
 def _bucket(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> (64 - _BITS)).astype(np.intp)
 
@@ -136,16 +155,17 @@ class QualityModel:
         return score_quality(frames.text_or_empty(text))
 
 
-def descend(bags: list[Bag], labels: list[int], settings: TrainingSettings) -> list[np.ndarray]:
+def _descend(examples: _Examples, settings: TrainingSettings) -> list[np.ndarray]:
     """Fit the embeddings, the output layer and its bias by stochastic gradient descent."""
     random = np.random.default_rng(settings.seed)
     embeddings = np.zeros((N_FEATURES, settings.dimension), np.float32)
     output = random.normal(0, settings.dimension**-0.5, (settings.dimension, len(_LABELS)))
     bias = np.zeros(len(_LABELS))
-    epochs = max(settings.epochs, -(-settings.min_steps // len(bags))) if bags else 0
-    order = [row for _ in range(epochs) for row in random.permutation(len(bags))]
+    labels = examples.labels
+    epochs = max(settings.epochs, -(-settings.min_steps // len(labels))) if labels else 0
+    order = [row for _ in range(epochs) for row in random.permutation(len(labels))]
     for step, row in enumerate(order):
-        features, shares = bags[row]
+        features, shares = examples.bag(row)
         vectors = embeddings.take(features, axis=0)
         mean = shares @ vectors
         logits = mean @ output + bias
@@ -179,22 +199,21 @@ def fit(
     usable = given.where(F.col("label").isin(*_LABELS)).dropna().distinct()
     chosen = F.broadcast(frames.bounded_sample(usable, "id", settings.max_rows))
     texts = documents.select(own_id, frames.text_or_empty("text").alias("text"))
-    examples = texts.join(chosen, "id").withColumn("id", F.xxhash64("id")).distinct()
+    labelled = texts.join(chosen, "id").withColumn("id", F.xxhash64("id")).distinct()
 
     def train(sample: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bags, targets, room = [], [], settings.max_bytes
+        examples, room = _Examples(), settings.max_bytes
         for batch in sample:
             sizes = pc.binary_length(batch["text"]).tolist()
             for text, label, size in zip(batch["text"], batch["label"], sizes, strict=True):
-                if size <= room and len(bags) < settings.max_rows:
+                if size <= room and len(examples.labels) < settings.max_rows:
                     room -= size
-                    bags.append(bag_of(text.as_py()))
-                    targets.append(int(label.as_py()))
-        parts = [part.astype(np.float32).tobytes() for part in descend(bags, targets, settings)]
+                    examples.add(bag_of(text.as_py()), int(label.as_py()))
+        parts = [part.astype(np.float32).tobytes() for part in _descend(examples, settings)]
         yield pa.record_batch({"part": parts})
 
-    in_order = examples.repartition(1).sortWithinPartitions("id", "label", "text")
+    in_order = labelled.repartition(1).sortWithinPartitions("id", "label", "text")
     fitted = in_order.mapInArrow(train, "part binary").toArrow()["part"].to_pylist()
-    parts = [np.frombuffer(part, np.float32) for part in fitted] or descend([], [], settings)
-    embeddings, output, bias = parts
+    parts = [np.frombuffer(part, np.float32) for part in fitted]
+    embeddings, output, bias = parts or _descend(_Examples(), settings)
     return QualityModel(embeddings.reshape(N_FEATURES, -1), output.reshape(-1, len(_LABELS)), bias)
