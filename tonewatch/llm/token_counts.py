@@ -26,8 +26,10 @@ from tonewatch.sources import storage
 
 MAX_TOKENIZER_BYTES = 64 << 20
 
-# About 200 MB of remembered answers in a Python worker.
-_MAX_REMEMBERED = 1 << 20
+# What a Python worker remembers: about 300 MB for both. The moves and fits depend on the vocabulary
+# rather than on the words, so they outlast the units.
+_MAX_UNITS = 1_300_000
+_MAX_MOVES_AND_FITS = 600_000
 
 # A *unit* is one piece of the byte-level splitting rule with all white space before it. Cutting a
 # text never changes the units before the cut, so the counts within a unit can be remembered.
@@ -135,10 +137,10 @@ class PrefixCounter:
 
     def _unit_steps(self, unit: str) -> bytes:
         """How much each character of a unit changes the count, as 16-bit integers."""
+        if unit.removeprefix(" ").isalnum():
+            return _differences(self._piece_counts(unit))
         n_blank = _LEADING_SPACE.match(unit).end()
         blank, body = unit[:n_blank], unit[n_blank:]
-        if blank == " ":
-            return _differences(self._piece_counts(unit))
         counts = self._piece_counts(blank)
         # Once anything follows, the last white space leaves its run: a space joins what follows.
         if blank.endswith(" "):
@@ -152,14 +154,17 @@ class PrefixCounter:
         return _differences(counts + [before + count for count in after])
 
     def _steps(self, text: str) -> np.ndarray:
-        if self.n_remembered > _MAX_REMEMBERED:
+        if self.n_remembered - len(self._steps_of) > _MAX_MOVES_AND_FITS:
             self._forget()
-        steps = map(self._steps_of.__getitem__, _UNIT.findall(text))
+        elif len(self._steps_of) > _MAX_UNITS:
+            self.n_remembered -= len(self._steps_of)
+            self._steps_of.clear()
+        steps = map(self._steps_of.__getitem__, _UNIT.findall(text, concurrent=False))
         return np.frombuffer(b"".join(steps), np.int16)
 
     def prefix_counts(self, text: str) -> np.ndarray:
         """At position n, the number of tokens of the first n characters encoded on their own."""
-        *pairs, rest = self._special.split(text)
+        *pairs, rest = self._special.split(text, concurrent=False)
         steps = [[0]]
         for plain, special in zip(pairs[::2], pairs[1::2], strict=True):
             # A special token is ordinary text until its last character makes it one token.
