@@ -5,6 +5,7 @@ from collections import Counter
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 
 import corpus_pipeline
 from tests.comparing import assert_same_table, run_sql
@@ -38,6 +39,20 @@ def test_empty_tables_give_no_rows(spark, empty_corpus_dir, query):
     assert query(spark, empty_corpus_dir).collect() == []
 
 
+def test_neither_layout_nor_failed_tasks_change_the_mix(spark, corpus_dir):
+    def failing_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("a made-up loss of the executor")
+
+    def mixed(documents):
+        unique = corpus_pipeline.drop_near_duplicates(spark, documents, corpus_dir)
+        return sorted(corpus_pipeline.mix_sources(spark, unique, corpus_dir).collect())
+
+    stored = queries.read(spark, corpus_dir, "documents")
+    assert mixed(stored.repartition(3).mapInArrow(failing_once, stored.schema)) == mixed(stored)
+
+
 def test_each_stage_removes_its_own_kind_of_document(spark, corpus_dir, tmp_path):
     stored = {one: pq.read_table(f"{corpus_dir}/{one}.parquet") for one in ("labels", "benchmark")}
     documents = pq.read_table(f"{corpus_dir}/documents.parquet")

@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tests.llm.helpers import with_clashing_columns
+from tests.llm.helpers import random_words, with_clashing_columns
 from tonewatch.llm import queries, token_counts
 
 DEFINITION = token_counts.read_tokenizer(queries.TOKENIZER)
@@ -30,6 +30,13 @@ def test_every_prefix_has_the_count_of_the_library(text):
     assert COUNTER.prefix_counts(text).tolist() == expected
 
 
+@pytest.mark.parametrize("limit", ["_MAX_UNITS", "_MAX_MOVES_AND_FITS"])
+def test_forgetting_changes_no_count(monkeypatch, limit):
+    monkeypatch.setattr(token_counts, limit, 3)
+    for text in [" ".join(random_words(seed % 3, 20)) for seed in range(6)]:
+        assert COUNTER.prefix_counts(text)[-1] == encoded_length(text)
+
+
 def test_whole_documents_have_the_count_of_the_library(spark, corpus_dir):
     counted = queries.document_tokens(spark, corpus_dir)
     for row in counted.join(queries.read(spark, corpus_dir, "documents"), "doc_id").collect():
