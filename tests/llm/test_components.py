@@ -5,6 +5,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -35,6 +36,24 @@ def test_chains_stars_and_random_links_are_connected_across_tasks(spark, many_pa
     assert sorted(found) == sorted((node, smallest) for node, (smallest, _) in expected.items())
 
 
+def test_more_links_are_dealt_to_more_parts(spark):
+    stars = spark.range(1_000).selectExpr("id", "id % 10 AS centre")
+    with storage.Scratch(spark, "test") as scratch:
+        found = components.connected_components(stars, scratch, links_per_part=200)
+        assert len(found.inputFiles()) == 5
+        assert sorted(found.collect()) == stars.collect()
+
+
+@pytest.mark.parametrize("broadcast_bytes", [frames.MAX_BROADCAST_BYTES, 0])
+def test_a_hot_key_is_looked_up_in_a_table_of_any_size(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    rows = spark.range(900).withColumn("key", F.expr("if(id < 600, 0, nullif(id, 700))"))
+    table = spark.range(1_600).selectExpr("id % 800 AS key", "id AS entry")
+    found = frames.look_up(rows, table, "key", "id")
+    assert sorted(found.collect()) == sorted(rows.join(table, "key").collect())
+    assert ("_salt" in executed_plan(found)) == (broadcast_bytes == 0)
+
+
 def test_a_hot_group_gets_its_totals_without_meeting_in_one_task(spark, many_partitions):
     rows = spark.range(3_000).withColumn("key", F.expr("if(id < 2000, 0, id)"))
     totalled = frames.with_group_totals(rows, "key", "id", {"size": F.count("*")})

@@ -4,6 +4,7 @@ A task reports *findings*: for each row that it linked, the number of partners a
 that it could reach. So a dense group gives one row for each member, never one for each pair.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -47,12 +48,16 @@ class LinkTally:
         merged = smallest_reachable(len(self._ids), self._root[left], self._root[right])
         self._root = merged[self._root]
 
-    def findings(self) -> pa.RecordBatch:
-        """The rows that have links."""
+    def by_row(self) -> pa.RecordBatch:
+        """Every row in its given order, with its number of links and the smallest id in reach."""
         smallest = self._ids.copy()
         np.minimum.at(smallest, self._root, self._ids)
         columns = {"id": self._ids, "n_links": self._n_links, "root": smallest[self._root]}
-        return pa.record_batch(columns).filter(self._n_links > 0)
+        return pa.record_batch(columns)
+
+    def findings(self) -> pa.RecordBatch:
+        """The rows that have links."""
+        return self.by_row().filter(self._n_links > 0)
 
 
 def _relink(links: pa.RecordBatch) -> pa.RecordBatch:
@@ -92,7 +97,9 @@ def _relink_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _relink(pa.concat_batches(held))
 
 
-def connected_components(links: DataFrame, scratch: storage.Scratch) -> DataFrame:
+def connected_components(
+    links: DataFrame, scratch: storage.Scratch, links_per_part: int = 500_000
+) -> DataFrame:
     """Give each ``node`` of a table of two id columns its ``component``, the smallest id in reach.
 
     Nodes are dealt to parts by a hash, and in each pass a part shortens the links of its nodes. The
@@ -101,8 +108,10 @@ def connected_components(links: DataFrame, scratch: storage.Scratch) -> DataFram
 
     In the first pass a link goes only to the part of its greater end. However many links lead to a
     root, it is then left with one from each part.
+
+    A part is held in memory, so there is at least one for every ``links_per_part`` links.
     """
-    n_parts = frames.partition_count(links)
+    n_parts = max(frames.partition_count(links), math.ceil(links.count() / links_per_part))
     parts = {f"{end}_part": F.pmod(F.hash(end), n_parts) for end in ("node", "parent")}
 
     def shortened(rows: DataFrame, owner: Column, task: str) -> DataFrame:

@@ -24,6 +24,10 @@ def text_or_empty(text: Column | str) -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
+def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
+    return rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), _SALTS).cast("int"))
+
+
 def with_group_totals(
     rows: DataFrame,
     key: str,
@@ -37,7 +41,7 @@ def with_group_totals(
     ``spread_by``. Rows with a null key are left out, as are groups whose totals fail ``having``.
     The input is read twice.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), _SALTS).cast("int"))
+    salted = _salted(rows, spread_by)
     groups = salted.groupBy(key).agg(
         F.bit_or(F.expr("shiftleft(1L, _salt)")).alias("_salts"),
         *(total.alias(name) for name, total in totals.items()),
@@ -58,14 +62,31 @@ def _width(name: str, data_type: str) -> Column:
     return F.lit(8)
 
 
+def _is_small(stored: DataFrame) -> bool:
+    row_bytes = sum((_width(*column) for column in stored.dtypes), F.lit(8))
+    [n_bytes] = stored.agg(F.zeroifnull(F.sum(row_bytes))).first()
+    return n_bytes <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Mark a stored table for broadcast if it measures at most ``MAX_BROADCAST_BYTES`` in memory.
 
     A larger one is left to a shuffled join. Columns must be scalars or arrays of numbers.
     """
-    row_bytes = sum((_width(*column) for column in stored.dtypes), F.lit(8))
-    [n_bytes] = stored.agg(F.zeroifnull(F.sum(row_bytes))).first()
-    return F.broadcast(stored) if n_bytes <= MAX_BROADCAST_BYTES else stored
+    return F.broadcast(stored) if _is_small(stored) else stored
+
+
+def look_up(rows: DataFrame, stored: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Join ``rows``, most of which may share a key, with a stored table of any size.
+
+    A small table is broadcast. Otherwise the rows get a salt made of ``spread_by``, and an entry of
+    the table is copied only to the salts that ask for it.
+    """
+    if _is_small(stored):
+        return rows.join(F.broadcast(stored), key)
+    salted = storage.materialize(_salted(rows, spread_by), "look-up")
+    asked = salted.select(key, "_salt").distinct().join(stored, key)
+    return salted.join(asked, [key, "_salt"]).drop("_salt")
 
 
 def without_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
