@@ -5,9 +5,10 @@ from itertools import combinations
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.helpers import classes_of, random_words, with_clashing_columns
-from tonewatch.llm import shingles
+from tonewatch.llm import jaccard_join, shingles, tiles
 from tonewatch.llm.chosen_path import JoinSettings, RecallModel
 from tonewatch.llm.jaccard_join import drop_near_duplicates, similar_documents
 
@@ -20,9 +21,14 @@ def shingle_set(text):
 
 
 def brute_force(texts):
-    sets = {number: found for number, found in enumerate(map(shingle_set, texts)) if found}
-    pairs = combinations(sets, 2)
-    links = [(a, b) for a, b in pairs if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
+    numbers = {}
+    sets = [{numbers.setdefault(one, len(numbers)) for one in shingle_set(text)} for text in texts]
+    bits = {row: sum(1 << number for number in found) for row, found in enumerate(sets) if found}
+
+    def is_link(one, other):
+        return 5 * (one & other).bit_count() >= 4 * (one | other).bit_count()
+
+    links = [(a, b) for a, b in combinations(bits, 2) if is_link(bits[a], bits[b])]
     return classes_of(range(len(texts)), links)
 
 
@@ -48,6 +54,52 @@ def test_crowds_chains_and_shared_passages(spark, many_partitions, small_bucket)
     assert {row.doc_id: (row.class_id, row.n_links) for row in found} == brute_force(texts)
 
 
+@pytest.fixture
+def compared_pairs(monkeypatch):
+    """For each pass over tiles, how many pairs it compares at most."""
+    counts, in_tiles = [], tiles._in_tiles
+
+    def counting(seated):
+        placed = in_tiles(seated)
+        sides = placed.groupBy("tile").agg(
+            F.count_if(F.col("block") <= F.col("partner")),
+            F.count_if(F.col("block") >= F.col("partner")),
+        )
+        counts.append(sum(rows * columns for _, rows, columns in sides.collect()))
+        return placed
+
+    monkeypatch.setattr(tiles, "_in_tiles", counting)
+    return counts
+
+
+def test_a_tight_crowd_is_counted_without_comparing_its_pairs(spark, compared_pairs):
+    draw, words = random.Random(7), random_words("crowd", 400)
+    texts = [" ".join(changed(words, count, draw)) for count in [1] * 500 + [7, 8, 9]]
+    found = similar_documents(spark.createDataFrame(enumerate(texts + texts[:9]), SCHEMA)).collect()
+    assert {row.doc_id: row[1:] for row in found} == brute_force(texts + texts[:9])
+    assert sum(compared_pairs) <= 5 * len(texts)
+
+
+def test_a_loose_crowd_is_dropped_without_comparing_its_pairs(spark, compared_pairs):
+    draw, words = random.Random(8), random_words("crowd", 100)
+    texts = [" ".join(changed(words, count, draw)) for count in [1] * 500 + [2, 3, 4]]
+    kept = drop_near_duplicates(spark.createDataFrame(enumerate(texts), SCHEMA)).collect()
+    assert {row.doc_id for row in kept} == {first for first, _ in brute_force(texts).values()}
+    assert sum(compared_pairs) <= 5 * len(texts)
+
+
+def test_a_pair_in_several_crowds_counts_once(spark, monkeypatch):
+    draw, words = random.Random(9), random_words("crowd", 250)
+    texts = [" ".join(changed(words, draw.choice([1, 1, 2, 4]), draw)) for _ in range(400)]
+    # Every two of three thirds form a group, so that all pairs meet and some meet twice.
+    ids = range(len(texts))
+    met = [(one, group, draw.randrange(9)) for one in ids for group in range(3) if one % 3 != group]
+    groups = spark.createDataFrame(met, "id bigint, group bigint, n_buckets bigint")
+    monkeypatch.setattr(jaccard_join, "_merged_groups", lambda candidates, scratch: groups)
+    found = similar_documents(spark.createDataFrame(enumerate(texts), SCHEMA)).collect()
+    assert {row.doc_id: row[1:] for row in found} == brute_force(texts)
+
+
 def test_odd_rows(spark):
     long_text = " ".join(random_words("long", 250_000))
     texts = [None, None, "", "", " \n", "Two words", "two\t WORDS ", "words two", long_text]

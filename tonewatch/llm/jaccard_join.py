@@ -1,8 +1,11 @@
 """Joins documents whose sets of word shingles are similar, and forms classes of near duplicates.
 
 The corpus is sketched once and identical texts are set aside. ``chosen_path`` then gives groups of
-candidates, and only their texts are compared, exactly and in tiles of a bounded size. A tile
-reports a count and a root for each member, so no step makes a row for each pair.
+candidates, and only their texts are compared, exactly and in ``tiles`` of a bounded size.
+
+A crowd of near copies is not compared pair by pair. Its members first meet one central text, the
+*pivot*. Jaccard distance obeys the triangle inequality, so those within half the allowed distance
+of it, the *core*, are all linked with each other. Only the rest is compared with the whole crowd.
 """
 
 from collections.abc import Iterator
@@ -10,23 +13,15 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tonewatch.llm import batches, components, frames, shingles
+from tonewatch.llm import batches, components, frames, shingles, tiles
 from tonewatch.llm.chosen_path import JoinSettings, candidate_groups
-from tonewatch.llm.components import LinkTally
 from tonewatch.sources import storage
 
 _SKETCHED = "id bigint, version bigint, fingerprint binary, n_shingles bigint, sketch binary"
 
-# A group is cut into blocks, and every two blocks form a tile. More blocks give more tasks, but
-# each is one more copy of the group. So beyond a few, they are added only to bound a tile's memory.
-_FEW_BLOCKS = 16
-_MIN_BLOCK_ROWS = 128
-_MAX_BLOCK_ROWS = 2048
-_MAX_BLOCK_SHINGLES = 1 << 20
-
 
 def _sketch(texts: pa.RecordBatch, settings: JoinSettings) -> pa.RecordBatch:
     found = shingles.shingle(texts["text"], settings.shingle_words)
@@ -57,68 +52,75 @@ def _members(texts: DataFrame, settings: JoinSettings, scratch: storage.Scratch)
     return components.with_copies(scratch.materialize(by_id)).withColumn("sketch", own)
 
 
-def _plan_tiles(candidates: DataFrame, members: DataFrame, scratch: storage.Scratch) -> DataFrame:
-    """For each candidate its ``groups`` in ascending order, and each one's number of ``blocks``.
+def _merged_groups(candidates: DataFrame, scratch: storage.Scratch) -> DataFrame:
+    """A stored table of ``id``, ``group`` and ``n_buckets``, how often the id was found in it.
+
+    Runs find much the same group under different names. So each group takes the smallest name that
+    any of its members has, which merges those without following chains through the corpus.
+    """
+    named = candidates.groupBy("id", F.col("group").alias("name")).count()
+    least = F.min("name").over(Window.partitionBy("id"))
+    stored = scratch.materialize(named.withColumn("least", least))
+    renamed = frames.with_group_totals(stored, "name", "id", {"group": F.min("least")})
+    merged = renamed.groupBy("id", "group").agg(F.sum("count").alias("n_buckets"))
+    return scratch.materialize(merged)
+
+
+def _memberships(groups: DataFrame, members: DataFrame, scratch: storage.Scratch) -> DataFrame:
+    """Add each group's ``size`` and ``pivot``, and the ``home`` of the id and of that pivot.
 
-    Runs find much the same group under different names. So each group first takes the smallest name
-    that any of its members has, which merges those without following chains through the corpus.
+    The pivot is the member found most often, which has the most tokens in common with the others.
+    An id's home is the largest of its groups.
     """
-    named = candidates.groupBy("id").agg(F.collect_set("group").alias("names"))
-    described = named.join(members.select("id", "version", "copies", "n_shingles"), "id")
-    stored = scratch.materialize(described).withColumn("least", F.array_min("names"))
-    by_name = stored.withColumn("name", F.explode("names")).drop("names")
-    renamed = frames.with_group_totals(by_name, "name", "id", {"group": F.min("least")})
-    merged = scratch.materialize(renamed.drop("name", "least").distinct())
-    blocks = F.greatest(
-        F.least(F.ceil(F.count("*") / _MIN_BLOCK_ROWS), F.lit(_FEW_BLOCKS)),
-        F.ceil(F.count("*") / _MAX_BLOCK_ROWS),
-        F.ceil(F.sum("n_shingles") / _MAX_BLOCK_SHINGLES),
-    )
-    cut = frames.with_group_totals(merged, "group", "id", {"blocks": blocks})
-    listed = F.sort_array(F.collect_list(F.struct("group", "blocks")))
-    return cut.groupBy("id", "version", "copies").agg(
-        listed.group.alias("groups"), listed.blocks.alias("blocks")
-    )
-
-
-def _in_tiles(planned: DataFrame) -> DataFrame:
-    """Copy each candidate to the tiles of its block; a group's tiles go to different tasks."""
-    n_tasks, n_blocks = frames.partition_count(planned), F.get("blocks", "rank")
-    by_group = planned.select("*", F.posexplode("groups").alias("rank", "group")).select(
-        "id",
-        "copies",
-        "text",
-        "group",
-        F.slice("groups", 1, F.col("rank")).alias("earlier_groups"),
-        F.pmod(F.xxhash64("id"), n_blocks).alias("block"),
-        F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("partner"),
-    )
-    low, high = F.least("block", "partner"), F.greatest("block", "partner")
-    task = F.pmod(F.hash("group") + F.shiftright(high * (high + 1), 1) + low, n_tasks).cast("int")
-    tiles = by_group.withColumn("tile", F.xxhash64("group", low, high))
-    return tiles.repartitionById(n_tasks, task).sortWithinPartitions("tile", "block")
-
-
-def _verify(tiles: pa.RecordBatch, settings: JoinSettings) -> pa.RecordBatch:
-    """Compare the texts of each tile exactly. A pair counts only in the first group it shares."""
-    sets = shingles.shingle_sets(tiles["text"], settings.shingle_words)
-    sizes = np.array([len(one) for one in sets])
-    earlier = tiles["earlier_groups"].to_numpy(zero_copy_only=False)
-    block, partner = tiles["block"].to_numpy(), tiles["partner"].to_numpy()
-    links = []
-    for tile in batches.runs(tiles["tile"].to_numpy()):
-        rows = slice(0, np.count_nonzero(block[tile] <= partner[tile]))
-        columns = slice(np.count_nonzero(block[tile] < partner[tile]), None)
-        shared = shingles.overlaps(sets[tile], rows, columns)
-        either = sizes[tile][rows, None] + sizes[tile][columns] - shared
-        is_link = shared / either >= settings.threshold
-        if any(map(len, earlier[tile])):
-            is_link &= shingles.overlaps(earlier[tile], rows, columns) == 0
-        pairs = np.argwhere(is_link) + (tile.start, tile.start + columns.start)
-        links.append(pairs[pairs[:, 0] < pairs[:, 1]].astype(np.int32))
-    tally = LinkTally(tiles["id"].to_numpy(), tiles["copies"].to_numpy())
-    tally.add(*np.vstack(links).T)
-    return tally.findings()
+    totals = {"size": F.count("*"), "pivot": F.max_by("id", F.struct("n_buckets", "id"))}
+    sized = frames.with_group_totals(groups, "group", "id", totals)
+    described = sized.join(members.select("id", "version", "copies", "n_shingles"), "id")
+    home = F.max_by("group", F.struct("size", "group")).over(Window.partitionBy("id"))
+    housed = scratch.materialize(described.withColumn("home", home))
+    of_pivot = {"pivot_home": F.max(F.when(F.col("id") == F.col("pivot"), F.col("home")))}
+    return scratch.materialize(frames.with_group_totals(housed, "group", "id", of_pivot))
+
+
+def _findings(
+    memberships: DataFrame, comparer: tiles.Comparer, threshold: float, core_threshold: float
+) -> DataFrame:
+    """The links of all groups; texts at ``core_threshold`` to their pivot count as all linked."""
+    at_home, with_pivot = F.col("home") == F.col("group"), F.col("home") == F.col("pivot_home")
+    crowds = memberships.where(at_home & with_pivot & (F.col("size") > tiles.MIN_BLOCK_ROWS))
+    near_pivot = comparer.findings(crowds, F.col("id") != F.col("pivot"), core_threshold)
+    core_ids = near_pivot.select("id", F.lit(True).alias("in_core")).distinct()
+    marked, in_core = memberships.join(core_ids, "id", "left"), F.col("in_core").isNotNull()
+
+    cores = marked.where(at_home & in_core)
+    counted = frames.with_group_totals(cores, "group", "id", {"all_copies": F.sum("copies")})
+    n_links = (F.col("all_copies") - F.col("copies")).alias("n_links")
+    within_cores = counted.select("id", n_links, F.col("pivot").alias("root"))
+    # Members that share another home with the pivot have met there.
+    is_passive = with_pivot & (in_core | ~at_home)
+    return within_cores.unionByName(comparer.findings(marked, is_passive, threshold))
+
+
+def _classes(
+    documents: DataFrame, settings: JoinSettings, id_column: str, core_threshold: float
+) -> DataFrame:
+    texts = documents.select(
+        F.col(id_column).cast("long").alias("id"),
+        F.xxhash64("text").alias("version"),
+        frames.text_or_empty("text").alias("text"),
+    ).dropna(subset="id")
+    with storage.Scratch(documents.sparkSession, "jaccard-join") as scratch:
+        members = scratch.materialize(_members(texts, settings, scratch))
+        sketched = members.dropna(subset="sketch").select("id", "sketch")
+        groups = _merged_groups(candidate_groups(sketched, settings, scratch), scratch)
+        memberships = _memberships(groups, members, scratch)
+
+        wanted = memberships.where("home = group").select("id", "version", "copies")
+        fetched = texts.join(frames.broadcast_if_small(wanted), ["id", "version"])
+        stored = scratch.materialize(fetched.dropDuplicates(["id", "version"]))
+        comparer = tiles.Comparer(stored, settings.shingle_words, scratch)
+        findings = _findings(memberships, comparer, settings.threshold, core_threshold)
+        classes = components.classes(members, scratch.materialize(findings), scratch)
+    return classes.select(F.col("id").alias(id_column), "class_id", "n_links")
 
 
 def similar_documents(
@@ -134,25 +136,7 @@ def similar_documents(
     A null, empty or blank text links with nothing. Rows without an id are left out. Rows that share
     an id count as one, with the longest of their texts. Other columns are ignored.
     """
-    texts = documents.select(
-        F.col(id_column).cast("long").alias("id"),
-        F.xxhash64("text").alias("version"),
-        frames.text_or_empty("text").alias("text"),
-    ).dropna(subset="id")
-
-    def verify(tiles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches.whole_groups(batches.in_pieces(tiles), "tile"):
-            yield _verify(whole, settings)
-
-    with storage.Scratch(documents.sparkSession, "jaccard-join") as scratch:
-        members = scratch.materialize(_members(texts, settings, scratch))
-        sketched = members.dropna(subset="sketch").select("id", "sketch")
-        plan = _plan_tiles(candidate_groups(sketched, settings, scratch), members, scratch)
-        wanted = frames.broadcast_if_small(scratch.materialize(plan))
-        planned = texts.join(wanted, ["id", "version"]).dropDuplicates(["id", "version"])
-        findings = scratch.materialize(_in_tiles(planned).mapInArrow(verify, components.FINDINGS))
-        classes = components.classes(members, findings, scratch)
-    return classes.select(F.col("id").alias(id_column), "class_id", "n_links")
+    return _classes(documents, settings, id_column, core_threshold=(1 + settings.threshold) / 2)
 
 
 def drop_near_duplicates(
@@ -160,8 +144,11 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep the document with the smallest id of each class, with all its columns.
 
+    The classes are those of ``similar_documents``. Since links are not counted, a core only has to
+    be connected, and so holds every text that is linked with its pivot.
+
     Rows that share an id stay or go together, and rows without an id stay.
     """
-    classes = similar_documents(documents, settings, id_column=id_column)
+    classes = _classes(documents, settings, id_column, core_threshold=settings.threshold)
     duplicates = classes.where(F.col(id_column) != F.col("class_id")).select(id_column)
     return frames.without_ids(documents, duplicates)
