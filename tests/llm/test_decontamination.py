@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 
 from tests.llm.helpers import random_words, runs_python, with_clashing_columns
-from tonewatch.llm import decontamination, queries
+from tonewatch.llm import decontamination, frames, queries
 from tonewatch.llm.decontamination import SeedSettings, find_overlaps
 
 DOCUMENTS = "doc_id bigint, text string"
@@ -27,8 +27,18 @@ def brute_force(documents, items):
     return found
 
 
-@pytest.mark.parametrize("max_broadcast_seeds", [decontamination.MAX_BROADCAST_SEEDS, 0])
-def test_every_window_with_two_substitutions_is_found(spark, max_broadcast_seeds):
+@pytest.mark.parametrize(
+    ("max_broadcast_seeds", "broadcast_bytes"),
+    [
+        (decontamination.MAX_BROADCAST_SEEDS, frames.MAX_BROADCAST_BYTES),
+        (0, frames.MAX_BROADCAST_BYTES),
+        (0, 0),
+    ],
+)
+def test_every_window_with_two_substitutions_is_found(
+    spark, monkeypatch, max_broadcast_seeds, broadcast_bytes
+):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", broadcast_bytes)
     draw = random.Random(8)
     passages = [random_words(length, length) for length in (7, 8, 12, 13, 40, 90)]
 
@@ -53,6 +63,15 @@ def test_every_window_with_two_substitutions_is_found(spark, max_broadcast_seeds
     assert sorted(overlaps.collect()) == sorted(brute_force(documents, items))
 
 
+def test_the_filter_passes_every_seed_of_the_items_and_few_others(spark):
+    seeds = spark.range(1_200_000).selectExpr("id", "xxhash64(id) AS seed")
+    passed = decontamination._possible_hits(seeds, seeds.where("id < 200000"))
+    known, strangers = passed.selectExpr("count_if(id < 200000)", "count_if(id >= 200000)").first()
+    assert not runs_python(passed)
+    assert known == 200_000
+    assert strangers < 100
+
+
 def test_a_leak_at_the_end_of_a_very_long_text_removes_it(spark):
     passage, filler = " ".join(random_words(1, 20)), "la " * 300_000
     rows = [(1, filler + passage), (2, filler), (3, None), (None, passage)]

@@ -8,6 +8,7 @@ are then compared.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +24,11 @@ _WORD = r"[\p{L}\p{M}\p{N}]+"
 # Hits within this many words of an item are verified together, however long the item is.
 _STRETCH = 32
 
+# A Bloom filter of 32 MB. A seed's low bits choose one long, and the six bits from each of these
+# places choose a bit in it.
+_FILTER_CELLS = 1 << 22
+_FILTER_PLACES = (40, 46, 52, 58)
+
 
 @dataclass(frozen=True)
 class SeedSettings:
@@ -72,21 +78,37 @@ def _with_seeds(rows: DataFrame, settings: SeedSettings, position: str) -> DataF
     return placed.withColumn("seed", F.explode(F.array(*seeds)))
 
 
-def _around_hits(
-    corpus: DataFrame, item_seeds: DataFrame, settings: SeedSettings, can_broadcast: bool
+def _possible_hits(seeds: DataFrame, item_seeds: DataFrame) -> DataFrame:
+    """The rows that pass a Bloom filter of the items' seeds, among which is every hit."""
+    cell = F.pmod("seed", _FILTER_CELLS)
+    bits = (F.expr(f"shiftleft(1L, int(shiftright(seed, {at}) & 63))") for at in _FILTER_PLACES)
+    wanted = reduce(lambda one, other: one.bitwiseOR(other), bits)
+    cells = item_seeds.groupBy(cell.alias("cell")).agg(F.bit_or(wanted).alias("bits"))
+    probed = seeds.withColumn("cell", cell).join(F.broadcast(cells), "cell")
+    return probed.where(F.col("bits").bitwiseAND(wanted) == wanted).select(seeds.columns)
+
+
+def _hits(
+    texts: DataFrame, item_seeds: DataFrame, settings: SeedSettings, can_broadcast: bool
 ) -> DataFrame:
-    """For each stretch of an item that a document hits, the document's words beside it."""
-    seeds = _with_seeds(corpus, settings, "at")
+    """A document's ``words`` for each ``stretch`` of an item that it hits, and the ``shift``."""
+    words = _word_hashes("text").alias("words")
+    seeds = _with_seeds(texts.select("id", words), settings, "at")
     alignment = [
         (F.col("at") - F.col("item_at")).alias("shift"),
         (F.col("item_at") - F.col("item_at") % _STRETCH).alias("stretch"),
     ]
     if can_broadcast:
         joined = seeds.join(F.broadcast(item_seeds), "seed")
-        hits = joined.select("id", "words", "item_key", *alignment)
-    else:
-        joined = seeds.drop("words").join(item_seeds, "seed")
-        hits = joined.select("id", "item_key", *alignment).distinct().join(corpus, "id")
+        return joined.select("id", "item_key", *alignment, "words")
+    possible = _possible_hits(seeds.drop("words"), item_seeds)
+    joined = frames.look_up(possible, item_seeds, "seed", "id")
+    hits = storage.materialize(joined.select("id", "item_key", *alignment).distinct(), "seed-hits")
+    return texts.join(frames.broadcast_if_small(hits), "id").select(*hits.columns, words)
+
+
+def _around(hits: DataFrame, settings: SeedSettings) -> DataFrame:
+    """For each stretch that is hit, the document's words beside it."""
     margin = settings.window - 1
     start = F.greatest(F.col("stretch") - margin, F.lit(0), -F.col("shift"))
     length = F.col("stretch") + _STRETCH + margin - start
@@ -128,7 +150,8 @@ def find_overlaps(
     once, documents without an id are left out, and other columns are ignored.
 
     A benchmark of up to ``max_broadcast_seeds`` seeds is broadcast, and the corpus is then scanned
-    once without a shuffle. For a larger one the corpus's seeds are shuffled.
+    once without a shuffle. Of a larger one only a Bloom filter of a fixed size is broadcast, and
+    the seeds that pass it are joined with a salt. The overlaps are the same either way.
     """
     tokenized = benchmark.select("item_id", _word_hashes("text").alias("words"))
     usable = tokenized.where(F.array_size("words") >= settings.min_item_words).distinct()
@@ -137,10 +160,10 @@ def find_overlaps(
     seeded = _with_seeds(distinct_texts, settings, "item_at").drop("words")
     item_seeds = storage.materialize(seeded, "benchmark-seeds")
 
-    corpus = documents.select(F.col(id_column).alias("id"), _word_hashes("text").alias("words"))
+    texts = documents.select(F.col(id_column).alias("id"), "text").dropna(subset="id")
     can_broadcast = item_seeds.count() <= max_broadcast_seeds
-    near = _around_hits(corpus.dropna(subset="id"), item_seeds, settings, can_broadcast)
-    stretches = _verified(near.join(frames.broadcast_if_small(items), "item_key"), settings)
+    near = _around(_hits(texts, item_seeds, settings, can_broadcast), settings)
+    stretches = _verified(frames.look_up(near, items, "item_key", "id"), settings)
     overlaps = stretches.groupBy(F.col("id").alias(id_column), "item_id", "shift").agg(
         F.min("first_word").alias("first_word"), F.max("last_word").alias("last_word")
     )
