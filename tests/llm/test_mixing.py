@@ -2,12 +2,12 @@
 
 import random
 from collections import Counter
-from itertools import accumulate
+from itertools import accumulate, cycle
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.helpers import runs_python, with_clashing_columns
+from tests.llm.helpers import executed_plan, runs_python, with_clashing_columns
 from tonewatch.llm import frames
 from tonewatch.llm.mixing import SourceMixer
 
@@ -52,6 +52,15 @@ def test_nested_budgets_are_met_as_closely_as_whole_documents_allow(spark):
     assert all(few <= more <= most <= 3 for few, more, most in zip(*copies, strict=True))
 
 
+def test_many_sources_are_weighed_in_order_without_a_single_task(spark):
+    names = [f"{start}{number}" for start in ("", "a", "\uffee", "🙂") for number in range(500)]
+    rows = [(number, source, "word") for number, source in enumerate([None, *names])]
+    weights = SourceMixer(spark.createDataFrame(rows, SCHEMA)).repeating_weights((1, 2, 3))
+    windows = [line for line in executed_plan(weights).splitlines() if "Window" in line]
+    assert windows and all("_block" in window for window in windows)
+    assert dict(weights.collect()) == dict(zip([*sorted(names), None], cycle((1, 2, 3))))
+
+
 @pytest.mark.parametrize("broadcast_bytes", [frames.MAX_BROADCAST_BYTES, 0])
 def test_the_mix_repeats_whole_rows_whatever_their_columns(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", broadcast_bytes)

@@ -14,12 +14,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonewatch.llm import frames
+from tonewatch.operators import ordering
 from tonewatch.sources import storage
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _DRAW_BITS = 60
 _BUCKET_BITS = 12
 
+# Sources may be as many as web hosts, so they are numbered in this many ranges of their names.
+_SOURCE_RANGES = 256
+
 
 def word_count(text: Column | str) -> Column:
     """The number of runs of characters other than ASCII white space; null has none."""
@@ -107,8 +111,13 @@ class SourceMixer:
 
     def repeating_weights(self, pattern: Sequence[float]) -> DataFrame:
         """Weigh the sources, by code point and with null last, by the pattern over and over."""
-        place = (F.row_number().over(Window.orderBy("key")) - 1) % len(pattern)
-        return self._sources.select("source", F.lit(list(pattern))[place].alias("weight"))
+        sample = frames.bounded_sample(self._sources.select("key"), "key", _SOURCE_RANGES)
+        edges = F.lit([row.key for row in sample.collect()]).cast("array<string>")
+        block = F.array_size(F.filter(edges, lambda edge: edge <= F.col("key")))
+        blocked = self._sources.withColumn(ordering.BLOCK, block)
+        ranked = ordering.with_position(blocked, [], ["key"])
+        place = (F.col("position") % len(pattern)).cast("int")
+        return ranked.select("source", F.lit(list(pattern))[place].alias("weight"))
 
     def plan(
         self, weights: DataFrame, shares: Sequence[float] = (1.0,), max_epochs: int = 3
