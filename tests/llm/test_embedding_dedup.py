@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pytest
 
 from tests.llm.helpers import classes_of, with_clashing_columns
 from tonewatch.llm import hnsw
@@ -55,6 +56,16 @@ def test_pairs_chains_copies_and_a_crowd_of_a_third_of_all_rows(spark):
     assert actual == expected
 
 
+@pytest.mark.parametrize(("n_shards", "guests"), [(1, 2), (5, 1), (6, 2)])
+def test_every_two_shards_meet_once_over_all_waves(spark, n_shards, guests):
+    random = np.random.default_rng(3)
+    centres = unit(random.standard_normal((60, 32)))
+    vectors = turned(np.repeat(centres, 5, axis=0), 0.99, random)
+    settings = SearchSettings(min_shards=n_shards, guests_per_wave=guests)
+    actual, expected = deduplicate(spark, vectors, settings)
+    assert actual == expected
+
+
 def test_the_audit_makes_up_for_a_poor_graph(spark):
     random = np.random.default_rng(2)
     loners = unit(random.standard_normal((1_500, 64)))

@@ -3,7 +3,8 @@
 Identical vectors are indexed once. The others are dealt to shards by a hash, so a crowd of similar
 vectors is spread evenly. Each pair of shards then meets in one task, where either shard's vectors
 query the other's graph. The searches grow as the number of vectors times the number of shards, so
-make the shards as large as an executor's memory allows.
+make the shards as large as an executor's memory allows. The meetings are held in *waves*, each of
+which shuffles a few copies of the index and stores its findings, however many shards there are.
 
 A graph cannot list the partners of a vector in a crowd, so those vectors scan the other shard.
 """
@@ -11,6 +12,7 @@ A graph cannot list the partners of a vector in a crowd, so those vectors scan t
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from typing import Self
 
 import numpy as np
@@ -34,13 +36,15 @@ class SearchSettings:
 
     There are at least ``min_shards`` shards, of about ``shard_rows`` vectors at most. A search
     starts at ``first_beam`` and is widened until it finds ``target_recall`` of the partners that
-    brute force finds for ``audit_queries`` real queries and as many made at the threshold.
+    brute force finds for ``audit_queries`` real queries and as many made at the threshold. In one
+    wave, a shard hosts ``guests_per_wave`` others and visits as many.
     """
 
     threshold: float = 0.95
     target_recall: float = 0.95
     shard_rows: int = 100_000
     min_shards: int = 4
+    guests_per_wave: int = 2
     degree: int = 32
     build_beam: int = 48
     first_beam: int = 16
@@ -156,19 +160,26 @@ def _pairs_between(one: _Shard, other: _Shard) -> Iterator[Pairs]:
         yield left[~in_crowd[left]], other_crowd[query[~in_crowd[left]]]
 
 
+def _index_shard(rows: pa.Table, settings: SearchSettings) -> pa.Table:
+    """A shard with its graph, and with each vector's findings within the shard."""
+    nodes = _with_links(rows, settings)
+    tally = LinkTally(nodes["id"].to_numpy(), nodes["copies"].to_numpy())
+    shard = _Shard(nodes, settings)
+    for left, right in _pairs_between(shard, shard):
+        tally.add(left[left < right], right[left < right])
+    found = tally.by_row()
+    return nodes.append_column("n_links", found["n_links"]).append_column("root", found["root"])
+
+
 def _compare_shards(meeting: pa.Table, settings: SearchSettings) -> pa.Table:
-    """The findings between the two shards of a meeting, or within its only shard."""
+    """The findings between the two shards of a meeting; none if one of them is empty."""
     nodes = meeting.sort_by([("shard", "ascending"), ("position", "ascending")])
     tally = LinkTally(nodes["id"].to_numpy(), nodes["copies"].to_numpy())
     shard = nodes["shard"].to_numpy()
-    split = np.count_nonzero(shard == shard[0])
-    first = _Shard(nodes[:split], settings)
-    if split < len(nodes):
-        for left, right in _pairs_between(first, _Shard(nodes[split:], settings)):
+    if (split := np.count_nonzero(shard == shard[0])) < len(nodes):
+        one, other = _Shard(nodes[:split], settings), _Shard(nodes[split:], settings)
+        for left, right in _pairs_between(one, other):
             tally.add(left, right + split)
-    elif nodes["partner"][0].as_py() == shard[0]:
-        for left, right in _pairs_between(first, first):
-            tally.add(left[left < right], right[left < right])
     return pa.table(tally.findings())
 
 
@@ -188,23 +199,38 @@ def _members(embeddings: DataFrame, id_column: str, vector_column: str) -> DataF
     return components.with_copies(marked).withColumn("vector", own)
 
 
+def _wave(index: DataFrame, n_shards: int, distances: range, settings: SearchSettings) -> DataFrame:
+    """The findings between all shards that lie these distances apart on a ring."""
+    distance = F.col("distance")
+    hosts = F.array("shard", F.pmod(F.col("shard") - distance, n_shards))
+    sent = index.withColumn("distance", F.explode(F.lit(list(distances))))
+    invited = sent.withColumn("host", F.explode(hosts))
+    # Shards that lie opposite each other would otherwise meet twice.
+    once = invited.where((2 * distance < n_shards) | (F.col("host") < distance))
+    numbered = once.withColumn("meeting", (distance - distances.start) * n_shards + F.col("host"))
+    meetings = numbered.repartitionById(len(distances) * n_shards, "meeting")
+    return meetings.groupBy("meeting", "length").applyInArrow(
+        lambda rows: _compare_shards(rows, settings), components.FINDINGS
+    )
+
+
 def _findings(vectors: DataFrame, settings: SearchSettings, scratch: storage.Scratch) -> DataFrame:
     n_shards = max(settings.min_shards, math.ceil(vectors.count() / settings.shard_rows))
     dealt = vectors.withColumns(
         {"shard": F.pmod(F.hash("id"), n_shards), "length": F.array_size("vector")}
     )
     shards = dealt.repartitionById(n_shards, "shard").groupBy("shard", "length")
-    nodes = f"{dealt.schema.toNullable().toDDL()}, position bigint, links array<int>"
-    built = shards.applyInArrow(lambda rows: _with_links(rows, settings), nodes)
+    added = "position bigint, links array<int>, n_links bigint, root bigint"
+    schema = f"{dealt.schema.toNullable().toDDL()}, {added}"
+    built = shards.applyInArrow(lambda rows: _index_shard(rows, settings), schema)
     index = scratch.materialize(built)
 
-    invited = index.withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))))
-    low, high = F.least("shard", "partner"), F.greatest("shard", "partner").cast("long")
-    numbered = invited.withColumn("meeting", (high * (high + 1) / 2 + low).cast("int"))
-    meetings = numbered.repartitionById(n_shards * (n_shards + 1) // 2, "meeting")
-    return meetings.groupBy("meeting", "length").applyInArrow(
-        lambda rows: _compare_shards(rows, settings), components.FINDINGS
-    )
+    found = [index.where("n_links > 0").select("id", "n_links", "root")]
+    graphs, distances = index.drop("n_links", "root"), range(1, n_shards // 2 + 1)
+    for first in range(0, len(distances), settings.guests_per_wave):
+        some = distances[first : first + settings.guests_per_wave]
+        found.append(scratch.materialize(_wave(graphs, n_shards, some, settings)))
+    return reduce(DataFrame.unionByName, found)
 
 
 def near_duplicates(
@@ -226,8 +252,7 @@ def near_duplicates(
     with storage.Scratch(embeddings.sparkSession, "embedding-dedup") as scratch:
         members = scratch.materialize(_members(embeddings, id_column, vector_column))
         vectors = members.dropna(subset="vector").select("id", "copies", "vector")
-        findings = scratch.materialize(_findings(vectors, settings, scratch))
-        classes = components.classes(members, findings, scratch)
+        classes = components.classes(members, _findings(vectors, settings, scratch), scratch)
     return classes.select(
         F.col("id").alias(id_column),
         "n_links",
