@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tonewatch.sources import bloom
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # The partition column that separates good rows from rejected ones, and its two values.
@@ -215,7 +217,8 @@ def narrowed_to(rows: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows whose id may be in ``ids``, a stored table of that one column, without a shuffle.
 
     The ids are covered by a few tight ranges, which reach the scan, so files between them are
-    skipped. While the ids can be broadcast, exactly their rows are left.
+    skipped. While the ids can be broadcast, exactly their rows are left; beyond that, the rows that
+    pass a Bloom filter of them.
     """
     [column] = ids.columns
     n_ids, least, greatest = ids.agg(F.count(column), F.min(column), F.max(column)).first()
@@ -225,7 +228,9 @@ def narrowed_to(rows: DataFrame, ids: DataFrame) -> DataFrame:
     stretches = ids.dropna().groupBy(F.call_function("div", F.col(column), F.lit(width)))
     ranges = stretches.agg(F.min(column), F.max(column)).collect()
     near = rows.where(reduce(operator.or_, (F.col(column).between(*one[1:]) for one in ranges)))
-    return near.join(F.broadcast(ids), column, "semi") if n_ids <= MAX_BROADCAST_IDS else near
+    if n_ids <= MAX_BROADCAST_IDS:
+        return near.join(F.broadcast(ids), column, "semi")
+    return bloom.possible_members(near, ids)
 
 
 def time_span(rows: DataFrame, column: str) -> TimeSpan | None:
