@@ -62,7 +62,9 @@ def test_walk_equals_following_the_links(seed):
             assert leaves[row, tree] == nodes[-1]
             np.add.at(credit[row], forest.slot[nodes[:-1]], np.diff(walk.toxic_share[nodes]))
     expected = credit[counts > 0] / len(forest.root)
-    np.testing.assert_allclose(walk.contributions(rows), expected, atol=1e-12)
+    scores, contributions = walk.explain(rows)
+    np.testing.assert_allclose(contributions, expected, atol=1e-12)
+    np.testing.assert_array_equal(scores, walk.tree_scores(rows).mean(1))
 
 
 def impurity_mass(weights, labels):

@@ -3,7 +3,7 @@
 import pytest
 
 from tonewatch.functions import text
-from tonewatch.operators import datasets, evaluation, responses, traffic, vocabulary
+from tonewatch.operators import datasets, evaluation, explanations, responses, traffic, vocabulary
 from tonewatch.plans import preparation
 from tonewatch.sources import tables
 
@@ -34,6 +34,12 @@ def test_scoring_parses_and_walks_once_without_a_shuffle(spark, data_dir, keywor
     assert "ReadSchema: struct<request_id:bigint,body:string>" in plan
 
 
+def test_reasons_come_from_the_walk_that_scores(spark, data_dir, keyword_store, plan_of):
+    requests = tables.read_table(spark, data_dir, "predict_requests")
+    plan = plan_of(explanations.reasons_for_flagging(requests, keyword_store.load()))
+    assert plan.count("walk_forest(") == plan.count("from_json(") == 1
+
+
 def test_the_block_list_shuffles_no_text(spark, data_dir, keyword_store, plan_of):
     requests = tables.read_table(spark, data_dir, "predict_requests")
     plan = plan_of(traffic.repeat_offenders(requests, keyword_store.load()))

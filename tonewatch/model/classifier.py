@@ -67,14 +67,19 @@ class Classifier:
 
         return self._walk("array<double>", means)
 
-    def contributions(self) -> Column:
-        """An array, parallel to ``slots``, of how far each slot moved the toxic probability."""
+    def explanation(self) -> Column:
+        """A struct of the toxic probability, ``score``, and its ``contributions``, from one walk.
 
-        def credits(walk: ForestWalk, rows: SparseRows) -> pa.Array:
-            starts = np.append(0, np.cumsum(rows.lengths))
-            return pa.ListArray.from_arrays(starts, walk.contributions(rows))
+        The contributions are parallel to ``slots``, and say how far each slot moved the score.
+        """
 
-        return self._walk("array<double>", credits)
+        def explain(walk: ForestWalk, rows: SparseRows) -> pa.Array:
+            scores, credits = walk.explain(rows)
+            by_row = pa.ListArray.from_arrays(np.append(0, np.cumsum(rows.lengths)), credits)
+            fields = [pa.array(scores), by_row]
+            return pa.StructArray.from_arrays(fields, ["score", "contributions"])
+
+        return self._walk("struct<score: double, contributions: array<double>>", explain)
 
     @cached_property
     def _broadcast(self) -> Broadcast:

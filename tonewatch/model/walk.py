@@ -5,7 +5,7 @@ workers. The module is sent along with each task, and executors need only NumPy
 """
 
 import sys
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -89,21 +89,27 @@ class ForestWalk:
         """The toxic share of each row's leaf in each tree."""
         return self._at_leaves(self.toxic_share, rows)
 
-    def contributions(self, rows: SparseRows) -> np.ndarray:
-        """For each entry, how far the tests of its slot moved its row's toxic probability."""
+    def explain(self, rows: SparseRows) -> tuple[np.ndarray, np.ndarray]:
+        """Each row's toxic probability, and how far the tests of each entry's slot moved it."""
         credit = np.zeros(len(rows.slot))
-        row, _, node = self._departures(rows)
-        for step in self._steps(rows, row, node):
+
+        def give_credit(step: Step) -> None:
             held = step.entry != ABSENT
             change = self.toxic_share[step.child[held]] - self.toxic_share[step.parent[held]]
             np.add.at(credit, step.entry[held], change)
-        return credit / self.n_trees
 
-    def _at_leaves(self, of_nodes: np.ndarray, rows: SparseRows) -> np.ndarray:
+        scores = self._at_leaves(self.toxic_share, rows, give_credit)
+        return scores.mean(1), credit / self.n_trees
+
+    def _at_leaves(
+        self, of_nodes: np.ndarray, rows: SparseRows, on_step: Callable[[Step], None] | None = None
+    ) -> np.ndarray:
         row, tree, node = self._departures(rows)
         leaf = node.copy()
         for step in self._steps(rows, row, node):
             leaf[step.path] = step.child
+            if on_step:
+                on_step(step)
         values = np.tile(of_nodes[self.trunk_leaf], (rows.n_rows, 1))
         values[row, tree] = of_nodes[leaf]
         return values

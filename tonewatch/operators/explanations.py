@@ -85,9 +85,9 @@ def reasons_for_flagging(requests: DataFrame, classifier: Classifier, count: int
     held = F.array_distinct(text.terms("content", classifier.stop_words))
     terms = (
         classifier.with_term_counts(bodies.valid_requests(requests))
-        .withColumn("score", classifier.probability())
-        .where(is_flagged(F.col("score")))
-        .withColumn("contributions", classifier.contributions())
+        .withColumn("explanation", classifier.explanation())
+        .where(is_flagged(F.col("explanation.score")))
+        .withColumn("contributions", F.col("explanation.contributions"))
         .withColumn("reasons", _strongest_reasons(count))
         .select("request_id", "reasons", F.explode(held).alias("term"))
     )
