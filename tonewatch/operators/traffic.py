@@ -147,13 +147,22 @@ def unseen_words(requests: DataFrame, comments: DataFrame, stop_words: Sequence[
 def vocabulary_growth(requests: DataFrame, stop_words: Sequence[str]) -> DataFrame:
     """Estimated ``distinct_words`` of each day, and ``distinct_words_so_far`` up to that day.
 
-    Words leave their task only as one sketch a day, which repeats cannot change. The exact count
-    of requests is a separate aggregate, as Spark would otherwise keep a sketch for each request.
+    Bodies are parsed once. For each day, a task leaves only the ids that it read, which are counted
+    exactly, and one sketch of its words, which repeats cannot change.
     """
-    valid = bodies.valid_requests(requests).select("request_id", _day(), "content")
-    words = valid.select("day", F.explode_outer(text.words("content", stop_words)).alias("word"))
-    sketches = words.groupBy("day").agg(F.hll_sketch_agg("word", _SKETCH_BITS).alias("sketch"))
-    counts = valid.groupBy("day").agg(F.count_distinct("request_id").alias("n_requests"))
+    words = bodies.valid_requests(requests).select(
+        _day(),
+        "request_id",
+        F.posexplode_outer(text.words("content", stop_words)).alias("place", "word"),
+    )
+    id_once = F.when(F.zeroifnull("place") == 0, F.col("request_id"))
+    by_task = words.groupBy("day", F.spark_partition_id().alias("task")).agg(
+        F.hll_sketch_agg("word", _SKETCH_BITS).alias("sketch"), F.collect_list(id_once).alias("ids")
+    )
+    stored = storage.materialize(by_task, "vocabulary-sketches")
+    sketches = stored.groupBy("day").agg(F.hll_union_agg("sketch").alias("sketch"))
+    ids = stored.select("day", F.explode_outer("ids").alias("request_id"))
+    counts = ids.groupBy("day").agg(F.count_distinct("request_id").alias("n_requests"))
     so_far = F.hll_union_agg("sketch").over(Window.orderBy("day"))
     return counts.join(sketches, "day").select(
         "day",
