@@ -9,6 +9,7 @@ import pytest
 from tests.llm.helpers import random_words, runs_python, with_clashing_columns
 from tonewatch.llm import decontamination, frames, queries
 from tonewatch.llm.decontamination import SeedSettings, find_overlaps
+from tonewatch.sources import bloom
 
 DOCUMENTS = "doc_id bigint, text string"
 ITEMS = "item_id bigint, text string"
@@ -65,7 +66,7 @@ def test_every_window_with_two_substitutions_is_found(
 
 def test_the_filter_passes_every_seed_of_the_items_and_few_others(spark):
     seeds = spark.range(1_200_000).selectExpr("id", "xxhash64(id) AS seed")
-    passed = decontamination._possible_hits(seeds, seeds.where("id < 200000"))
+    passed = bloom.possible_members(seeds, seeds.where("id < 200000").select("seed"))
     known, strangers = passed.selectExpr("count_if(id < 200000)", "count_if(id >= 200000)").first()
     assert not runs_python(passed)
     assert known == 200_000

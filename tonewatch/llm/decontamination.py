@@ -8,14 +8,13 @@ are then compared.
 """
 
 from dataclasses import dataclass
-from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonewatch.llm import frames
-from tonewatch.sources import storage
+from tonewatch.sources import bloom, storage
 
 MAX_BROADCAST_SEEDS = 4_000_000
 
@@ -24,11 +23,6 @@ _WORD = r"[\p{L}\p{M}\p{N}]+"
 # Hits within this many words of an item are verified together, however long the item is.
 _STRETCH = 32
 
-# A Bloom filter of 32 MB. A seed's low bits choose one long, and the six bits from each of these
-# places choose a bit in it.
-_FILTER_CELLS = 1 << 22
-_FILTER_PLACES = (40, 46, 52, 58)
-
 
 @dataclass(frozen=True)
 class SeedSettings:
@@ -78,16 +72,6 @@ def _with_seeds(rows: DataFrame, settings: SeedSettings, position: str) -> DataF
     return placed.withColumn("seed", F.explode(F.array(*seeds)))
 
 
-def _possible_hits(seeds: DataFrame, item_seeds: DataFrame) -> DataFrame:
-    """The rows that pass a Bloom filter of the items' seeds, among which is every hit."""
-    cell = F.pmod("seed", _FILTER_CELLS)
-    bits = (F.expr(f"shiftleft(1L, int(shiftright(seed, {at}) & 63))") for at in _FILTER_PLACES)
-    wanted = reduce(lambda one, other: one.bitwiseOR(other), bits)
-    cells = item_seeds.groupBy(cell.alias("cell")).agg(F.bit_or(wanted).alias("bits"))
-    probed = seeds.withColumn("cell", cell).join(F.broadcast(cells), "cell")
-    return probed.where(F.col("bits").bitwiseAND(wanted) == wanted).select(seeds.columns)
-
-
 def _hits(
     texts: DataFrame, item_seeds: DataFrame, settings: SeedSettings, can_broadcast: bool
 ) -> DataFrame:
@@ -101,7 +85,7 @@ def _hits(
     if can_broadcast:
         joined = seeds.join(F.broadcast(item_seeds), "seed")
         return joined.select("id", "item_key", *alignment, "words")
-    possible = _possible_hits(seeds.drop("words"), item_seeds)
+    possible = bloom.possible_members(seeds.drop("words"), item_seeds.select("seed"))
     joined = frames.look_up(possible, item_seeds, "seed", "id")
     hits = storage.materialize(joined.select("id", "item_key", *alignment).distinct(), "seed-hits")
     return texts.join(frames.broadcast_if_small(hits), "id").select(*hits.columns, words)
