@@ -1,5 +1,6 @@
 """Targets against plain arithmetic, and thresholds against sorting by draw."""
 
+import math
 import random
 from collections import Counter
 from itertools import accumulate, cycle
@@ -61,6 +62,21 @@ def test_many_sources_are_weighed_in_order_without_a_single_task(spark):
     assert dict(weights.collect()) == dict(zip([*sorted(names), None], cycle((1, 2, 3))))
 
 
+def test_a_hot_source_is_salted_when_the_plan_is_too_large_to_broadcast(spark, monkeypatch):
+    documents = spark.range(3_000).selectExpr(
+        "id AS doc_id",
+        "if(id < 2000, 'hot', string(id % 40)) AS source",
+        "repeat('word ', int(id % 7)) AS text",
+    )
+    mixer = SourceMixer(documents)
+    weights = mixer.repeating_weights((1, 2, 3))
+    expected = sorted(mixer.report(mixer.plan(weights)).collect())
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", 0)
+    salted = mixer.report(mixer.plan(weights))
+    assert "_salt" in executed_plan(salted)
+    assert sorted(salted.collect()) == expected
+
+
 @pytest.mark.parametrize("broadcast_bytes", [frames.MAX_BROADCAST_BYTES, 0])
 def test_the_mix_repeats_whole_rows_whatever_their_columns(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", broadcast_bytes)
@@ -75,6 +91,7 @@ def test_the_mix_repeats_whole_rows_whatever_their_columns(spark, monkeypatch, b
     ]
     documents = with_clashing_columns(spark.createDataFrame(rows, SCHEMA))
     weights = [("a", 1.0), ("a", None), ("negative", -1.0), ("absent", 9.0)]
+    weights += [("a", math.nan), ("unweighted", math.inf)]
     mixer = SourceMixer(documents)
     mixed = mixer.mix(mixer.plan(spark.createDataFrame(weights, "source string, weight double")))
     assert mixed.columns == documents.columns

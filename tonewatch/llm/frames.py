@@ -76,17 +76,23 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if _is_small(stored) else stored
 
 
-def look_up(rows: DataFrame, stored: DataFrame, key: str, spread_by: str) -> DataFrame:
+def look_up(
+    rows: DataFrame, stored: DataFrame, on: str | list[str], spread_by: str, *, reread: bool = False
+) -> DataFrame:
     """Join ``rows``, most of which may share a key, with a stored table of any size.
 
     A small table is broadcast. Otherwise the rows get a salt made of ``spread_by``, and an entry of
-    the table is copied only to the salts that ask for it.
+    the table is copied only to the salts that ask for it. That takes the rows twice, so they are
+    stored first, unless they are a scan that is cheap to ``reread``.
     """
+    keys = [on] if isinstance(on, str) else on
     if _is_small(stored):
-        return rows.join(F.broadcast(stored), key)
-    salted = storage.materialize(_salted(rows, spread_by), "look-up")
-    asked = salted.select(key, "_salt").distinct().join(stored, key)
-    return salted.join(asked, [key, "_salt"]).drop("_salt")
+        return rows.join(F.broadcast(stored), keys)
+    salted = _salted(rows, spread_by)
+    if not reread:
+        salted = storage.materialize(salted, "look-up")
+    asked = salted.select(*keys, "_salt").distinct().join(stored, keys)
+    return salted.join(asked, [*keys, "_salt"]).drop("_salt")
 
 
 def without_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:

@@ -4,6 +4,9 @@ Each document has a fixed *draw*, a hash of its id. A source is taken whole as o
 allows, and once more for the documents whose draw lies below a threshold. The threshold comes from
 histograms of words by draw, of which only the bucket at the boundary is refined, so documents are
 never sorted. A larger budget only raises thresholds, so its mix contains every smaller one.
+
+Thresholds are broadcast while they are few. Beyond that they are joined with a salt, so a source
+that holds most of the documents never meets in one task.
 """
 
 import math
@@ -71,9 +74,9 @@ def _thresholds(sized: DataFrame, targets: DataFrame, scratch: storage.Scratch)
     boundary = targets.select("share", "key", "missing", F.lit(0).alias("bucket"))
     running = F.sum("words").over(Window.partitionBy("share", "key").orderBy("bucket"))
     for shift in range(_DRAW_BITS - _BUCKET_BITS, -1, -_BUCKET_BITS):
-        known = frames.broadcast_if_small(boundary.select("share", "key", "missing", "bucket"))
+        known = boundary.select("share", "key", "missing", "bucket")
         coarse = sized.withColumn("bucket", F.shiftright("draw", shift + _BUCKET_BITS))
-        inside = coarse.join(known, ["key", "bucket"])
+        inside = frames.look_up(coarse, known, ["key", "bucket"], "draw", reread=True)
         finer = inside.withColumn("bucket", F.shiftright("draw", shift))
         histogram = finer.groupBy("share", "key", "missing", "bucket").agg(
             F.sum("size").alias("words"), F.min("draw").alias("first"), F.max("draw").alias("last")
@@ -87,9 +90,10 @@ def _thresholds(sized: DataFrame, targets: DataFrame, scratch: storage.Scratch)
 
 
 def _with_copies(rows: DataFrame, plan: DataFrame, has_words: Column) -> DataFrame:
-    keyed = frames.broadcast_if_small(plan.withColumn("key", _source_key()).drop("source"))
+    keyed = plan.withColumn("key", _source_key()).drop("source")
+    planned = frames.look_up(rows, keyed, "key", "draw", reread=True)
     copies = F.col("epochs") + (F.col("draw") < F.col("threshold")).cast("long")
-    return rows.join(keyed, "key").withColumn("copies", F.when(has_words, copies).otherwise(0))
+    return planned.withColumn("copies", F.when(has_words, copies).otherwise(0))
 
 
 class SourceMixer:
@@ -124,12 +128,13 @@ class SourceMixer:
     ) -> DataFrame:
         """For each ``share`` of all words as a budget, and each source, what to take of it.
 
-        ``weights`` has ``source`` and ``weight``; a source without a positive weight is not taken,
-        and of several weights the greatest counts. The sources share a budget by weight. A
+        ``weights`` has ``source`` and ``weight``; a source without a positive, finite weight is not
+        taken, and of several weights the greatest counts. The sources share a budget by weight. A
         ``target`` stops at ``max_epochs`` times the ``source_size``, and the excess is shared out
         again. The words taken miss a target by at most half of one document.
         """
-        positive = weights.where(F.col("weight") > 0).groupBy(_source_key().alias("key"))
+        is_usable = (F.col("weight") > 0) & (F.col("weight") < math.inf)
+        positive = weights.where(is_usable).groupBy(_source_key().alias("key"))
         given = positive.agg(F.max("weight").cast("double").alias("weight"))
         cap = F.when(F.col("weight").isNull(), 0).otherwise(max_epochs * F.col("source_size"))
         weighted = self._sources.join(given, "key", "left").withColumn("cap", cap)
