@@ -3,7 +3,15 @@
 import pytest
 
 from tonewatch.functions import text
-from tonewatch.operators import datasets, evaluation, explanations, responses, traffic, vocabulary
+from tonewatch.operators import (
+    blocking,
+    datasets,
+    evaluation,
+    explanations,
+    responses,
+    traffic,
+    vocabulary,
+)
 from tonewatch.plans import preparation
 from tonewatch.sources import tables
 
@@ -48,6 +56,14 @@ def test_the_block_list_shuffles_no_text(spark, data_dir, keyword_store, plan_of
     assert not any("content" in columns or "body" in columns for columns in shuffled)
 
 
+def test_the_backtest_neither_copies_nor_broadcasts_users(spark, data_dir, keyword_store, plan_of):
+    requests = tables.read_table(spark, data_dir, "predict_requests")
+    verdicts = tables.read_table(spark, data_dir, "moderator_verdicts")
+    plan = plan_of(blocking.backtest(requests, verdicts, keyword_store.load()))
+    assert "Broadcast" not in plan
+    assert "explode" not in plan
+
+
 def test_unseen_words_shuffle_only_the_bodies_of_repeated_requests(spark, data_dir, plan_of):
     requests = tables.read_table(spark, data_dir, "predict_requests")
     comments = tables.read_table(spark, data_dir, "labelled_comments")
