@@ -1,5 +1,7 @@
 """The Bloom filter loses no member and lets few other rows through."""
 
+from pyspark.sql import functions as F
+
 from tonewatch.sources import bloom, storage
 
 
@@ -26,3 +28,19 @@ def test_ids_too_many_to_broadcast_still_narrow_a_scan(spark, monkeypatch):
     monkeypatch.setattr(storage, "MAX_BROADCAST_IDS", 10)
     scattered = spark.range(0, 20_000, 50)
     assert ids_of(storage.narrowed_to(spark.range(20_000), scattered)) == ids_of(scattered)
+
+
+def test_the_filter_is_broadcast_at_little_more_than_its_bits(spark, monkeypatch):
+    monkeypatch.setattr(bloom, "_CELLS", 1 << 12)
+    sent, broadcast = [], F.broadcast
+    monkeypatch.setattr(F, "broadcast", lambda rows: sent.append(rows) or broadcast(rows))
+    assert bloom.possible_members(spark.range(20_000), spark.range(20_000)).count() == 20_000
+    [table] = [rows.toArrow() for rows in sent]
+    assert table.nbytes + 64 * table.num_rows < 1.2 * 8 * (1 << 12)
+
+
+def test_a_million_ids_are_not_broadcast_one_by_one(spark, monkeypatch):
+    sent, broadcast = [], F.broadcast
+    monkeypatch.setattr(F, "broadcast", lambda rows: sent.append(rows) or broadcast(rows))
+    storage.narrowed_to(spark.range(10), spark.range(1_000_000))
+    assert [rows.count() for rows in sent] == [1 << 15]

@@ -19,6 +19,7 @@ from tonewatch.jobs import (
 )
 from tonewatch.operators import responses
 from tonewatch.sources import comment_csv, storage
+from tonewatch.sources.batch_tables import UpsertTable
 from tonewatch.sources.model_store import ModelError, ModelStore
 from tonewatch.sources.run_log import RunLog
 
@@ -84,6 +85,13 @@ def test_rescoring_scores_only_what_is_unanswered(requests, keyword_store, tmp_p
     assert scored_ids == [{1}, {2}, set()]
 
 
+def test_rescoring_broadcasts_no_answers(requests, keyword_store, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(UpsertTable, "commit", lambda _, rows: rows.explain("formatted"))
+    scoring.rescore(requests, keyword_store, str(tmp_path))
+    [sent] = capsys.readouterr().out.split(") BroadcastExchange\n")[1:]
+    assert sent.startswith("Input [1]: [request_id")
+
+
 @pytest.mark.parametrize("max_ids", [storage.MAX_BROADCAST_IDS, 0])
 def test_verdicts_may_come_in_any_order_or_twice(spark, requests, tmp_path, monkeypatch, max_ids):
     monkeypatch.setattr(storage, "MAX_BROADCAST_IDS", max_ids)

@@ -46,11 +46,15 @@ def rescore(
     The requests that this model has yet to answer are found from the ids alone, and the scan is
     narrowed to them. Their answers appear together or not at all, so a stopped run leaves the
     earlier table, and a repeated run changes nothing.
+
+    Stored answers compress so well that millions of them would pass for small enough to broadcast,
+    so they are always merged with the requests.
     """
     classifier = models.load(model_id)
     table = current_responses(requests.sparkSession, output)
     stored = table.read().select("request_id", "model_id", F.col("label").alias("previous_label"))
-    known = requests.select("request_id").distinct().join(stored, "request_id", "left")
+    ids = requests.select("request_id").distinct()
+    known = ids.join(stored.hint("merge"), "request_id", "left")
     with storage.Scratch(requests.sparkSession, "rescoring") as scratch:
         unanswered = scratch.materialize(
             known.where(~F.col("model_id").eqNullSafe(classifier.model_id))
@@ -60,7 +64,7 @@ def rescore(
             responses.scored_requests(needed, classifier)
             .select("request_id", "score")
             .dropDuplicates(["request_id"])
-            .join(unanswered, "request_id")
+            .join(unanswered.hint("merge"), "request_id")
             .withColumn("model_id", F.lit(classifier.model_id).cast("bigint"))
         )
         table.commit(outdated.select("*", *response_columns(F.col("score"))))

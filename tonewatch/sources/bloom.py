@@ -10,22 +10,34 @@ from pyspark.sql import functions as F
 _CELLS = 1 << 22
 _PLACES = (40, 46, 52, 58)
 
+# A broadcast row takes about 64 bytes besides its values, so cells travel in blocks.
+_CELLS_PER_BLOCK = 128
+
 
 def _bit(draw: Column, place: int) -> Column:
     number = F.shiftright(draw, place).bitwiseAND(63).cast("int")
     return F.call_function("shiftleft", F.lit(1).cast("long"), number)
 
 
+def _in_blocks(cells: DataFrame) -> DataFrame:
+    """One row for each used ``_block``, with the ``_bits`` of all its cells as an array."""
+    used = F.map_from_entries(F.collect_list(F.struct("_cell", "_bits"))).alias("_used")
+    every_cell = F.sequence(F.lit(0), F.lit(_CELLS_PER_BLOCK - 1))
+    bits = F.transform(every_cell, lambda cell: F.zeroifnull(F.try_element_at("_used", cell)))
+    return cells.groupBy("_block").agg(used).select("_block", bits.alias("_bits"))
+
+
 def possible_members(rows: DataFrame, members: DataFrame) -> DataFrame:
     """The rows whose value may be in ``members``, a table of that one column and of any size.
 
     No member is lost. Of the other rows about 2% pass at 30 million members, and about a third at
-    100 million. Only the filter is broadcast, and it has at most 2^22 rows.
+    100 million. Only the filter is broadcast, and it has at most 2^15 rows of 1 KB.
     """
     [column] = members.columns
     draw = F.xxhash64(F.col(column).try_cast(rows.schema[column].dataType))
-    cell = F.pmod(draw, _CELLS)
+    block = F.floor(F.pmod(draw, _CELLS) / _CELLS_PER_BLOCK).alias("_block")
+    cell = F.pmod(draw, _CELLS_PER_BLOCK).cast("int")
     wanted = reduce(lambda one, other: one.bitwiseOR(other), (_bit(draw, at) for at in _PLACES))
-    cells = members.groupBy(cell.alias("_cell")).agg(F.bit_or(wanted).alias("_bits"))
-    probed = rows.withColumn("_cell", cell).join(F.broadcast(cells), "_cell")
-    return probed.where(F.col("_bits").bitwiseAND(wanted) == wanted).drop("_cell", "_bits")
+    cells = members.groupBy(block, cell.alias("_cell")).agg(F.bit_or(wanted).alias("_bits"))
+    probed = rows.select("*", block).join(F.broadcast(_in_blocks(cells)), "_block")
+    return probed.where(F.get("_bits", cell).bitwiseAND(wanted) == wanted).drop("_block", "_bits")
