@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force, made_up
 from tests.comparing import assert_same_table, sorted_rows
-from tonewatch.model import mllib_pipeline, sparse_forest
+from tonewatch.model import histograms, mllib_pipeline, sparse_forest
 from tonewatch.model.classifier import with_chosen_score, with_score
 from tonewatch.model.forest import LEAF, Forest
 from tonewatch.model.settings import ModelSettings
@@ -111,6 +111,16 @@ def test_every_node_weighs_its_sample_and_takes_the_best_cut_of_its_slot(spark):
         check(root, sample, 0)
 
 
+def test_packed_histograms_add_up_however_they_are_cut(monkeypatch):
+    monkeypatch.setattr(histograms, "_MAX_DRAWS", 100)
+    parts = np.random.default_rng(3).integers([[30], [5], [3], [2]], size=(4, 2000))
+    draws = histograms.cells_of(*parts)
+    rows = pa.Table.from_batches(histograms.packed(np.split(draws, 50))).sort_by("block")
+    cells, weights = zip(*histograms.summed(rows.to_batches(7)), strict=True)
+    found = np.concatenate(cells), np.concatenate(weights)
+    np.testing.assert_array_equal(found, np.unique(draws, return_counts=True))
+
+
 def test_neither_layout_nor_failed_tasks_change_the_forest(spark):
     def failing_once(batches):
         yield from batches

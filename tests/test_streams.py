@@ -10,7 +10,10 @@ from tests import made_up
 from tests.comparing import sorted_rows
 from tests.made_up import at, naive, request
 from tonewatch.jobs import schedule
+from tonewatch.jobs.training import Run
+from tonewatch.model.training import Fit
 from tonewatch.operators import blocking
+from tonewatch.operators.model_quality import Evaluation
 from tonewatch.sources.model_store import ModelError
 from tonewatch.streaming import monitoring, scoring, service, strikes
 from tonewatch.streaming.runner import STATE_DEFAULTS, StreamRun, read_arrivals
@@ -192,3 +195,22 @@ def test_marks_give_the_stream_models_of_more_comments(
     answers = scoring.versioned_responses(spark, run.output).read().orderBy("request_id").collect()
     assert [answer.model_id for answer in answers] == model_ids
     assert {answer.label for answer in answers[1:]} == {"Toxic comment"}
+
+
+def test_past_marks_share_their_writes_but_not_their_models(spark, site, empty_store, run_log):
+    def trainer(mark):
+        model = made_up.keyword_model("boo" if mark.hour % 12 else "grr")
+        return Run(Fit(model, made_up.SMALL_MODEL, 1), Evaluation())
+
+    rows = [request(n, "grr", 6 * n) for n in range(10)]
+    requests = made_up.table(spark, "predict_requests", rows)
+    stream, ticks = service.recorded_traffic(requests, service.marks_of(requests))
+    run = StreamRun(site.run.output, site.run.checkpoint, "100 milliseconds")
+    service.score_and_retrain(stream, trainer, empty_store, run_log, run, ticks)
+
+    answers = scoring.versioned_responses(spark, run.output).read()
+    assert sorted_rows(answers.select("request_id", "model_id", "hate_probability")) == [
+        (n, n + 1, (0.9, 0.2)[n % 2]) for n in range(10)
+    ]
+    assert run_log.read().where("name = 'smoke_label'").count() == 10
+    assert len(empty_store.publications().inputFiles()) == 2
