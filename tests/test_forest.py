@@ -177,3 +177,27 @@ def test_rows_choose_among_models_of_different_sizes(spark):
     scored = with_chosen_score(texts, models, "pick")
     scores = {row[:2]: row[2] for row in sorted_rows(scored)}
     assert [scores[row] for row in rows] == [0.9, 0.2, 0.2, 0.9, None, None, None]
+
+
+def long_texts(spark):
+    """Made-up documents of 500 words each, which Spark hands over as one batch."""
+    words = "transform(sequence(1, 500), n -> concat('w', n * (id % 7 + 1)))"
+    return spark.range(0, 400, numPartitions=1).selectExpr(
+        "id AS comment_id", f"array_join({words}, ' ') AS content", "int(id % 7 < 3) AS label"
+    )
+
+
+def refusing_many_entries():
+    def rows(slots, counts):
+        if len(slots.flatten()) > 1 << 16:
+            raise ValueError("too many entries are walked at once")
+        return SparseRows(slots, counts)
+
+    return rows
+
+
+def test_long_texts_are_trained_on_in_slices(spark, monkeypatch):
+    wide, texts = replace(made_up.SMALL_MODEL, num_features=5000), long_texts(spark)
+    expected = fit(texts.repartition(4), wide).classifier.forest.to_nodes()
+    monkeypatch.setattr(sparse_forest, "SparseRows", refusing_many_entries())
+    assert fit(texts, wide).classifier.forest.to_nodes().equals(expected)
