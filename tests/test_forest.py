@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force, made_up
 from tests.comparing import assert_same_table, sorted_rows
-from tonewatch.model import histograms, mllib_pipeline, sparse_forest
+from tonewatch.model import classifier, histograms, mllib_pipeline, sparse_forest
 from tonewatch.model.classifier import with_chosen_score, with_score
 from tonewatch.model.forest import LEAF, Forest
 from tonewatch.model.settings import ModelSettings
@@ -201,3 +201,12 @@ def test_long_texts_are_trained_on_in_slices(spark, monkeypatch):
     expected = fit(texts.repartition(4), wide).classifier.forest.to_nodes()
     monkeypatch.setattr(sparse_forest, "SparseRows", refusing_many_entries())
     assert fit(texts, wide).classifier.forest.to_nodes().equals(expected)
+
+
+def test_long_texts_are_scored_in_slices(spark, monkeypatch):
+    model, texts = made_up.keyword_model("w1", 1 << 20), long_texts(spark)
+    monkeypatch.setattr(classifier, "SparseRows", refusing_many_entries())
+    chosen = with_chosen_score(texts.withColumn("pick", F.lit(1)), {1: model}, "pick")
+    for scored in (with_score(texts, model), chosen):
+        scores = dict(scored.select("comment_id", "score").collect())
+        assert scores == {n: 0.2 if n % 7 else 0.9 for n in range(400)}
